@@ -38,12 +38,16 @@ ISSUE_COLUMNS = [
 ]
 
 
-def run_rollup(sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def run_rollup(
+    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
+) -> DataFrame:
     """Distinct-run rollup of both catalog branches at the given grain.
 
     At scenario grain, excluded test methods are removed before grouping.
+    ``eligible`` may pass already computed eligible runs to share one scan.
     """
-    eligible = eligible_runs(sources.test_runs, sources.test_executions, config)
+    if eligible is None:
+        eligible = eligible_runs(sources.test_runs, sources.test_executions, config)
     if grain == "scenario":
         eligible = drop_excluded(eligible, "test_method", sources.excluded_methods)
     branches = catalog_branches(
@@ -114,24 +118,33 @@ def recency_rank(df: DataFrame) -> DataFrame:
     return df.join(ranked, cond, "left").drop("_r_app_platform", "_r_automation_lob", "_r_exe_date")
 
 
-def enriched_rows(sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def enriched_rows(
+    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
+) -> DataFrame:
     """Rollup rows, reportable only, with issue details attached."""
-    return enrich(reportable(run_rollup(sources, grain, config), sources, grain, config), sources, config)
+    rollup = run_rollup(sources, grain, config, eligible)
+    return enrich(reportable(rollup, sources, grain, config), sources, config)
 
 
-def classified_rows(sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def classified_rows(
+    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
+) -> DataFrame:
     """Enriched rows with failure type and subtypes."""
-    return C.classify(enriched_rows(sources, grain, config))
+    return C.classify(enriched_rows(sources, grain, config, eligible))
 
 
-def l1_category_rows(sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def l1_category_rows(
+    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
+) -> DataFrame:
     """Classified rows with their final failure category."""
-    return classified_rows(sources, grain, config).withColumn("l1_category", C.l1_category())
+    return classified_rows(sources, grain, config, eligible).withColumn("l1_category", C.l1_category())
 
 
-def build_fact(sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def build_fact(
+    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
+) -> DataFrame:
     """The fact table of one grain: 39 columns at test grain, 38 at scenario grain."""
-    rows = l1_category_rows(sources, grain, config).withColumn("age", C.bug_age(config.as_of))
+    rows = l1_category_rows(sources, grain, config, eligible).withColumn("age", C.bug_age(config.as_of))
     return recency_rank(rows).select(*built_fact_columns(grain))
 
 
