@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.expressions import rate
+from runlens.functions.lineage import checkpointed
 
 
 def failure_streaks(eligible: DataFrame) -> DataFrame:
@@ -63,21 +64,6 @@ def flaky_tests(eligible: DataFrame) -> DataFrame:
     )
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` materialised in the session's checkpoint folder, its lineage cut."""
-    return _checkpoint(df, df.sparkSession)
-
-
-def _checkpoint(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Cut the lineage of an iteration in the session's checkpoint folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-        if not directory:
-            raise ValueError("spark.checkpoint.dir must be set for iterative jobs")
-        spark.sparkContext.setCheckpointDir(directory)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Minimum-label propagation over a bipartite graph of ``(left, right)`` string edges.
 
@@ -88,10 +74,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     degree costs one partial minimum per task.  Lineage is cut with a
     checkpoint every round.
     """
-    spark = edges.sparkSession
-    e = edges.select("left", "right").distinct()
-    e = _checkpoint(e, spark)
-    labels = _checkpoint(e.select("left").distinct().withColumn("label", F.col("left")), spark)
+    e = checkpointed(edges.select("left", "right").distinct())
+    labels = checkpointed(e.select("left").distinct().withColumn("label", F.col("left")))
     for _ in range(max_iterations):
         right_labels = e.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
         new = (
@@ -99,7 +83,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
             .groupBy("left")
             .agg(F.min("label").alias("label"))
         )
-        new = _checkpoint(new, spark)
+        new = checkpointed(new)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "left").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()

@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.operators import approx, audits, facets, facts, issues, reports, runs, trends, triage
+from runlens.functions.lineage import checkpointed
 from runlens.operators.filters import DashboardFilter, apply_filter
 from runlens.plans import refresh, store
 from runlens.plans.dashboard import dashboard_datasets, stack_datasets
 from runlens.sources.load import Sources, load_sources, table_path
+from runlens.streaming import runs as streaming
 from runlens.sources.schemas import TEST_RUNS
 
 CONFIG = DEFAULT_CONFIG
@@ -323,7 +325,7 @@ def dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     flt = DashboardFilter.default_window(CONFIG)
     # Nine datasets read the same two facts: materialise them once in the
     # checkpoint folder so each dataset is a cheap scan, not a rebuild.
-    test, scenario = trends.checkpointed(test), trends.checkpointed(scenario)
+    test, scenario = checkpointed(test), checkpointed(scenario)
     return stack_datasets(dashboard_datasets(test, scenario, flt, CONFIG))
 
 
@@ -376,6 +378,28 @@ def ticket_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.ticket_clusters(stored_form_facts(spark, source_dir)[0])
 
 
+# Streaming ---------------------------------------------------------------------------------------------
+
+def streaming_run_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary-branch rollup kept current by a stream over the run files (resumes from its checkpoint)."""
+    return streaming.streaming_run_rollup(spark, source_dir, _store_root(spark, source_dir), CONFIG)
+
+
+def streaming_daily_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily distinct-run pass rate per app platform, maintained by a stream."""
+    return streaming.streaming_daily_pass_rate(spark, source_dir, _store_root(spark, source_dir), CONFIG)
+
+
+def streaming_run_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each run id published once, with its copy statistics, maintained by a stream."""
+    return streaming.streaming_run_dedup(spark, source_dir, _store_root(spark, source_dir))
+
+
+def streaming_ticket_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First appearance of each ticket on incoming runs, maintained by a stream."""
+    return streaming.streaming_ticket_first_seen(spark, source_dir, _store_root(spark, source_dir))
+
+
 # Approximate tiles ----------------------------------------------------------------------------------
 
 def approx_distinct_tests_by_lob(spark: SparkSession, source_dir: str) -> DataFrame:
