@@ -133,19 +133,20 @@ def late_arrivals(eligible: DataFrame, lookback_days: int = 4) -> DataFrame:
     )
 
 
-# Checks of a raw run row, in the order they are applied; the first failure names the quarantine reason.
-RUN_CHECKS = (
-    ("missing_run_id", F.col("run_id").isNull()),
-    ("missing_execution_id", F.col("execution_id").isNull()),
-    ("missing_created_at", F.col("created_at").isNull()),
-    ("missing_ingest_date", F.col("ingest_date").isNull()),
-    ("bad_ingest_date", parsed_ingest_date().isNull()),
-)
+def run_checks() -> list[tuple[str, Column]]:
+    """Checks of a raw run row, in the order they apply; the first failure names the quarantine reason."""
+    return [
+        ("missing_run_id", F.col("run_id").isNull()),
+        ("missing_execution_id", F.col("execution_id").isNull()),
+        ("missing_created_at", F.col("created_at").isNull()),
+        ("missing_ingest_date", F.col("ingest_date").isNull()),
+        ("bad_ingest_date", parsed_ingest_date().isNull()),
+    ]
 
 
 def run_reject_reason() -> Column:
     """Name of the first failing validity check of a run row, or NULL when valid."""
     expr = None
-    for name, cond in RUN_CHECKS:
+    for name, cond in run_checks():
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr

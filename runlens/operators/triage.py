@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,14 +84,18 @@ class TriageModel:
     majority_share: float
 
 
-def _pipeline() -> Pipeline:
+# Regularisation strengths tried by cross-validation; the largest one shrinks
+# the model to the label priors, the fallback when features carry no signal.
+REG_PARAMS = (0.01, 0.3, 1000.0)
+
+
+def _feature_pipeline() -> Pipeline:
     stages = []
     for c in FEATURE_COLUMNS:
         stages.append(StringIndexer(inputCol=f"_f_{c}", outputCol=f"_i_{c}", handleInvalid="keep"))
     stages.append(OneHotEncoder(inputCols=[f"_i_{c}" for c in FEATURE_COLUMNS],
                                 outputCols=[f"_v_{c}" for c in FEATURE_COLUMNS], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"_v_{c}" for c in FEATURE_COLUMNS], outputCol="features"))
-    stages.append(LogisticRegression(maxIter=50, regParam=0.01, family="multinomial"))
     return Pipeline(stages=stages)
 
 
@@ -111,10 +117,25 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def train_triage_model(rows: DataFrame, seed: int = 11, model_path: str | None = None) -> TriageModel:
-    """Fit on a random 80% of labelled runs; report accuracy on the other 20%."""
+    """Fit on a random 80% of labelled runs; report accuracy on the other 20%.
+
+    Features are one-hot encoded run attributes; a multinomial logistic
+    regression is tuned by 3-fold cross-validation on the training part only,
+    so the hold-out accuracy is an honest estimate.
+    """
     labelled = _features(rows.where(F.col("label_text").isNotNull())).withColumn("label", _label_index())
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = _pipeline().fit(train)
+    features = _feature_pipeline().fit(train)
+    lr = LogisticRegression(maxIter=100, family="multinomial")
+    tuner = CrossValidator(
+        estimator=lr,
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).build(),
+        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
+        numFolds=3,
+        seed=seed,
+    )
+    best = tuner.fit(features.transform(train)).bestModel
+    model = PipelineModel(stages=[*features.stages, best])
     scored = model.transform(test)
     pred_text = _label_text()
     stats = scored.agg(

@@ -21,6 +21,14 @@ def data_dir(scale: str = "sf0.01") -> str:
     return os.path.join(root, scale)
 
 
+def _duck(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in SOURCE_SCHEMAS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    return con
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (
@@ -45,9 +53,25 @@ def sf_dir() -> str:
 
 @pytest.fixture(scope="session")
 def duck(sf_dir):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_SCHEMAS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
+    con = _duck(sf_dir)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = _duck(odd_dir)
     yield con
     con.close()
+
+
+@pytest.fixture()
+def scratch(tmp_path) -> str:
+    """A fresh folder for stores, checkpoints and published tables of one test."""
+    return str(tmp_path)
