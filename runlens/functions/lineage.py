@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def shared_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for durable job state: ``spark.checkpoint.dir``, else the context's checkpoint folder."""
+    directory = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not directory:
+        raise ValueError("set spark.checkpoint.dir to a shared folder (or call SparkContext.setCheckpointDir)")
+    return directory
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the context at ``spark.checkpoint.dir`` if it has no checkpoint folder yet."""
     if spark.sparkContext.getCheckpointDir() is None:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-        if not directory:
-            raise ValueError("spark.checkpoint.dir must name a shared folder for checkpoints")
-        spark.sparkContext.setCheckpointDir(directory)
+        spark.sparkContext.setCheckpointDir(shared_checkpoint_dir(spark))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -40,21 +40,30 @@ def _eligible(spark: SparkSession, source_dir: str, config: ReportConfig = CONFI
     return runs.eligible_runs(s.test_runs, s.test_executions, config)
 
 
+def stored_form_fact(spark: SparkSession, source_dir: str, grain: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """One fact in its stored 27-column form, computed from the sources without writing."""
+    fact = facts.build_fact(_sources(spark, source_dir), grain, config)
+    return store.conform_fact(fact, grain, dt.datetime.now(dt.timezone.utc))
+
+
 def stored_form_facts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG
                       ) -> tuple[DataFrame, DataFrame]:
     """Both facts in their stored 27-column form, computed from the sources without writing."""
-    s = _sources(spark, source_dir)
-    loaded_at = dt.datetime.now(dt.timezone.utc)
-    test = store.conform_fact(facts.build_fact(s, "test", config), "test", loaded_at)
-    scenario = store.conform_fact(facts.build_fact(s, "scenario", config), "scenario", loaded_at)
-    return test, scenario
+    return stored_form_fact(spark, source_dir, "test", config), stored_form_fact(spark, source_dir, "scenario", config)
+
+
+def _test_window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    flt = DashboardFilter.default_window(config)
+    return apply_filter(stored_form_fact(spark, source_dir, "test", config), flt, "test", config)
+
+
+def _scenario_window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    flt = DashboardFilter.default_window(config)
+    return apply_filter(stored_form_fact(spark, source_dir, "scenario", config), flt, "scenario", config)
 
 
-def _window(spark: SparkSession, source_dir: str, flt: DashboardFilter | None = None,
-            config: ReportConfig = CONFIG) -> tuple[DataFrame, DataFrame]:
-    flt = flt or DashboardFilter.default_window(config)
-    test, scenario = stored_form_facts(spark, source_dir, config)
-    return apply_filter(test, flt, "test", config), apply_filter(scenario, flt, "scenario", config)
+def _window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> tuple[DataFrame, DataFrame]:
+    return _test_window(spark, source_dir, config), _scenario_window(spark, source_dir, config)
 
 
 # Fact pipeline -----------------------------------------------------------------------------------
@@ -192,7 +201,7 @@ def filtered_test_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test fact rows under a multi-select filter (release 10003/10004, two LOBs, two platforms)."""
     flt = DashboardFilter(release=("10003", "10004"), automation_lob=("Checkout", "Payments"),
                           app_platform=("SHOPPER ANDROID", "SHOPPER IOS"))
-    test, _ = stored_form_facts(spark, source_dir)
+    test = stored_form_fact(spark, source_dir, "test")
     return apply_filter(test, flt, "test", CONFIG).drop("last_updated")
 
 
@@ -225,7 +234,7 @@ def pass_rate_by_app_platform(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def scenario_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.breakdown(_window(spark, source_dir)[1], "scenarioname")
+    return reports.breakdown(_scenario_window(spark, source_dir), "scenarioname")
 
 
 def scenario_breakdown_page(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,7 +242,7 @@ def scenario_breakdown_page(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def test_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.breakdown(_window(spark, source_dir)[0], "test_case")
+    return reports.breakdown(_test_window(spark, source_dir), "test_case")
 
 
 def test_breakdown_page(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -241,7 +250,7 @@ def test_breakdown_page(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bug_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.bug_report(_window(spark, source_dir)[0], CONFIG)
+    return reports.bug_report(_test_window(spark, source_dir), CONFIG)
 
 
 def bug_report_page(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,7 +259,7 @@ def bug_report_page(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def release_browser(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failed primary-branch scenario rows matching 'checkout', newest first, first page of 50."""
-    _, scenario = stored_form_facts(spark, source_dir)
+    scenario = stored_form_fact(spark, source_dir, "scenario")
     rows = reports.browser_rows(scenario, term="checkout", result="FAILED", method_type="primary")
     return reports.release_browser(rows, 1, 50)
 
@@ -268,39 +277,39 @@ def global_facets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_builds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return facets.top_builds(stored_form_facts(spark, source_dir)[1])
+    return facets.top_builds(stored_form_fact(spark, source_dir, "scenario"))
 
 
 def scenario_names(spark: SparkSession, source_dir: str) -> DataFrame:
     flt = DashboardFilter.default_window(CONFIG, automation_lob=("Checkout",))
-    _, scenario = stored_form_facts(spark, source_dir)
+    scenario = stored_form_fact(spark, source_dir, "scenario")
     return reports.distinct_names(apply_filter(scenario, flt, "scenario", CONFIG), "scenarioname")
 
 
 def test_names(spark: SparkSession, source_dir: str) -> DataFrame:
     flt = DashboardFilter.default_window(CONFIG, automation_lob=("Checkout",))
-    test, _ = stored_form_facts(spark, source_dir)
+    test = stored_form_fact(spark, source_dir, "test")
     return reports.distinct_names(apply_filter(test, flt, "test", CONFIG), "test_case")
 
 
 def dimension_domains(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.dimension_domains(stored_form_facts(spark, source_dir)[0])
+    return reports.dimension_domains(stored_form_fact(spark, source_dir, "test"))
 
 
 def date_extent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.date_extent(stored_form_facts(spark, source_dir)[0])
+    return reports.date_extent(stored_form_fact(spark, source_dir, "test"))
 
 
 def runs_by_release_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.runs_by_release_bucket(_window(spark, source_dir)[0], CONFIG)
+    return reports.runs_by_release_bucket(_test_window(spark, source_dir), CONFIG)
 
 
 def daily_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.daily_pass_rate(_window(spark, source_dir)[0])
+    return reports.daily_pass_rate(_test_window(spark, source_dir))
 
 
 def failure_mix_by_lob(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.failure_mix_by_lob(_window(spark, source_dir)[0])
+    return reports.failure_mix_by_lob(_test_window(spark, source_dir))
 
 
 def latest_day_results(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,11 +317,11 @@ def latest_day_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ticket_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ticket_impact(stored_form_facts(spark, source_dir)[0])
+    return reports.ticket_impact(stored_form_fact(spark, source_dir, "test"))
 
 
 def open_ticket_sla(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.open_ticket_sla(stored_form_facts(spark, source_dir)[0], CONFIG)
+    return reports.open_ticket_sla(stored_form_fact(spark, source_dir, "test"), CONFIG)
 
 
 def sla_breach_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -375,7 +384,7 @@ def flaky_tests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ticket_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.ticket_clusters(stored_form_facts(spark, source_dir)[0])
+    return trends.ticket_clusters(stored_form_fact(spark, source_dir, "test"))
 
 
 # Streaming ---------------------------------------------------------------------------------------------
@@ -403,7 +412,7 @@ def streaming_ticket_first_seen(spark: SparkSession, source_dir: str) -> DataFra
 # Approximate tiles ----------------------------------------------------------------------------------
 
 def approx_distinct_tests_by_lob(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_tests_by_lob(stored_form_facts(spark, source_dir)[0])
+    return approx.approx_distinct_tests_by_lob(stored_form_fact(spark, source_dir, "test"))
 
 
 def approx_distinct_runs_by_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -411,7 +420,7 @@ def approx_distinct_runs_by_build(spark: SparkSession, source_dir: str) -> DataF
 
 
 def approx_pass_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_pass_rate_quantiles(_window(spark, source_dir)[0])
+    return approx.approx_pass_rate_quantiles(_test_window(spark, source_dir))
 
 
 def approx_top_failing_tests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -447,5 +456,5 @@ def ticket_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: fn for name, fn in list(globals().items())
     if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
-    and name not in ("stored_form_facts",)
+    and name not in ("stored_form_fact", "stored_form_facts")
 }

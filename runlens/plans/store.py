@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from runlens.functions.lineage import shared_checkpoint_dir
 from runlens.sources.schemas import GRAIN_NAME, REFRESH_LOG, stored_fact_schema
 
 TABLES = {"test": "test_fact", "scenario": "scenario_fact"}
@@ -40,9 +41,7 @@ FILES_PER_DATE = 4
 
 def default_store_root(spark: SparkSession, source_location: str | None = None) -> str:
     """A store root under the session's checkpoint folder, one per source location."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set; pass a store root on shared storage explicitly")
+    base = shared_checkpoint_dir(spark)
     suffix = hashlib.sha1((source_location or "default").encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/runlens-store/{suffix}"
 

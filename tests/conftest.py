@@ -39,10 +39,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
+    if not SparkSession.getActiveSession():
+        # Tests run on one machine; a cluster names its shared folder itself.
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="runlens-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="runlens-tests-"))
     yield session
 
 
