@@ -13,10 +13,16 @@ Plan notes
   Rows without a ticket cannot match and bypass the join entirely, so the
   dominant NULL key never lands in one shuffle partition; skew among real
   tickets is left to adaptive skew-join splitting.
+* The reportable rollup is materialised once in the shared checkpoint folder.
+  Enrichment reads it twice (rows with and without a ticket) and the recency
+  rank reads it for its dates; without the checkpoint each read would re-plan
+  and re-run the scan and rollup of all runs, because the optimizer pushes the
+  different filters below the rollup and no exchange can be reused.
 * The recency rank is a dense rank over a handful of (app platform, LOB)
   partitions.  Ranking the fact rows directly would put each partition in a
-  single task; instead the distinct (pair, date) triples are ranked and joined
-  back, and that side is small enough for adaptive execution to broadcast it.
+  single task; instead the distinct (pair, date) triples of the rollup are
+  ranked and joined back (enrichment's left joins neither add nor remove
+  triples), and that side is small enough for adaptive execution to broadcast.
 """
 
 from __future__ import annotations
@@ -25,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
+from runlens.functions.lineage import checkpointed
 from runlens.operators import classify as C
 from runlens.operators.issues import FLAG_COLUMNS, issue_flags, normalised_ticket, resolve_tickets
 from runlens.operators.runs import catalog_branches, drop_excluded, eligible_runs, rollup_runs
@@ -103,10 +110,14 @@ def enrich(rows: DataFrame, sources: Sources, config: ReportConfig = DEFAULT_CON
     return matched.select(*rows.columns, *ISSUE_COLUMNS).unionByName(unmatched)
 
 
-def recency_rank(df: DataFrame) -> DataFrame:
-    """Add ``rnk``: dense rank of ``exe_date``, newest first, per (app platform, LOB)."""
+def recency_rank(df: DataFrame, dates_from: DataFrame | None = None) -> DataFrame:
+    """Add ``rnk``: dense rank of ``exe_date``, newest first, per (app platform, LOB).
+
+    ``dates_from`` may supply the same (pair, date) triples from a cheaper
+    upstream table; by default they are taken from ``df``.
+    """
     pairs = ["app_platform", "automation_lob"]
-    days = df.select(*pairs, "exe_date").distinct()
+    days = (df if dates_from is None else dates_from).select(*pairs, "exe_date").distinct()
     ranked = days.withColumn(
         "rnk", F.dense_rank().over(Window.partitionBy(*pairs).orderBy(F.col("exe_date").desc()))
     ).select(*[F.col(c).alias(f"_r_{c}") for c in (*pairs, "exe_date")], F.col("rnk").cast("int"))
@@ -118,34 +129,49 @@ def recency_rank(df: DataFrame) -> DataFrame:
     return df.join(ranked, cond, "left").drop("_r_app_platform", "_r_automation_lob", "_r_exe_date")
 
 
-def enriched_rows(
+def reportable_rollup(
     sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
+) -> DataFrame:
+    """The reportable rollup rows, materialised once in the checkpoint folder."""
+    return checkpointed(reportable(run_rollup(sources, grain, config, eligible), sources, grain, config))
+
+
+def enriched_rows(
+    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Rollup rows, reportable only, with issue details attached."""
-    rollup = run_rollup(sources, grain, config, eligible)
-    return enrich(reportable(rollup, sources, grain, config), sources, config)
+    if rollup is None:
+        rollup = reportable_rollup(sources, grain, config, eligible)
+    return enrich(rollup, sources, config)
 
 
 def classified_rows(
-    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
+    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Enriched rows with failure type and subtypes."""
-    return C.classify(enriched_rows(sources, grain, config, eligible))
+    return C.classify(enriched_rows(sources, grain, config, eligible, rollup))
 
 
 def l1_category_rows(
-    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
+    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """Classified rows with their final failure category."""
-    return classified_rows(sources, grain, config, eligible).withColumn("l1_category", C.l1_category())
+    return classified_rows(sources, grain, config, eligible, rollup).withColumn("l1_category", C.l1_category())
 
 
 def build_fact(
     sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
 ) -> DataFrame:
-    """The fact table of one grain: 39 columns at test grain, 38 at scenario grain."""
-    rows = l1_category_rows(sources, grain, config, eligible).withColumn("age", C.bug_age(config.as_of))
-    return recency_rank(rows).select(*built_fact_columns(grain))
+    """The fact table of one grain: 39 columns at test grain, 38 at scenario grain.
+
+    Runs the run scan and rollup once (materialised); the rest stays lazy.
+    """
+    rollup = reportable_rollup(sources, grain, config, eligible)
+    rows = l1_category_rows(sources, grain, config, rollup=rollup).withColumn("age", C.bug_age(config.as_of))
+    return recency_rank(rows, dates_from=rollup).select(*built_fact_columns(grain))
 
 
 def build_test_fact(sources: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
