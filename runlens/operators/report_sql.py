@@ -473,3 +473,46 @@ KPI_RUN_TOTALS_SQL = f"SELECT {_RUN_TOTALS} FROM ({KPI_SUMMARY_SQL})"
 KPI_FAILURE_COUNTS_SQL = f"SELECT {_FAILURE_COUNTS} FROM ({KPI_SUMMARY_SQL})"
 KPI_SUBTYPE_COUNTS_SQL = f"SELECT {_SUBTYPES} FROM ({KPI_SUMMARY_SQL})"
 KPI_COVERAGE_SQL = f"SELECT total_features, test_methods, tests, occurrence FROM ({KPI_SUMMARY_SQL})"
+
+_BUILD_OUTCOMES = """
+per_run AS (
+  SELECT test_method, app_platform, build_version, run_id,
+    max(CASE WHEN result = 'PASSED' THEN 1 ELSE 0 END) AS p, max(CASE WHEN result = 'FAILED' THEN 1 ELSE 0 END) AS f,
+    min(exe_date) AS first_run_date
+  FROM eligible WHERE test_method IS NOT NULL AND build_version IS NOT NULL
+  GROUP BY test_method, app_platform, build_version, run_id
+),
+builds AS (
+  SELECT test_method, app_platform, build_version, min(first_run_date) AS first_date,
+    CAST(count(*) AS BIGINT) AS runs, CAST(sum(p) AS BIGINT) AS passed_runs, CAST(sum(f) AS BIGINT) AS failed_runs
+  FROM per_run GROUP BY test_method, app_platform, build_version
+)"""
+
+REGRESSION_ONSET_SQL = f"""WITH {ELIGIBLE_RUNS_CTE},
+{_BUILD_OUTCOMES},
+ordered AS (
+  SELECT *,
+    CASE WHEN failed_runs > 0 AND passed_runs = 0 THEN 'fail'
+         WHEN passed_runs > 0 AND failed_runs = 0 THEN 'pass' ELSE 'mixed' END AS status
+  FROM builds
+),
+lagged AS (
+  SELECT *,
+    lag(status) OVER w AS prev_status, lag(build_version) OVER w AS previous_build,
+    lag(first_date) OVER w AS previous_first_date
+  FROM ordered
+  WINDOW w AS (PARTITION BY test_method, app_platform ORDER BY first_date, build_version)
+)
+SELECT test_method, app_platform, build_version, first_date, failed_runs, previous_build, previous_first_date
+FROM lagged WHERE status = 'fail' AND prev_status = 'pass'"""
+
+PLATFORM_PARITY_SQL = f"""WITH {ELIGIBLE_RUNS_CTE},
+{_BUILD_OUTCOMES}
+SELECT test_method, build_version,
+  list_sort(list(app_platform) FILTER (WHERE passed_runs > 0 AND failed_runs = 0)) AS passing_platforms,
+  list_sort(list(app_platform) FILTER (WHERE failed_runs > 0 AND passed_runs = 0)) AS failing_platforms,
+  CAST(sum(runs) AS BIGINT) AS runs
+FROM builds WHERE app_platform IS NOT NULL
+GROUP BY test_method, build_version
+HAVING count(*) FILTER (WHERE passed_runs > 0 AND failed_runs = 0) > 0
+   AND count(*) FILTER (WHERE failed_runs > 0 AND passed_runs = 0) > 0"""

@@ -383,6 +383,16 @@ def flaky_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.flaky_tests(_eligible(spark, source_dir))
 
 
+def regression_onset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds on which a test started failing on an app platform after passing on the previous build."""
+    return trends.regression_onset(_eligible(spark, source_dir))
+
+
+def platform_parity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tests passing on some app platforms and only failing on others for the same build."""
+    return trends.platform_parity(_eligible(spark, source_dir))
+
+
 def ticket_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.ticket_clusters(stored_form_fact(spark, source_dir, "test"))
 

@@ -58,6 +58,8 @@ CASES = {
     "late_arrivals": RS.LATE_ARRIVALS_SQL,
     "failure_streaks": RS.FAILURE_STREAKS_SQL,
     "flaky_tests": RS.FLAKY_TESTS_SQL,
+    "regression_onset": RS.REGRESSION_ONSET_SQL,
+    "platform_parity": RS.PLATFORM_PARITY_SQL,
 }
 
 
