@@ -238,7 +238,8 @@ def scenario_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scenario_breakdown_page(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.scenario_breakdown_page(scenario_breakdown(spark, source_dir), 1, 10)
+    # The page and its total both read the breakdown: materialise it once (one row per scenario).
+    return reports.scenario_breakdown_page(checkpointed(scenario_breakdown(spark, source_dir)), 1, 10)
 
 
 def test_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,7 +247,7 @@ def test_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def test_breakdown_page(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.test_breakdown_page(test_breakdown(spark, source_dir), 1, 20)
+    return reports.test_breakdown_page(checkpointed(test_breakdown(spark, source_dir)), 1, 20)
 
 
 def bug_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,14 +255,14 @@ def bug_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bug_report_page(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.bug_report_page(bug_report(spark, source_dir), 1, 10)
+    return reports.bug_report_page(checkpointed(bug_report(spark, source_dir)), 1, 10)
 
 
 def release_browser(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failed primary-branch scenario rows matching 'checkout', newest first, first page of 50."""
     scenario = stored_form_fact(spark, source_dir, "scenario")
     rows = reports.browser_rows(scenario, term="checkout", result="FAILED", method_type="primary")
-    return reports.release_browser(rows, 1, 50)
+    return reports.release_browser(checkpointed(rows), 1, 50)
 
 
 def cross_filtered_facets(spark: SparkSession, source_dir: str) -> DataFrame:
