@@ -9,20 +9,19 @@ Plan notes
 * Row filters that only read rollup columns (holidays, exclusions, LOBs) run
   before the issue joins, so enrichment touches only reportable rows.
 * Issue enrichment is computed once per distinct ticket text (resolution,
-  flags, project, platform count), then joined to the rollup on the ticket.
-  Rows without a ticket cannot match and bypass the join entirely, so the
-  dominant NULL key never lands in one shuffle partition; skew among real
-  tickets is left to adaptive skew-join splitting.
-* The reportable rollup is materialised once in the shared checkpoint folder.
-  Enrichment reads it twice (rows with and without a ticket) and the recency
-  rank reads it for its dates; without the checkpoint each read would re-plan
-  and re-run the scan and rollup of all runs, because the optimizer pushes the
-  different filters below the rollup and no exchange can be reused.
+  flags, project, platform count), then joined to the rollup in one left join
+  on (ticket, salt).  Rows without a ticket, the majority, carry a hash salt
+  so they spread over many shuffle partitions instead of all hashing the NULL
+  key to one; they can never match.  Skew among real tickets is left to
+  adaptive skew-join splitting.  A single join (rather than splitting the rows
+  and taking a union) keeps one copy of the upstream plan, so the runs are
+  scanned and rolled up once.
 * The recency rank is a dense rank over a handful of (app platform, LOB)
   partitions.  Ranking the fact rows directly would put each partition in a
   single task; instead the distinct (pair, date) triples of the rollup are
   ranked and joined back (enrichment's left joins neither add nor remove
   triples), and that side is small enough for adaptive execution to broadcast.
+  The rank is not a stored column, so facts built for storage skip it.
 """
 
 from __future__ import annotations
@@ -31,7 +30,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
-from runlens.functions.lineage import checkpointed
 from runlens.operators import classify as C
 from runlens.operators.issues import FLAG_COLUMNS, issue_flags, normalised_ticket, resolve_tickets
 from runlens.operators.runs import catalog_branches, drop_excluded, eligible_runs, rollup_runs
@@ -97,17 +95,23 @@ def ticket_details(tickets: DataFrame, sources: Sources, config: ReportConfig =
     )
 
 
+# Salt buckets for rows without a ticket; real tickets use bucket 0.
+NO_TICKET_SALT = 512
+
+
 def enrich(rows: DataFrame, sources: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Attach issue, project and platform-count details to rollup rows by ticket."""
-    keyed = rows.withColumn("_t", normalised_ticket("bug_id"))
-    with_ticket = keyed.where(F.col("_t").isNotNull())
-    without_ticket = keyed.where(F.col("_t").isNull())
-    tickets = with_ticket.select(F.col("_t").alias("t")).distinct()
-    details = ticket_details(tickets, sources, config)
-    matched = with_ticket.join(details, F.col("_t") == F.col("t"), "left").drop("t", "_t")
-    nulls = [F.lit(None).cast(details.schema[c].dataType).alias(c) for c in ISSUE_COLUMNS]
-    unmatched = without_ticket.select(*rows.columns, *nulls)
-    return matched.select(*rows.columns, *ISSUE_COLUMNS).unionByName(unmatched)
+    salt = F.when(
+        F.col("_t").isNull(),
+        F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NO_TICKET_SALT)),
+    ).otherwise(F.lit(0)).cast("int")
+    keyed = rows.withColumn("_t", normalised_ticket("bug_id")).withColumn("_salt", salt)
+    tickets = keyed.where(F.col("_t").isNotNull()).select(F.col("_t").alias("t")).distinct()
+    details = ticket_details(tickets, sources, config).withColumn("_details_salt", F.lit(0))
+    joined = keyed.join(
+        details, (F.col("_t") == F.col("t")) & (F.col("_salt") == F.col("_details_salt")), "left"
+    )
+    return joined.select(*rows.columns, *ISSUE_COLUMNS)
 
 
 def recency_rank(df: DataFrame, dates_from: DataFrame | None = None) -> DataFrame:
@@ -132,8 +136,8 @@ def recency_rank(df: DataFrame, dates_from: DataFrame | None = None) -> DataFram
 def reportable_rollup(
     sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
 ) -> DataFrame:
-    """The reportable rollup rows, materialised once in the checkpoint folder."""
-    return checkpointed(reportable(run_rollup(sources, grain, config, eligible), sources, grain, config))
+    """The rollup rows that reach the facts: holidays, excluded methods and unreportable LOBs removed."""
+    return reportable(run_rollup(sources, grain, config, eligible), sources, grain, config)
 
 
 def enriched_rows(
@@ -163,15 +167,22 @@ def l1_category_rows(
 
 
 def build_fact(
-    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None
+    sources: Sources, grain: str, config: ReportConfig = DEFAULT_CONFIG, eligible: DataFrame | None = None,
+    with_rank: bool = True,
 ) -> DataFrame:
     """The fact table of one grain: 39 columns at test grain, 38 at scenario grain.
 
-    Runs the run scan and rollup once (materialised); the rest stays lazy.
+    ``with_rank=False`` leaves ``rnk`` NULL, for facts that are only stored
+    (the rank is not a stored column); ranking needs a second, column-pruned
+    pass over the rollup to collect each pair's dates.
     """
     rollup = reportable_rollup(sources, grain, config, eligible)
     rows = l1_category_rows(sources, grain, config, rollup=rollup).withColumn("age", C.bug_age(config.as_of))
-    return recency_rank(rows, dates_from=rollup).select(*built_fact_columns(grain))
+    if with_rank:
+        rows = recency_rank(rows, dates_from=rollup)
+    else:
+        rows = rows.withColumn("rnk", F.lit(None).cast("int"))
+    return rows.select(*built_fact_columns(grain))
 
 
 def build_test_fact(sources: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -42,7 +42,7 @@ def _eligible(spark: SparkSession, source_dir: str, config: ReportConfig = CONFI
 
 def stored_form_fact(spark: SparkSession, source_dir: str, grain: str, config: ReportConfig = CONFIG) -> DataFrame:
     """One fact in its stored 27-column form, computed from the sources without writing."""
-    fact = facts.build_fact(_sources(spark, source_dir), grain, config)
+    fact = facts.build_fact(_sources(spark, source_dir), grain, config, with_rank=False)
     return store.conform_fact(fact, grain, dt.datetime.now(dt.timezone.utc))
 
 
@@ -129,7 +129,7 @@ def _load_and_read(spark: SparkSession, source_dir: str, grain: str) -> DataFram
     s = _sources(spark, source_dir)
     root = _store_root(spark, source_dir)
     loaded_at = dt.datetime.now(dt.timezone.utc)
-    fact = store.conform_fact(facts.build_fact(s, grain, CONFIG), grain, loaded_at)
+    fact = store.conform_fact(facts.build_fact(s, grain, CONFIG, with_rank=False), grain, loaded_at)
     store.write_snapshot(fact, root, grain)
     return store.read_fact(spark, root, grain)
 

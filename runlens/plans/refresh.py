@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
+from runlens.functions.lineage import checkpointed
 from runlens.operators.facts import build_fact
 from runlens.operators.runs import eligible_runs
 from runlens.plans import store
@@ -60,7 +61,7 @@ def refresh_facts(
         for grain in grains:
             try:
                 loaded_at = _now()
-                fact = build_fact(sources, grain, config, eligible=eligible)
+                fact = build_fact(sources, grain, config, eligible=eligible, with_rank=False)
                 result = store.write_snapshot(store.conform_fact(fact, grain, loaded_at), root, grain)
                 row = (store.TABLES[grain], _now(), result.rows_written, "success",
                        f"published snapshot {result.version}")
@@ -96,7 +97,8 @@ def incremental_refresh(
     table = store.TABLES[grain]
     version = store.published_version(spark, root, grain)
     loaded_at = _now()
-    new = store.conform_fact(build_fact(sources, grain, config), grain, None)
+    # The recomputed fact is compared, checked and written: materialise it once.
+    new = checkpointed(store.conform_fact(build_fact(sources, grain, config, with_rank=False), grain, None))
     if version is None:
         result = store.write_snapshot(new.withColumn("last_updated", F.lit(loaded_at)), root, grain)
         row = (table, _now(), result.rows_written, "success", f"first load, snapshot {result.version}")
