@@ -516,3 +516,9 @@ FROM builds WHERE app_platform IS NOT NULL
 GROUP BY test_method, build_version
 HAVING count(*) FILTER (WHERE passed_runs > 0 AND failed_runs = 0) > 0
    AND count(*) FILTER (WHERE failed_runs > 0 AND passed_runs = 0) > 0"""
+
+VALIDATED_TEST_RUNS_SQL = f"""
+SELECT {_RUN_COLS} FROM test_runs
+WHERE run_id IS NOT NULL AND execution_id IS NOT NULL AND created_at IS NOT NULL AND ingest_date IS NOT NULL
+  AND regexp_full_match(ingest_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND try_strptime(ingest_date, '%Y-%m-%d') IS NOT NULL"""

@@ -60,6 +60,7 @@ CASES = {
     "flaky_tests": RS.FLAKY_TESTS_SQL,
     "regression_onset": RS.REGRESSION_ONSET_SQL,
     "platform_parity": RS.PLATFORM_PARITY_SQL,
+    "validated_test_runs": RS.VALIDATED_TEST_RUNS_SQL,
 }
 
 
