@@ -127,3 +127,13 @@ def has_text(c: str | Column) -> Column:
     """Neither NULL nor the empty text."""
     c = col(c)
     return c.isNotNull() & (c != F.lit(""))
+
+
+def calendar_age(c: str | Column, as_of: dt.date) -> Column:
+    """Calendar days from a ``YYYY-MM-DD`` text date to ``as_of``; NULL when missing or unparseable."""
+    return F.datediff(F.lit(as_of), F.try_to_date(col(c), "yyyy-MM-dd"))
+
+
+def format_percent(c: str | Column, places: int = 2) -> Column:
+    """A rate as display text ending in ``%`` (for example ``84.54%``)."""
+    return F.format_string(f"%.{places}f%%", col(c))

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.operators import classify as C
 from runlens.operators.issues import FLAG_COLUMNS, issue_flags, normalised_ticket, resolve_tickets
-from runlens.operators.runs import catalog_branches, drop_excluded, eligible_runs, rollup_runs
+from runlens.operators.runs import catalog_branches, drop_excluded, drop_lobs, eligible_runs, rollup_runs
 from runlens.sources.load import Sources
 from runlens.sources.schemas import GRAIN_NAME, built_fact_columns
 
@@ -67,7 +67,7 @@ def reportable(rollup: DataFrame, sources: Sources, grain: str, config: ReportCo
     out = rollup.join(holidays, F.col("exe_date") == F.col("_holiday"), "left_anti")
     if grain == "test":
         out = drop_excluded(out, GRAIN_NAME[grain], sources.excluded_methods)
-    return out.where(F.col("automation_lob").isNotNull() & ~F.col("automation_lob").isin(list(config.excluded_lobs)))
+    return drop_lobs(out, config.excluded_lobs)
 
 
 def ticket_details(tickets: DataFrame, sources: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -53,6 +53,12 @@ def label_text(labels: str | Column = "labels") -> Column:
     return F.array_join(F.col(labels) if isinstance(labels, str) else labels, ",")
 
 
+def tracked_issues(issues: DataFrame, patterns=DEFAULT_CONFIG.tracked_label_patterns) -> DataFrame:
+    """Issues whose comma-joined labels contain any tracked pattern; adds the joined text as ``_labels``."""
+    with_text = issues.select("*", label_text("labels").alias("_labels"))
+    return with_text.where(_any(F.col("_labels"), tuple(patterns)))
+
+
 def issue_flags(issues: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Tracked issues with seven 0/1 flags, a frequency and a flow-change kind."""
     L = F.col("_labels")
@@ -68,8 +74,7 @@ def issue_flags(issues: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Dat
     for pat, value in PFC_KIND_LABELS:
         kind = F.when(_has(L, pat), F.lit(value)) if kind is None else kind.when(_has(L, pat), F.lit(value))
     return (
-        issues.select("*", label_text("labels").alias("_labels"))
-        .where(_any(L, tuple(config.tracked_label_patterns)))
+        tracked_issues(issues, config.tracked_label_patterns)
         .select(
             "issue_id", "issue_key", "project_id", "issue_type", "status", "priority", "created",
             "resolution_date", *flags, freq.alias("frequency"), kind.otherwise(F.lit(PFC_KIND_DEFAULT)).alias("pfc_kind"),

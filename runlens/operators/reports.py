@@ -186,6 +186,17 @@ def breakdown(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def page_info(df: DataFrame, per_page: int) -> tuple[Column, Column]:
+    """Total rows of a result and its number of pages, as scalar-subquery columns."""
+    total = df.agg(F.count(F.lit(1)).cast("long")).scalar()
+    return total, ceil_div(total, per_page)
+
+
+def order_report(df: DataFrame, keys: list[str], descending: tuple[str, ...] = ()) -> DataFrame:
+    """Fully sorted report for display; NULLs first when ascending, last when descending."""
+    return df.orderBy(*[F.col(k).desc_nulls_last() if k in descending else F.col(k).asc_nulls_first() for k in keys])
+
+
 def page(df: DataFrame, order: list[Column], page_no: int, per_page: int) -> DataFrame:
     """Rows of 1-based page ``page_no`` with ``row_no`` numbering them within the whole order."""
     first = (page_no - 1) * per_page
@@ -198,7 +209,7 @@ def scenario_breakdown_page(breakdown_rows: DataFrame, page_no: int = 1, per_pag
     """A page of the scenario table (most ticketed, worst pass rate first) with a total row over the page."""
     order = [F.col("bugs").desc(), F.col("pass_rate").asc(), F.col("runs").desc(),
              F.col("passed_runs").desc(), F.col("scenarioname").asc()]
-    total = breakdown_rows.agg(F.count(F.lit(1)).cast("long")).scalar()
+    total, pages = page_info(breakdown_rows, per_page)
     rows = page(breakdown_rows, order, page_no, per_page).withColumn("is_total", F.lit(False))
     sums = rows.agg(
         F.count(F.lit(1)).alias("_n"),
@@ -214,18 +225,16 @@ def scenario_breakdown_page(breakdown_rows: DataFrame, page_no: int = 1, per_pag
     out = rows.select("scenarioname", "bugs", "runs", "passed_runs", "pass_rate", "row_no", "is_total").unionByName(
         total_row
     )
-    return out.withColumn("total_scenarios", total).withColumn("total_pages", ceil_div(total, per_page))
+    return out.withColumn("total_scenarios", total).withColumn("total_pages", pages)
 
 
 def test_breakdown_page(breakdown_rows: DataFrame, page_no: int = 1, per_page: int = 20) -> DataFrame:
     """A page of the test table, best pass rate first, with paging totals."""
     order = [F.col("pass_rate").desc(), F.col("bugs").desc(), F.col("runs").desc(),
              F.col("passed_runs").desc(), F.col("test_case").asc()]
-    total = breakdown_rows.agg(F.count(F.lit(1)).cast("long")).scalar()
-    return (
-        page(breakdown_rows, order, page_no, per_page)
-        .withColumn("total_tests", total)
-        .withColumn("total_pages", ceil_div(total, per_page))
+    total, pages = page_info(breakdown_rows, per_page)
+    return page(breakdown_rows, order, page_no, per_page).withColumn("total_tests", total).withColumn(
+        "total_pages", pages
     )
 
 
@@ -233,40 +242,49 @@ BUG_REPORT_COLUMNS = ["bug_id", "project_category", "jira_project", "build_versi
                       "priority", "test_case", "age", "platform", "l1_category", "oosla", "failures"]
 
 
-def bug_report(test_rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Ticketed fact rows with bug age, SLA verdict and display defaults."""
+# Display defaults of the bug report, applied after the SLA verdict:
+# output column -> (fact column, default for NULL or empty text).
+BUG_REPORT_DEFAULTS = {
+    "bug_id": ("bug_id", "N/A"),
+    "project_category": ("project_category_name", "N/A"),
+    "jira_project": ("project_name", "N/A"),
+    "build_version": ("build_version", "N/A"),
+    "occurrence": ("occurence", "N/A"),
+    "status": ("status", "Open"),
+    "priority": ("priority", "P1"),
+    "test_case": ("test_case", "N/A"),
+    "platform": ("app_platform", "android"),
+}
+
+
+def fill_bug_defaults(df: DataFrame) -> DataFrame:
+    """Bug report columns with display defaults for NULL or empty values; age and failures default to 0."""
 
     def dflt(c: str, d) -> Column:
         return F.when(F.col(c).isNull() | (F.col(c).cast("string") == F.lit("")), F.lit(d)).otherwise(F.col(c))
 
+    out = {name: dflt(src, d) for name, (src, d) in BUG_REPORT_DEFAULTS.items()}
+    out["age"] = F.coalesce(F.col("age"), F.lit(0)).cast("long")
+    out["l1_category"] = F.col("l1_category")
+    out["oosla"] = F.col("oosla")
+    out["failures"] = F.coalesce(F.col("no_of_runs"), F.lit(0)).cast("long")
+    return df.select(*[out[c].alias(c) for c in BUG_REPORT_COLUMNS])
+
+
+def bug_report(test_rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ticketed fact rows with bug age, SLA verdict and display defaults."""
     rows = test_rows.where(has_text("bug_id")).select(
         "*", C.bug_age(config.as_of).alias("age"), C.sla_days(config).alias("sla_days")
     ).withColumn("oosla", C.out_of_sla("age", "sla_days"))
-    return rows.select(
-        dflt("bug_id", "N/A").alias("bug_id"),
-        dflt("project_category_name", "N/A").alias("project_category"),
-        dflt("project_name", "N/A").alias("jira_project"),
-        dflt("build_version", "N/A").alias("build_version"),
-        dflt("occurence", "N/A").alias("occurrence"),
-        dflt("status", "Open").alias("status"),
-        dflt("priority", "P1").alias("priority"),
-        dflt("test_case", "N/A").alias("test_case"),
-        F.coalesce(F.col("age"), F.lit(0)).cast("long").alias("age"),
-        dflt("app_platform", "android").alias("platform"),
-        F.col("l1_category"),
-        F.col("oosla"),
-        F.coalesce(F.col("no_of_runs"), F.lit(0)).cast("long").alias("failures"),
-    )
+    return fill_bug_defaults(rows)
 
 
 def bug_report_page(report_rows: DataFrame, page_no: int = 1, per_page: int = 10) -> DataFrame:
     """A page of the bug report ordered by ticket, every column ascending as a tie-breaker."""
     order = [F.col(c).asc_nulls_first() for c in BUG_REPORT_COLUMNS]
-    total = report_rows.agg(F.count(F.lit(1)).cast("long")).scalar()
-    return (
-        page(report_rows, order, page_no, per_page)
-        .withColumn("total_bugs", total)
-        .withColumn("total_pages", ceil_div(total, per_page))
+    total, pages = page_info(report_rows, per_page)
+    return page(report_rows, order, page_no, per_page).withColumn("total_bugs", total).withColumn(
+        "total_pages", pages
     )
 
 
@@ -303,11 +321,9 @@ def release_browser(rows: DataFrame, page_no: int = 1, per_page: int = 50) -> Da
     order = [F.col("exe_date").desc(), F.col("build_version").desc()] + [
         F.col(c).asc_nulls_first() for c in BROWSER_COLUMNS if c not in ("exe_date", "build_version")
     ]
-    total = rows.agg(F.count(F.lit(1)).cast("long")).scalar()
-    return (
-        page(rows.select(*BROWSER_COLUMNS), order, page_no, per_page)
-        .withColumn("total", total)
-        .withColumn("total_pages", ceil_div(total, per_page))
+    total, pages = page_info(rows, per_page)
+    return page(rows.select(*BROWSER_COLUMNS), order, page_no, per_page).withColumn("total", total).withColumn(
+        "total_pages", pages
     )
 
 

@@ -38,6 +38,25 @@ from runlens.sources.schemas import GRAIN_NAME, TEST_RUNS, rollup_keys
 RUN_COLUMNS = [f.name for f in TEST_RUNS.fields]
 
 
+def release_builds(runs: DataFrame, tokens=DEFAULT_CONFIG.release_tokens) -> DataFrame:
+    """Runs whose build version contains any release token (case-sensitive)."""
+    return runs.where(contains_any("build_version", tokens))
+
+
+def run_dimensions(runs: DataFrame) -> DataFrame:
+    """Add ``exe_date`` (UTC date of ``created_at``) and ``app_platform`` (``APP PLATFORM``)."""
+    return runs.select(
+        *RUN_COLUMNS,
+        utc_date_from_millis("created_at").alias("exe_date"),
+        app_platform().alias("app_platform"),
+    )
+
+
+def recent_ingest(runs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Runs ingested on or after as_of minus the look-back days (unparseable dates never match)."""
+    return runs.where(F.try_to_date(F.col("ingest_date")) >= F.lit(config.lookback_start))
+
+
 def eligible_runs(runs: DataFrame, executions: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Runs that qualify for reporting, with ``exe_date`` and ``app_platform`` added.
 
@@ -45,24 +64,22 @@ def eligible_runs(runs: DataFrame, executions: DataFrame, config: ReportConfig =
     automatically triggered execution that was not aborted, not evicted, on or
     after the floor date.  Repeated rows are kept.
     """
-    r = runs.where(
-        (F.col("is_final_retry_group") == F.lit(True))
-        & (F.col("framework_type") == F.lit(config.framework))
-        & F.col("test_bundle_name").isin(list(config.bundles))
-        & (F.lower(F.col("failure_category_l2")) != F.lit(config.evicted_l2))
-        & (F.col("created_at") >= F.lit(date_to_millis(config.floor_date)))
-        & contains_any("build_version", config.release_tokens)
+    r = release_builds(
+        runs.where(
+            (F.col("is_final_retry_group") == F.lit(True))
+            & (F.col("framework_type") == F.lit(config.framework))
+            & F.col("test_bundle_name").isin(list(config.bundles))
+            & (F.lower(F.col("failure_category_l2")) != F.lit(config.evicted_l2))
+            & (F.col("created_at") >= F.lit(date_to_millis(config.floor_date)))
+        ),
+        config.release_tokens,
     )
     e = executions.where(
         F.col("state").isNotNull()
         & (F.col("state") != F.lit(config.aborted_state))
         & (F.col("trigger_by") == F.lit(config.trigger))
     ).select("execution_id")
-    return r.join(e, "execution_id", "inner").select(
-        *RUN_COLUMNS,
-        utc_date_from_millis("created_at").alias("exe_date"),
-        app_platform().alias("app_platform"),
-    )
+    return run_dimensions(r.join(e, "execution_id", "inner"))
 
 
 def primary_branch(eligible: DataFrame, method_catalog: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -99,7 +116,7 @@ def secondary_branch(
     catalog matches on trimmed name and lower-cased platform; the scenario's
     line of business comes from the feature catalog.
     """
-    recent = eligible.where(F.to_date(F.col("ingest_date")) >= F.lit(config.lookback_start))
+    recent = recent_ingest(eligible, config)
     cases = case_catalog.select(
         trim_ws("automation_name").alias("_case_name"),
         F.lower(F.col("platform")).alias("_case_platform"),
@@ -193,6 +210,11 @@ def rollup_runs(branch_rows: DataFrame, grain: str, with_run_list: bool | None =
     return grouped.select(*out)
 
 
+def drop_lobs(df: DataFrame, lobs=DEFAULT_CONFIG.excluded_lobs) -> DataFrame:
+    """Drop unreportable lines of business; a NULL LOB is dropped too."""
+    return df.where(F.col("automation_lob").isNotNull() & ~F.col("automation_lob").isin(list(lobs)))
+
+
 def drop_excluded(df: DataFrame, column: str, excluded_methods: DataFrame) -> DataFrame:
     """Remove rows whose ``column`` is in the exclusion list, with SQL ``NOT IN`` semantics.
 

@@ -168,3 +168,14 @@ def test_not_in_semantics_of_exclusions(spark):
     assert sorted(r[0] for r in drop_excluded(rows, "test_case", listed).collect()) == ["m2"]
     assert drop_excluded(rows, "test_case", with_null).count() == 0
     assert drop_excluded(rows, "test_case", empty).count() == 3
+
+
+def test_display_helpers(spark):
+    from runlens.functions.expressions import calendar_age, format_percent
+    from runlens.operators.reports import order_report
+
+    df = spark.createDataFrame([("2025-03-01", 84.5), ("bad", 0.0), (None, 100.0)], "d string, r double")
+    out = df.select(calendar_age("d", dt.date(2025, 3, 31)).alias("a"), format_percent("r").alias("p")).collect()
+    assert [(r["a"], r["p"]) for r in out] == [(30, "84.50%"), (None, "0.00%"), (None, "100.00%")]
+    ordered = order_report(df, ["r", "d"], descending=("r",)).collect()
+    assert [r["r"] for r in ordered] == [100.0, 84.5, 0.0]
