@@ -10,6 +10,8 @@ changed.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -50,26 +52,34 @@ def refresh_facts(
 ) -> RefreshResult:
     """Rebuild and publish both facts, appending one refresh-log row per attempt.
 
-    Eligible runs are scanned once and kept (memory, spilling to disk) for
-    both grains; a lost executor only recomputes its cached blocks.
+    The facts are built concurrently (one driver thread per fact submits its
+    own Spark jobs), each published on its own, so one failure does not block
+    the other.  Eligible runs are scanned once and kept (memory, spilling to
+    disk) for both grains; a lost executor only recomputes its cached blocks.
+    Log appends are serialised: concurrent appends to one Parquet folder would
+    share a temporary commit folder.
     """
     eligible = eligible_runs(sources.test_runs, sources.test_executions, config).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    rows: list[tuple] = []
-    try:
-        for grain in grains:
-            try:
-                loaded_at = _now()
-                fact = build_fact(sources, grain, config, eligible=eligible, with_rank=False)
-                result = store.write_snapshot(store.conform_fact(fact, grain, loaded_at), root, grain)
-                row = (store.TABLES[grain], _now(), result.rows_written, "success",
-                       f"published snapshot {result.version}")
-            except Exception as exc:  # every failure is logged, then the next fact is attempted
-                row = (store.TABLES[grain], _now(), 0, f"error: {exc}".splitlines()[0][:1000],
-                       type(exc).__name__)
+    lock = threading.Lock()
+
+    def attempt(grain: str) -> tuple:
+        try:
+            loaded_at = _now()
+            fact = build_fact(sources, grain, config, eligible=eligible, with_rank=False)
+            result = store.write_snapshot(store.conform_fact(fact, grain, loaded_at), root, grain)
+            row = (store.TABLES[grain], _now(), result.rows_written, "success",
+                   f"published snapshot {result.version}")
+        except Exception as exc:  # every failure is logged; the other fact is unaffected
+            row = (store.TABLES[grain], _now(), 0, f"error: {exc}".splitlines()[0][:1000], type(exc).__name__)
+        with lock:
             store.append_log(spark, root, [row])
-            rows.append(row)
+        return row
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, len(grains))) as pool:
+            rows = list(pool.map(attempt, grains))
     finally:
         eligible.unpersist()
     outcome = _outcome([r[3] for r in rows])

@@ -34,6 +34,10 @@ from runlens.sources.load import read_table, table_path
 from runlens.sources.schemas import TEST_RUNS, rollup_keys
 
 BUCKETS = 16
+# Version of the streaming queries' state layout.  A change that makes old
+# checkpoints unreadable (new grouping keys, new stateful operators) bumps it,
+# so the query starts from a fresh checkpoint instead of failing to resume.
+STATE_VERSION = "v1"
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class StreamTarget:
 
 
 def target(root: str, name: str) -> StreamTarget:
-    base = f"{root.rstrip('/')}/streaming/{name}"
+    base = f"{root.rstrip('/')}/streaming/{STATE_VERSION}/{name}"
     return StreamTarget(f"{base}/checkpoint", f"{base}/table")
 
 
