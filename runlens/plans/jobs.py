@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.operators import approx, audits, facets, facts, issues, reports, runs, trends, triage
 from runlens.functions.lineage import checkpointed
-from runlens.operators.filters import DashboardFilter, apply_filter
+from runlens.operators.filters import DashboardFilter, apply_filter, base_predicate
 from runlens.plans import refresh, store
 from runlens.plans.dashboard import dashboard_datasets, stack_datasets
 from runlens.sources.load import Sources, load_sources, table_path
@@ -333,9 +333,11 @@ def dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dashboard dataset under the default window, stacked as (dataset, row as JSON)."""
     test, scenario = stored_form_facts(spark, source_dir)
     flt = DashboardFilter.default_window(CONFIG)
-    # Nine datasets read the same two facts: materialise them once in the
-    # checkpoint folder so each dataset is a cheap scan, not a rebuild.
-    test, scenario = checkpointed(test), checkpointed(scenario)
+    # Nine datasets read the same two facts, all within the date window: keep
+    # only windowed rows and materialise them once in the checkpoint folder, so
+    # each dataset is a scan of a month of rows rather than a rebuild.
+    base = base_predicate(flt, CONFIG)
+    test, scenario = checkpointed(test.where(base)), checkpointed(scenario.where(base))
     return stack_datasets(dashboard_datasets(test, scenario, flt, CONFIG))
 
 
