@@ -8,7 +8,7 @@ pipeline's reference SQL.  The dashboard window is 2025-03-01 to 2025-03-31
 
 from __future__ import annotations
 
-from runlens.operators.fact_sql import ELIGIBLE_RUNS_CTE, STORED_FACTS_CTES, TEST_FACT_CTES, _trim
+from runlens.operators.fact_sql import ELIGIBLE_RUNS_CTE, STORED_FACTS_CTES, TEST_FACT_CTES, TEST_ROLLUP_CTES, _trim
 
 _WINDOW = "exe_date BETWEEN DATE '2025-03-01' AND DATE '2025-03-31' AND no_of_runs > 0"
 _AS_OF = "TIMESTAMPTZ '2025-03-31 00:00:00+00'"
@@ -522,3 +522,48 @@ SELECT {_RUN_COLS} FROM test_runs
 WHERE run_id IS NOT NULL AND execution_id IS NOT NULL AND created_at IS NOT NULL AND ingest_date IS NOT NULL
   AND regexp_full_match(ingest_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
   AND try_strptime(ingest_date, '%Y-%m-%d') IS NOT NULL"""
+
+# Final state of the streaming queries after the whole run table has been read.
+STREAMING_RUN_ROLLUP_SQL = f"""WITH {TEST_ROLLUP_CTES}
+SELECT exe_date, build_version, test_case, automation_lob, platform, framework_type, pipeline, app_name, app_platform,
+  os_version, result, state, failure_category_l1, failure_category_l1_triaged, failure_category_l2, bug_id,
+  method_type, no_of_runs, no_of_passed_runs, dl_failures, no_of_infra_runs, no_of_masked_infra_runs
+FROM rollup WHERE method_type = 'primary'"""
+
+STREAMING_DAILY_PASS_RATE_SQL = f"""WITH {ELIGIBLE_RUNS_CTE},
+daily AS (
+  SELECT exe_date, app_platform, CAST(count(DISTINCT run_id) AS BIGINT) AS runs,
+    CAST(count(DISTINCT CASE WHEN result = 'PASSED' THEN run_id END) AS BIGINT) AS passed_runs
+  FROM eligible GROUP BY exe_date, app_platform
+)
+SELECT exe_date, app_platform, runs, passed_runs, {_rate('passed_runs', 'runs')} AS pass_rate FROM daily"""
+
+STREAMING_RUN_DEDUP_SQL = """
+SELECT run_id, min(ingest_date) AS first_ingest, max(ingest_date) AS last_ingest, CAST(count(*) AS BIGINT) AS copies
+FROM test_runs GROUP BY run_id"""
+
+STREAMING_TICKET_FIRST_SEEN_SQL = f"""
+WITH t AS (
+  SELECT upper({_trim('ticket_id')}) AS ticket, run_id, created_at FROM test_runs
+  WHERE ticket_id IS NOT NULL AND {_trim('ticket_id')} <> ''
+),
+firsts AS (SELECT ticket, min(created_at) AS c FROM t GROUP BY ticket)
+SELECT t.ticket, epoch_ms(any_value(f.c)) AS first_seen,
+  min(CASE WHEN t.created_at = f.c THEN t.run_id END) AS first_run_id,
+  CAST(count(DISTINCT t.run_id) AS BIGINT) AS runs
+FROM t JOIN firsts f ON t.ticket = f.ticket
+GROUP BY t.ticket"""
+
+TICKET_CLUSTERS_SQL = STORED_FACTS_CTES.replace("WITH test_fact AS", "WITH RECURSIVE test_fact AS", 1) + """,
+edges AS (SELECT DISTINCT test_case AS t, issue_key AS i FROM test_fact
+          WHERE test_case IS NOT NULL AND issue_key IS NOT NULL),
+linked AS (SELECT DISTINCT a.t AS src, b.t AS dst FROM edges a JOIN edges b ON a.i = b.i),
+reach(src, dst) AS (
+  SELECT src, dst FROM linked
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN linked l ON r.dst = l.src
+)
+SELECT r.src AS test_case, min(r.dst) AS cluster_id, CAST(count(DISTINCT r.dst) AS BIGINT) AS cluster_tests,
+  CAST(count(DISTINCT e.i) AS BIGINT) AS cluster_issues
+FROM reach r JOIN edges e ON e.t = r.dst
+GROUP BY r.src"""

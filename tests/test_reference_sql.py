@@ -61,6 +61,11 @@ CASES = {
     "regression_onset": RS.REGRESSION_ONSET_SQL,
     "platform_parity": RS.PLATFORM_PARITY_SQL,
     "validated_test_runs": RS.VALIDATED_TEST_RUNS_SQL,
+    "streaming_run_rollup": RS.STREAMING_RUN_ROLLUP_SQL,
+    "streaming_daily_pass_rate": RS.STREAMING_DAILY_PASS_RATE_SQL,
+    "streaming_run_dedup": RS.STREAMING_RUN_DEDUP_SQL,
+    "streaming_ticket_first_seen": RS.STREAMING_TICKET_FIRST_SEEN_SQL,
+    "ticket_clusters": RS.TICKET_CLUSTERS_SQL,
 }
 
 
