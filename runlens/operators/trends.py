@@ -64,26 +64,29 @@ def flaky_tests(eligible: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Minimum-label propagation over a bipartite graph of ``(left, right)`` string edges.
 
     Returns ``(left, label)`` where ``label`` is the smallest ``left`` value
     of the component.  Each round sends the current label of every left node
-    to its right nodes and back, keeping minima; it stops when no label
-    changes.  Aggregations are map-side combined, so a node with a huge
-    degree costs one partial minimum per task.  Lineage is cut with a
+    to its right nodes and back, keeping minima, then shortcuts: a node also
+    takes the label of its label (always a node of the same component), which
+    halves long chains each round instead of advancing one hop.  It stops when
+    no label changes.  Aggregations are map-side combined, so a node with a
+    huge degree costs one partial minimum per task.  Lineage is cut with a
     checkpoint every round.
     """
     e = checkpointed(edges.select("left", "right").distinct())
     labels = checkpointed(e.select("left").distinct().withColumn("label", F.col("left")))
     for _ in range(max_iterations):
         right_labels = e.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-        new = (
-            e.join(right_labels, "right")
-            .groupBy("left")
-            .agg(F.min("label").alias("label"))
+        spread = e.join(right_labels, "right").groupBy("left").agg(F.min("label").alias("label"))
+        of_label = spread.select(F.col("left").alias("label"), F.col("label").alias("_label_of_label"))
+        new = checkpointed(
+            spread.join(of_label, "label", "left").select(
+                "left", F.least(F.col("label"), F.coalesce(F.col("_label_of_label"), F.col("label"))).alias("label")
+            )
         )
-        new = checkpointed(new)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "left").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()
