@@ -68,55 +68,55 @@ def _window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG)
 
 # Fact pipeline -----------------------------------------------------------------------------------
 
-def eligible_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+def eligible_runs(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Runs that qualify for reporting, with execution date and app platform."""
-    return _eligible(spark, source_dir)
+    return _eligible(spark, source_dir, config)
 
 
-def test_run_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def test_run_rollup(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Distinct-run counts per test method and the 17 rollup keys, both catalog branches."""
-    return facts.run_rollup(_sources(spark, source_dir), "test", CONFIG)
+    return facts.run_rollup(_sources(spark, source_dir), "test", config)
 
 
-def scenario_run_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def scenario_run_rollup(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Distinct-run counts per scenario and the rollup keys, excluded methods removed first."""
-    return facts.run_rollup(_sources(spark, source_dir), "scenario", CONFIG)
+    return facts.run_rollup(_sources(spark, source_dir), "scenario", config)
 
 
-def ticket_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+def ticket_resolution(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Each ticket text seen on runs and the issue ids it resolves to."""
     s = _sources(spark, source_dir)
     return issues.ticket_resolution(s.test_runs, s.issue_changelog, s.issues)
 
 
-def issue_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+def issue_flags(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Tracked issues with their classification flags."""
-    return issues.issue_flags(_sources(spark, source_dir).issues, CONFIG)
+    return issues.issue_flags(_sources(spark, source_dir).issues, config)
 
 
-def enriched_test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def enriched_test_rows(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Reportable test rollup rows with issue, project and platform-count details."""
-    return facts.enriched_rows(_sources(spark, source_dir), "test", CONFIG)
+    return facts.enriched_rows(_sources(spark, source_dir), "test", config)
 
 
-def classified_test_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def classified_test_rows(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Enriched test rows with failure type, subtypes and occurrence."""
-    return facts.classified_rows(_sources(spark, source_dir), "test", CONFIG)
+    return facts.classified_rows(_sources(spark, source_dir), "test", config)
 
 
-def l1_category_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def l1_category_rows(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Classified test rows with their final failure category."""
-    return facts.l1_category_rows(_sources(spark, source_dir), "test", CONFIG)
+    return facts.l1_category_rows(_sources(spark, source_dir), "test", config)
 
 
-def build_test_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_test_fact(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """The 39-column test-grain fact."""
-    return facts.build_fact(_sources(spark, source_dir), "test", CONFIG)
+    return facts.build_fact(_sources(spark, source_dir), "test", config)
 
 
-def build_scenario_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_scenario_fact(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """The 38-column scenario-grain fact."""
-    return facts.build_fact(_sources(spark, source_dir), "scenario", CONFIG)
+    return facts.build_fact(_sources(spark, source_dir), "scenario", config)
 
 
 # Storage -----------------------------------------------------------------------------------------
@@ -125,50 +125,50 @@ def _store_root(spark: SparkSession, source_dir: str) -> str:
     return store.default_store_root(spark, source_dir)
 
 
-def _load_and_read(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
+def _load_and_read(spark: SparkSession, source_dir: str, grain: str, config: ReportConfig = CONFIG) -> DataFrame:
     s = _sources(spark, source_dir)
     root = _store_root(spark, source_dir)
     loaded_at = dt.datetime.now(dt.timezone.utc)
-    fact = store.conform_fact(facts.build_fact(s, grain, CONFIG, with_rank=False), grain, loaded_at)
+    fact = store.conform_fact(facts.build_fact(s, grain, config, with_rank=False), grain, loaded_at)
     store.write_snapshot(fact, root, grain)
     return store.read_fact(spark, root, grain)
 
 
-def stored_test_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_test_fact(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Load the test fact as a new published snapshot and read it back."""
-    return _load_and_read(spark, source_dir, "test")
+    return _load_and_read(spark, source_dir, "test", config)
 
 
-def stored_scenario_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_scenario_fact(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Load the scenario fact as a new published snapshot and read it back."""
-    return _load_and_read(spark, source_dir, "scenario")
+    return _load_and_read(spark, source_dir, "scenario", config)
 
 
-def refresh_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_facts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Rebuild and publish both facts; returns the refresh-log rows of this refresh."""
-    result = refresh.refresh_facts(spark, _sources(spark, source_dir), _store_root(spark, source_dir), CONFIG)
+    result = refresh.refresh_facts(spark, _sources(spark, source_dir), _store_root(spark, source_dir), config)
     return result.log
 
 
-def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_fact_refresh(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Update the stored test fact in place of changed dates; returns the stored table after it."""
     root = _store_root(spark, source_dir)
-    refresh.incremental_refresh(spark, _sources(spark, source_dir), root, CONFIG)
+    refresh.incremental_refresh(spark, _sources(spark, source_dir), root, config)
     return store.read_fact(spark, root, "test")
 
 
-def latest_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def latest_refresh(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Newest refresh outcome per refresh type in this store's refresh log."""
     return refresh.latest_refresh(store.read_refresh_log(spark, _store_root(spark, source_dir)))
 
 
-def fact_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_freshness(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Row count, latest execution date and load time of both facts."""
-    test, scenario = stored_form_facts(spark, source_dir)
+    test, scenario = stored_form_facts(spark, source_dir, config)
     return refresh.fact_freshness(test, scenario)
 
 
-def validated_test_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+def validated_test_runs(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Valid raw run rows; the others are written to a quarantine table with their reason.
 
     Counts of valid and quarantined rows are observed while the quarantine is
@@ -197,260 +197,260 @@ def validated_test_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reports over the default window -------------------------------------------------------------------
 
-def filtered_test_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+def filtered_test_fact(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Test fact rows under a multi-select filter (release 10003/10004, two LOBs, two platforms)."""
     flt = DashboardFilter(release=("10003", "10004"), automation_lob=("Checkout", "Payments"),
                           app_platform=("SHOPPER ANDROID", "SHOPPER IOS"))
-    test = stored_form_fact(spark, source_dir, "test")
-    return apply_filter(test, flt, "test", CONFIG).drop("last_updated")
+    test = stored_form_fact(spark, source_dir, "test", config)
+    return apply_filter(test, flt, "test", config).drop("last_updated")
 
 
-def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpi_summary(*_window(spark, source_dir))
+def kpi_summary(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.kpi_summary(*_window(spark, source_dir, config))
 
 
-def kpi_run_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpi_run_totals(*_window(spark, source_dir))
+def kpi_run_totals(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.kpi_run_totals(*_window(spark, source_dir, config))
 
 
-def kpi_failure_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpi_failure_counts(*_window(spark, source_dir))
+def kpi_failure_counts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.kpi_failure_counts(*_window(spark, source_dir, config))
 
 
-def kpi_subtype_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpi_subtype_counts(*_window(spark, source_dir))
+def kpi_subtype_counts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.kpi_subtype_counts(*_window(spark, source_dir, config))
 
 
-def kpi_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpi_coverage(*_window(spark, source_dir))
+def kpi_coverage(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.kpi_coverage(*_window(spark, source_dir, config))
 
 
-def pass_rate_by_lob(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.pass_rate_by(*_window(spark, source_dir), "automation_lob")
+def pass_rate_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.pass_rate_by(*_window(spark, source_dir, config), "automation_lob")
 
 
-def pass_rate_by_app_platform(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.pass_rate_by(*_window(spark, source_dir), "app_platform")
+def pass_rate_by_app_platform(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.pass_rate_by(*_window(spark, source_dir, config), "app_platform")
 
 
-def scenario_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.breakdown(_scenario_window(spark, source_dir), "scenarioname")
+def scenario_breakdown(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.breakdown(_scenario_window(spark, source_dir, config), "scenarioname")
 
 
-def scenario_breakdown_page(spark: SparkSession, source_dir: str) -> DataFrame:
+def scenario_breakdown_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     # The page and its total both read the breakdown: materialise it once (one row per scenario).
-    return reports.scenario_breakdown_page(checkpointed(scenario_breakdown(spark, source_dir)), 1, 10)
+    return reports.scenario_breakdown_page(checkpointed(scenario_breakdown(spark, source_dir, config)), 1, 10)
 
 
-def test_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.breakdown(_test_window(spark, source_dir), "test_case")
+def test_breakdown(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.breakdown(_test_window(spark, source_dir, config), "test_case")
 
 
-def test_breakdown_page(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.test_breakdown_page(checkpointed(test_breakdown(spark, source_dir)), 1, 20)
+def test_breakdown_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.test_breakdown_page(checkpointed(test_breakdown(spark, source_dir, config)), 1, 20)
 
 
-def bug_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.bug_report(_test_window(spark, source_dir), CONFIG)
+def bug_report(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.bug_report(_test_window(spark, source_dir, config), config)
 
 
-def bug_report_page(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.bug_report_page(checkpointed(bug_report(spark, source_dir)), 1, 10)
+def bug_report_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.bug_report_page(checkpointed(bug_report(spark, source_dir, config)), 1, 10)
 
 
-def release_browser(spark: SparkSession, source_dir: str) -> DataFrame:
+def release_browser(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Failed primary-branch scenario rows matching 'checkout', newest first, first page of 50."""
-    scenario = stored_form_fact(spark, source_dir, "scenario")
+    scenario = stored_form_fact(spark, source_dir, "scenario", config)
     rows = reports.browser_rows(scenario, term="checkout", result="FAILED", method_type="primary")
     return reports.release_browser(checkpointed(rows), 1, 50)
 
 
-def cross_filtered_facets(spark: SparkSession, source_dir: str) -> DataFrame:
-    flt = DashboardFilter.default_window(CONFIG, automation_lob=("Checkout", "Payments"),
+def cross_filtered_facets(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    flt = DashboardFilter.default_window(config, automation_lob=("Checkout", "Payments"),
                                          app_platform=("SHOPPER ANDROID",))
-    test, scenario = stored_form_facts(spark, source_dir)
-    return facets.cross_filtered_facets(test, scenario, flt, CONFIG)
+    test, scenario = stored_form_facts(spark, source_dir, config)
+    return facets.cross_filtered_facets(test, scenario, flt, config)
 
 
-def global_facets(spark: SparkSession, source_dir: str) -> DataFrame:
-    test, scenario = stored_form_facts(spark, source_dir)
+def global_facets(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    test, scenario = stored_form_facts(spark, source_dir, config)
     return facets.global_facets(scenario, test)
 
 
-def top_builds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return facets.top_builds(stored_form_fact(spark, source_dir, "scenario"))
+def top_builds(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return facets.top_builds(stored_form_fact(spark, source_dir, "scenario", config))
 
 
-def scenario_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    flt = DashboardFilter.default_window(CONFIG, automation_lob=("Checkout",))
-    scenario = stored_form_fact(spark, source_dir, "scenario")
-    return reports.distinct_names(apply_filter(scenario, flt, "scenario", CONFIG), "scenarioname")
+def scenario_names(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    flt = DashboardFilter.default_window(config, automation_lob=("Checkout",))
+    scenario = stored_form_fact(spark, source_dir, "scenario", config)
+    return reports.distinct_names(apply_filter(scenario, flt, "scenario", config), "scenarioname")
 
 
-def test_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    flt = DashboardFilter.default_window(CONFIG, automation_lob=("Checkout",))
-    test = stored_form_fact(spark, source_dir, "test")
-    return reports.distinct_names(apply_filter(test, flt, "test", CONFIG), "test_case")
+def test_names(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    flt = DashboardFilter.default_window(config, automation_lob=("Checkout",))
+    test = stored_form_fact(spark, source_dir, "test", config)
+    return reports.distinct_names(apply_filter(test, flt, "test", config), "test_case")
 
 
-def dimension_domains(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.dimension_domains(stored_form_fact(spark, source_dir, "test"))
+def dimension_domains(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.dimension_domains(stored_form_fact(spark, source_dir, "test", config))
 
 
-def date_extent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.date_extent(stored_form_fact(spark, source_dir, "test"))
+def date_extent(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.date_extent(stored_form_fact(spark, source_dir, "test", config))
 
 
-def runs_by_release_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.runs_by_release_bucket(_test_window(spark, source_dir), CONFIG)
+def runs_by_release_bucket(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.runs_by_release_bucket(_test_window(spark, source_dir, config), config)
 
 
-def daily_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.daily_pass_rate(_test_window(spark, source_dir))
+def daily_pass_rate(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.daily_pass_rate(_test_window(spark, source_dir, config))
 
 
-def failure_mix_by_lob(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.failure_mix_by_lob(_test_window(spark, source_dir))
+def failure_mix_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.failure_mix_by_lob(_test_window(spark, source_dir, config))
 
 
-def latest_day_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.latest_day_results(build_test_fact(spark, source_dir))
+def latest_day_results(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.latest_day_results(build_test_fact(spark, source_dir, config))
 
 
-def ticket_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.ticket_impact(stored_form_fact(spark, source_dir, "test"))
+def ticket_impact(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.ticket_impact(stored_form_fact(spark, source_dir, "test", config))
 
 
-def open_ticket_sla(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.open_ticket_sla(stored_form_fact(spark, source_dir, "test"), CONFIG)
+def open_ticket_sla(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.open_ticket_sla(stored_form_fact(spark, source_dir, "test", config), config)
 
 
-def sla_breach_by_project(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sla_breach_by_project(bug_report(spark, source_dir))
+def sla_breach_by_project(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return reports.sla_breach_by_project(bug_report(spark, source_dir, config))
 
 
-def dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Every dashboard dataset under the default window, stacked as (dataset, row as JSON)."""
-    test, scenario = stored_form_facts(spark, source_dir)
-    flt = DashboardFilter.default_window(CONFIG)
+    test, scenario = stored_form_facts(spark, source_dir, config)
+    flt = DashboardFilter.default_window(config)
     # Nine datasets read the same two facts, all within the date window: keep
     # only windowed rows and materialise them once in the checkpoint folder, so
     # each dataset is a scan of a month of rows rather than a rebuild.
-    base = base_predicate(flt, CONFIG)
+    base = base_predicate(flt, config)
     test, scenario = checkpointed(test.where(base)), checkpointed(scenario.where(base))
-    return stack_datasets(dashboard_datasets(test, scenario, flt, CONFIG))
+    return stack_datasets(dashboard_datasets(test, scenario, flt, config))
 
 
 # Audits and trends --------------------------------------------------------------------------------
 
-def issue_key_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def issue_key_history(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     s = _sources(spark, source_dir)
     return issues.issue_key_history(s.issues, s.issue_changelog)
 
 
-def catalog_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+def catalog_conflicts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     s = _sources(spark, source_dir)
     return audits.catalog_conflicts(s.method_catalog, s.case_catalog, s.feature_catalog)
 
 
-def issue_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def issue_quality_audit(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     s = _sources(spark, source_dir)
     return audits.issue_quality_audit(s.issues, s.projects)
 
 
-def duplicate_run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_run_audit(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     return audits.duplicate_run_audit(_sources(spark, source_dir).test_runs)
 
 
-def uncataloged_methods(spark: SparkSession, source_dir: str) -> DataFrame:
+def uncataloged_methods(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     s = _sources(spark, source_dir)
-    return audits.uncataloged_methods(runs.eligible_runs(s.test_runs, s.test_executions, CONFIG),
+    return audits.uncataloged_methods(runs.eligible_runs(s.test_runs, s.test_executions, config),
                                       s.method_catalog, s.case_catalog)
 
 
-def unknown_ticket_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+def unknown_ticket_runs(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     s = _sources(spark, source_dir)
-    return audits.unknown_ticket_runs(runs.eligible_runs(s.test_runs, s.test_executions, CONFIG),
+    return audits.unknown_ticket_runs(runs.eligible_runs(s.test_runs, s.test_executions, config),
                                       s.issue_changelog, s.issues)
 
 
-def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.late_arrivals(_eligible(spark, source_dir), CONFIG.lookback_days)
+def late_arrivals(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return audits.late_arrivals(_eligible(spark, source_dir, config), config.lookback_days)
 
 
-def failure_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.failure_streaks(_eligible(spark, source_dir))
+def failure_streaks(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return trends.failure_streaks(_eligible(spark, source_dir, config))
 
 
-def flaky_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.flaky_tests(_eligible(spark, source_dir))
+def flaky_tests(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return trends.flaky_tests(_eligible(spark, source_dir, config))
 
 
-def regression_onset(spark: SparkSession, source_dir: str) -> DataFrame:
+def regression_onset(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Builds on which a test started failing on an app platform after passing on the previous build."""
-    return trends.regression_onset(_eligible(spark, source_dir))
+    return trends.regression_onset(_eligible(spark, source_dir, config))
 
 
-def platform_parity(spark: SparkSession, source_dir: str) -> DataFrame:
+def platform_parity(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Tests passing on some app platforms and only failing on others for the same build."""
-    return trends.platform_parity(_eligible(spark, source_dir))
+    return trends.platform_parity(_eligible(spark, source_dir, config))
 
 
-def ticket_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.ticket_clusters(stored_form_fact(spark, source_dir, "test"))
+def ticket_clusters(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return trends.ticket_clusters(stored_form_fact(spark, source_dir, "test", config))
 
 
 # Streaming ---------------------------------------------------------------------------------------------
 
-def streaming_run_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_run_rollup(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Primary-branch rollup kept current by a stream over the run files (resumes from its checkpoint)."""
-    return streaming.streaming_run_rollup(spark, source_dir, _store_root(spark, source_dir), CONFIG)
+    return streaming.streaming_run_rollup(spark, source_dir, _store_root(spark, source_dir), config)
 
 
-def streaming_daily_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_daily_pass_rate(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Daily distinct-run pass rate per app platform, maintained by a stream."""
-    return streaming.streaming_daily_pass_rate(spark, source_dir, _store_root(spark, source_dir), CONFIG)
+    return streaming.streaming_daily_pass_rate(spark, source_dir, _store_root(spark, source_dir), config)
 
 
-def streaming_run_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_run_dedup(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Each run id published once, with its copy statistics, maintained by a stream."""
     return streaming.streaming_run_dedup(spark, source_dir, _store_root(spark, source_dir))
 
 
-def streaming_ticket_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_ticket_first_seen(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """First appearance of each ticket on incoming runs, maintained by a stream."""
     return streaming.streaming_ticket_first_seen(spark, source_dir, _store_root(spark, source_dir))
 
 
 # Approximate tiles ----------------------------------------------------------------------------------
 
-def approx_distinct_tests_by_lob(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_tests_by_lob(stored_form_fact(spark, source_dir, "test"))
+def approx_distinct_tests_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return approx.approx_distinct_tests_by_lob(stored_form_fact(spark, source_dir, "test", config))
 
 
-def approx_distinct_runs_by_build(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_runs_by_build(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     return approx.approx_distinct_runs_by_build(_sources(spark, source_dir).test_runs)
 
 
-def approx_pass_rate_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_pass_rate_quantiles(_test_window(spark, source_dir))
+def approx_pass_rate_quantiles(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return approx.approx_pass_rate_quantiles(_test_window(spark, source_dir, config))
 
 
-def approx_top_failing_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_top_failing_tests(_eligible(spark, source_dir))
+def approx_top_failing_tests(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    return approx.approx_top_failing_tests(_eligible(spark, source_dir, config))
 
 
 # Triage help -------------------------------------------------------------------------------------------
 
-def sampled_failures_for_triage(spark: SparkSession, source_dir: str) -> DataFrame:
+def sampled_failures_for_triage(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     s = _sources(spark, source_dir)
-    return triage.sampled_failures_for_triage(runs.eligible_runs(s.test_runs, s.test_executions, CONFIG),
+    return triage.sampled_failures_for_triage(runs.eligible_runs(s.test_runs, s.test_executions, config),
                                               s.method_catalog)
 
 
-def triage_category_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def triage_category_model(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Train on triaged failed runs (80/20 hold-out, stored model) and predict untriaged ones."""
-    rows = triage.triage_training_rows(_eligible(spark, source_dir))
+    rows = triage.triage_training_rows(_eligible(spark, source_dir, config))
     root = _store_root(spark, source_dir)
     trained = triage.train_triage_model(rows, model_path=f"{root}/models/triage_category")
     store.append_log(spark, root, [(
@@ -460,9 +460,9 @@ def triage_category_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return triage.predict_triage(trained.model, rows)
 
 
-def ticket_suggestion(spark: SparkSession, source_dir: str) -> DataFrame:
+def ticket_suggestion(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     s = _sources(spark, source_dir)
-    return triage.ticket_suggestion(runs.eligible_runs(s.test_runs, s.test_executions, CONFIG),
+    return triage.ticket_suggestion(runs.eligible_runs(s.test_runs, s.test_executions, config),
                                     s.issue_changelog, s.issues)
 
 
