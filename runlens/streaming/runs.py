@@ -82,16 +82,21 @@ def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def merge_into(batch: DataFrame, table: str, keys: list[str], partition: str) -> None:
+def merge_into(batch: DataFrame, table: str, keys: list[str], partition: str, first_batch: bool = False) -> None:
     """Replace the batch's groups in the published table, rewriting only the partitions it touches.
 
     The micro-batch is materialised once in the checkpoint folder, so the
     stateful plan behind it runs once per batch however often it is read.
+    The first batch of a query already holds every group, so it replaces the
+    touched partitions without reading them.
     """
     spark = batch.sparkSession
     if batch.isEmpty():
         return
     batch = checkpointed(batch)
+    if first_batch:
+        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)
+        return
     current = read_published(spark, table, batch.schema)
     touched = batch.select(partition).distinct()
     existing = current.join(touched, partition, "left_semi")
@@ -105,8 +110,8 @@ def _run(query_df: DataFrame, tgt: StreamTarget, keys: list[str], partition: str
          available_now: bool = True) -> None:
     ensure_checkpoint_dir(query_df.sparkSession)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        merge_into(batch, tgt.table, keys, partition)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        merge_into(batch, tgt.table, keys, partition, first_batch=batch_id == 0)
 
     writer = (
         query_df.writeStream.outputMode("update")

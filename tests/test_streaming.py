@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -64,3 +65,23 @@ def test_streaming_ticket_first_seen_equals_batch(spark, sf_dir, scratch):
         first_run, "ticket", "left").select(
         "ticket", F.timestamp_millis("c").alias("first_seen"), "first_run_id", "runs")
     _same(got, want)
+
+
+def test_streaming_rollup_merges_late_runs_across_batches(spark, sf_dir, scratch):
+    src = f"{scratch}/sources"
+    runs = read_table(spark, sf_dir, "test_runs")
+    # Three arrivals by ingest day; later ones carry late runs for earlier execution days.
+    for lo, hi in (("0000", "2025-02-15"), ("2025-02-16", "2025-03-20"), ("2025-03-21", "9999")):
+        part = runs.where((F.col("ingest_date") >= lo) & (F.col("ingest_date") <= hi))
+        part.coalesce(1).write.mode("append").parquet(f"{src}/test_runs.parquet")
+    nulls = runs.where(F.col("ingest_date").isNull())
+    nulls.coalesce(1).write.mode("append").parquet(f"{src}/test_runs.parquet")
+    for name in ("test_executions", "method_catalog"):
+        read_table(spark, sf_dir, name).write.parquet(f"{src}/{name}.parquet")
+    got = S.streaming_run_rollup(spark, src, f"{scratch}/store", DEFAULT_CONFIG)
+    offsets = os.path.join(S.target(f"{scratch}/store", "run_rollup").checkpoint, "offsets")
+    batches = len([f for f in os.listdir(offsets) if f.isdigit()])
+    want = run_rollup(load_sources(spark, sf_dir), "test", DEFAULT_CONFIG).where(
+        F.col("method_type") == "primary").drop("run_uuids")
+    _same(got, want)
+    assert batches >= 3
