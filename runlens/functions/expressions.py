@@ -23,6 +23,7 @@ _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -42,6 +43,7 @@ def date_to_millis(d: dt.date) -> int:
 
 
 def date_to_micros(d: dt.date) -> int:
+    """Epoch microseconds of midnight UTC at the start of ``d``."""
     return date_to_millis(d) * 1000
 
 
@@ -119,6 +121,7 @@ def ceil_div(n: str | Column, d: int) -> Column:
 
 
 def is_blank_or_null(c: str | Column) -> Column:
+    """NULL or the empty text."""
     c = col(c)
     return c.isNull() | (c == F.lit(""))
 

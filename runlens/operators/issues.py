@@ -177,4 +177,5 @@ def issue_key_history(issues: DataFrame, changelog: DataFrame) -> DataFrame:
 
 
 def ticket_is_present(c: str | Column = "bug_id") -> Column:
+    """A ticket text is present: neither NULL nor empty."""
     return has_text(c)

@@ -134,18 +134,22 @@ def kpi_summary(test_rows: DataFrame, scenario_rows: DataFrame) -> DataFrame:
 
 
 def kpi_run_totals(test_rows: DataFrame, scenario_rows: DataFrame) -> DataFrame:
+    """Run totals and their rates (a slice of :func:`kpi_summary`)."""
     return kpi_summary(test_rows, scenario_rows).select(*RUN_TOTAL_COLUMNS)
 
 
 def kpi_failure_counts(test_rows: DataFrame, scenario_rows: DataFrame) -> DataFrame:
+    """Failure counts by class and their rates (a slice of :func:`kpi_summary`)."""
     return kpi_summary(test_rows, scenario_rows).select(*FAILURE_COUNT_COLUMNS)
 
 
 def kpi_subtype_counts(test_rows: DataFrame, scenario_rows: DataFrame) -> DataFrame:
+    """Failure counts by ticket subtype and their rates (a slice of :func:`kpi_summary`)."""
     return kpi_summary(test_rows, scenario_rows).select(*SUBTYPE_COLUMNS)
 
 
 def kpi_coverage(test_rows: DataFrame, scenario_rows: DataFrame) -> DataFrame:
+    """Distinct tests, scenarios and occurrence values (a slice of :func:`kpi_summary`)."""
     return kpi_summary(test_rows, scenario_rows).select(*COVERAGE_COLUMNS)
 
 
@@ -346,6 +350,7 @@ def dimension_domains(test_fact: DataFrame) -> DataFrame:
 
 
 def date_extent(test_fact: DataFrame) -> DataFrame:
+    """First and last execution date; both NULL for an empty fact."""
     return test_fact.agg(F.min("exe_date").alias("first_date"), F.max("exe_date").alias("last_date"))
 
 
@@ -355,6 +360,7 @@ def release_bucket(config: ReportConfig = DEFAULT_CONFIG) -> Column:
 
 
 def runs_by_release_bucket(test_rows: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Runs, passes, pass rate and distinct builds per release token."""
     return (
         test_rows.withColumn("release", release_bucket(config))
         .groupBy("release")

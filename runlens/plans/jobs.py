@@ -206,55 +206,68 @@ def filtered_test_fact(spark: SparkSession, source_dir: str, config: ReportConfi
 
 
 def kpi_summary(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """One row of KPIs over the last 30 days: run totals, failure counts by class and subtype, coverage, rates."""
     return reports.kpi_summary(*_window(spark, source_dir, config))
 
 
 def kpi_run_totals(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Runs, passes, failures, DL failures and infra runs over the last 30 days, with their rates."""
     return reports.kpi_run_totals(*_window(spark, source_dir, config))
 
 
 def kpi_failure_counts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Failure rows by class over the last 30 days, each as a share of runs."""
     return reports.kpi_failure_counts(*_window(spark, source_dir, config))
 
 
 def kpi_subtype_counts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Failure rows by ticket subtype over the last 30 days, each per distinct test."""
     return reports.kpi_subtype_counts(*_window(spark, source_dir, config))
 
 
 def kpi_coverage(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Distinct tests, scenarios and occurrence values over the last 30 days."""
     return reports.kpi_coverage(*_window(spark, source_dir, config))
 
 
 def pass_rate_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Runs, passes and pass rate per line of business over both facts, plus a grand total."""
     return reports.pass_rate_by(*_window(spark, source_dir, config), "automation_lob")
 
 
 def pass_rate_by_app_platform(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Runs, passes and pass rate per app platform over both facts, plus a grand total."""
     return reports.pass_rate_by(*_window(spark, source_dir, config), "app_platform")
 
 
 def scenario_breakdown(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Per scenario over the last 30 days: ticketed rows, runs, passes, pass rate."""
     return reports.breakdown(_scenario_window(spark, source_dir, config), "scenarioname")
 
 
 def scenario_breakdown_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """First page of the scenario table (most ticketed, worst pass rate first) with a page total row."""
     # The page and its total both read the breakdown: materialise it once (one row per scenario).
     return reports.scenario_breakdown_page(checkpointed(scenario_breakdown(spark, source_dir, config)), 1, 10)
 
 
 def test_breakdown(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Per test method over the last 30 days: ticketed rows, runs, passes, pass rate."""
     return reports.breakdown(_test_window(spark, source_dir, config), "test_case")
 
 
 def test_breakdown_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """First page of the test table (best pass rate first) with paging totals."""
     return reports.test_breakdown_page(checkpointed(test_breakdown(spark, source_dir, config)), 1, 20)
 
 
 def bug_report(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Ticketed test-fact rows of the last 30 days with bug age, SLA verdict and display defaults."""
     return reports.bug_report(_test_window(spark, source_dir, config), config)
 
 
 def bug_report_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """First page of the bug report, ordered by ticket, with the ticketed-row total and page count."""
     return reports.bug_report_page(checkpointed(bug_report(spark, source_dir, config)), 1, 10)
 
 
@@ -266,6 +279,7 @@ def release_browser(spark: SparkSession, source_dir: str, config: ReportConfig =
 
 
 def cross_filtered_facets(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Facet counts for ten dimensions under a LOB and platform selection, each ignoring its own filter."""
     flt = DashboardFilter.default_window(config, automation_lob=("Checkout", "Payments"),
                                          app_platform=("SHOPPER ANDROID",))
     test, scenario = stored_form_facts(spark, source_dir, config)
@@ -273,59 +287,72 @@ def cross_filtered_facets(spark: SparkSession, source_dir: str, config: ReportCo
 
 
 def global_facets(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Unfiltered value counts of the release browser's nine filter dimensions."""
     test, scenario = stored_form_facts(spark, source_dir, config)
     return facets.global_facets(scenario, test)
 
 
 def top_builds(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """The 30 most frequent builds of the scenario fact, for the build filter menu."""
     return facets.top_builds(stored_form_fact(spark, source_dir, "scenario", config))
 
 
 def scenario_names(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Scenarios available under the last-30-days Checkout selection, for the scenario picker."""
     flt = DashboardFilter.default_window(config, automation_lob=("Checkout",))
     scenario = stored_form_fact(spark, source_dir, "scenario", config)
     return reports.distinct_names(apply_filter(scenario, flt, "scenario", config), "scenarioname")
 
 
 def test_names(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Test methods available under the last-30-days Checkout selection, for the test picker."""
     flt = DashboardFilter.default_window(config, automation_lob=("Checkout",))
     test = stored_form_fact(spark, source_dir, "test", config)
     return reports.distinct_names(apply_filter(test, flt, "test", config), "test_case")
 
 
 def dimension_domains(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Sorted distinct LOBs, app platforms and bug types of the test fact, for filter menus."""
     return reports.dimension_domains(stored_form_fact(spark, source_dir, "test", config))
 
 
 def date_extent(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """First and last execution date of the test fact, for the date picker."""
     return reports.date_extent(stored_form_fact(spark, source_dir, "test", config))
 
 
 def runs_by_release_bucket(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Runs, passes, pass rate and build count per release token over the last 30 days."""
     return reports.runs_by_release_bucket(_test_window(spark, source_dir, config), config)
 
 
 def daily_pass_rate(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Daily runs and pass rate per line of business over the last 30 days."""
     return reports.daily_pass_rate(_test_window(spark, source_dir, config))
 
 
 def failure_mix_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Share of each line of business's runs per final failure category over the last 30 days."""
     return reports.failure_mix_by_lob(_test_window(spark, source_dir, config))
 
 
 def latest_day_results(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Results of the newest execution day per app platform and LOB, through the recency rank."""
     return reports.latest_day_results(build_test_fact(spark, source_dir, config))
 
 
 def ticket_impact(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Per tracker issue: rows, runs, failed runs, tests, platforms, first and last day, usual failure type."""
     return reports.ticket_impact(stored_form_fact(spark, source_dir, "test", config))
 
 
 def open_ticket_sla(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Per open ticket: age, tightest SLA over its rows, breach flag and runs."""
     return reports.open_ticket_sla(stored_form_fact(spark, source_dir, "test", config), config)
 
 
 def sla_breach_by_project(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Ticketed rows and tickets out of SLA per project and failure category."""
     return reports.sla_breach_by_project(bug_report(spark, source_dir, config))
 
 
@@ -344,45 +371,54 @@ def dashboard(spark: SparkSession, source_dir: str, config: ReportConfig = CONFI
 # Audits and trends --------------------------------------------------------------------------------
 
 def issue_key_history(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Every key each tracker issue has been known by, and how many are reused by other issues."""
     s = _sources(spark, source_dir)
     return issues.issue_key_history(s.issues, s.issue_changelog)
 
 
 def catalog_conflicts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Test methods the catalogs map to several scenarios or lines of business."""
     s = _sources(spark, source_dir)
     return audits.catalog_conflicts(s.method_catalog, s.case_catalog, s.feature_catalog)
 
 
 def issue_quality_audit(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Tracker issues whose dates, status, project, priority or labels distort reporting."""
     s = _sources(spark, source_dir)
     return audits.issue_quality_audit(s.issues, s.projects)
 
 
 def duplicate_run_audit(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Run ids ingested more than once: copies, distinct versions, ingest span, re-triage."""
     return audits.duplicate_run_audit(_sources(spark, source_dir).test_runs)
 
 
 def uncataloged_methods(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Eligible test methods found in neither catalog, which never reach the facts."""
     s = _sources(spark, source_dir)
     return audits.uncataloged_methods(runs.eligible_runs(s.test_runs, s.test_executions, config),
                                       s.method_catalog, s.case_catalog)
 
 
 def unknown_ticket_runs(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Ticket texts on eligible runs that match no tracker issue key."""
     s = _sources(spark, source_dir)
     return audits.unknown_ticket_runs(runs.eligible_runs(s.test_runs, s.test_executions, config),
                                       s.issue_changelog, s.issues)
 
 
 def late_arrivals(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Distinct eligible runs per ingestion delay, flagging delays beyond the look-back."""
     return audits.late_arrivals(_eligible(spark, source_dir, config), config.lookback_days)
 
 
 def failure_streaks(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Consecutive failing days per test method and app platform."""
     return trends.failure_streaks(_eligible(spark, source_dir, config))
 
 
 def flaky_tests(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Tests that both passed and failed on one build and app platform, with their failure share."""
     return trends.flaky_tests(_eligible(spark, source_dir, config))
 
 
@@ -397,6 +433,7 @@ def platform_parity(spark: SparkSession, source_dir: str, config: ReportConfig =
 
 
 def ticket_clusters(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Tests linked through shared tickets, clustered to closure."""
     return trends.ticket_clusters(stored_form_fact(spark, source_dir, "test", config))
 
 
@@ -425,24 +462,29 @@ def streaming_ticket_first_seen(spark: SparkSession, source_dir: str, config: Re
 # Approximate tiles ----------------------------------------------------------------------------------
 
 def approx_distinct_tests_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Estimated distinct tests per line of business (sketch, exact for small LOBs)."""
     return approx.approx_distinct_tests_by_lob(stored_form_fact(spark, source_dir, "test", config))
 
 
 def approx_distinct_runs_by_build(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Estimated distinct runs per build version over all raw runs."""
     return approx.approx_distinct_runs_by_build(_sources(spark, source_dir).test_runs)
 
 
 def approx_pass_rate_quantiles(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Approximate quantiles of per-test pass rate over the last 30 days."""
     return approx.approx_pass_rate_quantiles(_test_window(spark, source_dir, config))
 
 
 def approx_top_failing_tests(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """The 20 test methods with the most failed eligible runs."""
     return approx.approx_top_failing_tests(_eligible(spark, source_dir, config))
 
 
 # Triage help -------------------------------------------------------------------------------------------
 
 def sampled_failures_for_triage(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Up to 25 untriaged failed runs per line of business, drawn uniformly with a fixed seed."""
     s = _sources(spark, source_dir)
     return triage.sampled_failures_for_triage(runs.eligible_runs(s.test_runs, s.test_executions, config),
                                               s.method_catalog)
@@ -461,6 +503,7 @@ def triage_category_model(spark: SparkSession, source_dir: str, config: ReportCo
 
 
 def ticket_suggestion(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Most likely existing issue for each untriaged failed run, from past ticketed failures."""
     s = _sources(spark, source_dir)
     return triage.ticket_suggestion(runs.eligible_runs(s.test_runs, s.test_executions, config),
                                     s.issue_changelog, s.issues)

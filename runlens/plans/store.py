@@ -134,6 +134,7 @@ def append_log(spark: SparkSession, root: str, rows: list[tuple]) -> DataFrame:
 
 
 def read_refresh_log(spark: SparkSession, root: str) -> DataFrame:
+    """The refresh log; empty but typed before the first refresh."""
     try:
         return spark.read.schema(REFRESH_LOG).parquet(f"{root.rstrip('/')}/refresh_log")
     except AnalysisException:

@@ -49,6 +49,7 @@ class StreamTarget:
 
 
 def target(root: str, name: str) -> StreamTarget:
+    """Checkpoint and table folders of one streaming query under a store root."""
     base = f"{root.rstrip('/')}/streaming/{STATE_VERSION}/{name}"
     return StreamTarget(f"{base}/checkpoint", f"{base}/table")
 
@@ -72,6 +73,7 @@ def _bucket(c: str) -> Column:
 
 
 def read_published(spark: SparkSession, table: str, schema) -> DataFrame:
+    """A published streaming table; empty with ``schema`` before its first batch."""
     try:
         return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
     except AnalysisException:
