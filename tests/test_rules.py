@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG
 from runlens.functions.expressions import rate, trim_ws, whole_days

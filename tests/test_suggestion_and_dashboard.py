@@ -5,9 +5,6 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
-
-from compare import spark_rows
 from runlens.config import DEFAULT_CONFIG
 from runlens.operators import reports
 from runlens.operators.filters import DashboardFilter, apply_filter
