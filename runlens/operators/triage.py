@@ -133,6 +133,7 @@ def train_triage_model(rows: DataFrame, seed: int = 11, model_path: str | None =
         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
         numFolds=3,
         seed=seed,
+        parallelism=len(REG_PARAMS),
     )
     best = tuner.fit(features.transform(train)).bestModel
     model = PipelineModel(stages=[*features.stages, best])
