@@ -73,3 +73,25 @@ def test_facet_ignores_its_own_filter(spark):
     assert lob_counts(base) == lob_counts(picked) == {"Checkout": 1, "Payments": 1}
     platforms = facets.cross_filtered_facets(fact, scen, picked).where(F.col("facet") == "app_platform").collect()
     assert {r["value"] for r in platforms} == {"A"}
+
+
+def test_pages_are_disjoint_and_cover_the_result(spark, sf_dir):
+    from runlens.functions.lineage import checkpointed
+    from runlens.plans.jobs import stored_form_fact
+
+    test = apply_filter(stored_form_fact(spark, sf_dir, "test"), DashboardFilter.default_window(DEFAULT_CONFIG), "test")
+    rows = checkpointed(reports.breakdown(test, "test_case"))
+    total = rows.count()
+    per_page = 97
+    seen, numbers = [], []
+    for page_no in range(1, total // per_page + 2):
+        got = reports.test_breakdown_page(rows, page_no, per_page).collect()
+        assert all(r["total_tests"] == total and r["total_pages"] == -(-total // per_page) for r in got)
+        seen += [r["test_case"] for r in got]
+        numbers += [r["row_no"] for r in got]
+    assert sorted(seen) == sorted(r[0] for r in rows.select("test_case").collect())
+    assert numbers == list(range(1, total + 1))
+    runs = rows.agg(F.sum("runs"), F.sum("passed_runs")).first()
+    (kpi,) = reports.kpi_summary(test, spark.createDataFrame([], stored_fact_schema("scenario"))).collect()
+    assert (kpi["runs"], kpi["passed_runs"]) == (runs[0], runs[1])
+    assert kpi["fail"] + kpi["passed_runs"] == kpi["runs"]
