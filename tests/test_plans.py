@@ -43,3 +43,19 @@ def test_fact_plan_stays_in_the_jvm(spark, sf_dir):
     assert "isFinalPlan=true" in plan
     assert "EvalPython" not in plan and "InPandas" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_facets_read_each_fact_once(spark, sf_dir):
+    from runlens.functions.lineage import checkpointed
+    from runlens.operators.facets import cross_filtered_facets
+    from runlens.operators.filters import DashboardFilter
+    from runlens.plans.jobs import stored_form_facts
+
+    test, scenario = (checkpointed(f) for f in stored_form_facts(spark, sf_dir))
+    flt = DashboardFilter.default_window(DEFAULT_CONFIG, automation_lob=("Checkout",))
+    df = cross_filtered_facets(test, scenario, flt, DEFAULT_CONFIG)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("Initial Plan")[0]
+    assert final.count("Scan ExistingRDD") == 2
+    assert final.count("Generate explode") == 2
