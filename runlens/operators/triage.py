@@ -159,26 +159,30 @@ def predict_triage(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select("run_id", _label_text().alias("predicted"), F.array_max(probs).alias("confidence"))
 
 
-def ticket_suggestion(eligible: DataFrame, changelog: DataFrame, issues: DataFrame) -> DataFrame:
-    """Most likely existing issue for each untriaged failed run, from past ticketed failures.
-
-    Evidence is the number of distinct past failed runs of the same test
-    method on the same app platform whose ticket resolves to an issue; when
-    a method has none on that platform, its evidence on any platform is
-    used.  Candidates are reduced to the single best issue per key before
-    joining to the runs, so no run is paired with every candidate.
-    ``confidence`` is the best issue's share of the key's ticketed runs.
-    """
+def ticket_evidence(eligible: DataFrame, changelog: DataFrame, issues: DataFrame) -> DataFrame:
+    """Ticketed failed runs resolved to issue keys: ``(test_method, app_platform, issue_key, run_id, exe_date)``."""
     ticketed = eligible.where(
         (F.col("result") == F.lit("FAILED")) & F.col("ticket_id").isNotNull() & (trim_ws("ticket_id") != F.lit(""))
     ).withColumn("t", normalised_ticket("ticket_id"))
     tickets = ticketed.select("t").distinct()
     resolved = resolve_tickets(tickets, changelog, issues).where(F.col("issue_id").isNotNull()).distinct()
     keys_of_issues = issues.select("issue_id", "issue_key")
-    evidence = ticketed.join(resolved, "t").join(keys_of_issues, "issue_id").select(
+    return ticketed.join(resolved, "t").join(keys_of_issues, "issue_id").select(
         "test_method", "app_platform", "issue_key", "run_id", "exe_date"
     ).distinct()
 
+
+def suggest_issues(runs: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Best issue for each of ``runs`` (run_id, test_method, app_platform) from ticket evidence.
+
+    Evidence is the number of distinct past failed runs of the same test
+    method on the same app platform per issue, ties to the most recent, then
+    the larger key; without evidence on that platform, the method's evidence
+    on any platform is used.  Candidates are reduced to the single best issue
+    per key before joining to the runs, so no run is paired with every
+    candidate.
+    """
+
     def best(keys: list[str]) -> DataFrame:
         per_issue = evidence.groupBy(*keys, "issue_key").agg(
             F.count_distinct("run_id").alias("_support"), F.max("exe_date").alias("_last")
@@ -189,14 +193,11 @@ def ticket_suggestion(eligible: DataFrame, changelog: DataFrame, issues: DataFra
             F.sum("_support").alias("_total"),
         )
 
-    by_platform = best(["test_method", "app_platform"])
-    by_method = best(["test_method"])
-    runs = untriaged_failures(eligible).select("run_id", "test_method", "app_platform").distinct()
-    p = by_platform.select(
+    p = best(["test_method", "app_platform"]).select(
         F.col("test_method").alias("_m1"), F.col("app_platform").alias("_p1"),
         F.col("issue_key").alias("_k1"), F.col("support").alias("_s1"), F.col("_total").alias("_t1"),
     )
-    m = by_method.select(
+    m = best(["test_method"]).select(
         F.col("test_method").alias("_m2"), F.col("issue_key").alias("_k2"),
         F.col("support").alias("_s2"), F.col("_total").alias("_t2"),
     )
@@ -215,3 +216,43 @@ def ticket_suggestion(eligible: DataFrame, changelog: DataFrame, issues: DataFra
         .when(F.col("_k2").isNotNull(), F.lit("method"))
         .alias("evidence"),
     ).distinct()
+
+
+def ticket_suggestion(eligible: DataFrame, changelog: DataFrame, issues: DataFrame) -> DataFrame:
+    """Most likely existing issue for each untriaged failed run, from past ticketed failures.
+
+    ``confidence`` is the suggested issue's share of the key's ticketed runs.
+    """
+    evidence = ticket_evidence(eligible, changelog, issues)
+    runs = untriaged_failures(eligible).select("run_id", "test_method", "app_platform").distinct()
+    return suggest_issues(runs, evidence)
+
+
+def evaluate_ticket_suggestion(eligible: DataFrame, changelog: DataFrame, issues: DataFrame,
+                               holdout_percent: int = 20, seed: int = 5) -> DataFrame:
+    """Held-out top-1 accuracy of the suggestions, next to a constant-issue baseline.
+
+    A hash of the run id with the seed puts ``holdout_percent`` of the
+    ticketed failed runs aside; suggestions are made from the rest and a
+    held-out run counts as a hit when the suggested issue is one its ticket
+    resolves to.  The baseline always suggests the most frequent issue of
+    the held-out runs, which is the share to beat.
+    """
+    evidence = ticket_evidence(eligible, changelog, issues)
+    held = F.pmod(F.xxhash64(F.lit(seed), F.col("run_id")), F.lit(100)) < F.lit(holdout_percent)
+    train, test = evidence.where(~held), evidence.where(held)
+    test_runs = test.select("run_id", "test_method", "app_platform").distinct()
+    suggested = suggest_issues(test_runs, train)
+    actual = test.select("run_id", "test_method", "app_platform", F.col("issue_key").alias("_actual")).distinct()
+    hits = suggested.join(
+        actual, ["run_id", "test_method"], "left"
+    ).where(F.col("suggested_issue_key") == F.col("_actual")).select("run_id", "test_method").distinct()
+    n = test_runs.agg(F.count(F.lit(1)).alias("n"))
+    best_constant = (
+        test.groupBy("issue_key").agg(F.count_distinct("run_id").alias("_c")).agg(F.max("_c").alias("c"))
+    )
+    return n.select(
+        F.col("n").cast("long").alias("held_out_runs"),
+        (hits.agg(F.count(F.lit(1))).scalar() / F.col("n")).alias("accuracy"),
+        (best_constant.scalar() / F.col("n")).alias("baseline"),
+    )

@@ -93,3 +93,13 @@ def test_dashboard_datasets_equal_standalone_reports(spark, sf_dir):
     assert len(by_name["bugs"]) == min(10, reports.bug_report(test_rows).count())
     assert set(by_name) == {"facets", "kpis", "pass_rate_by_lob", "pass_rate_by_app_platform", "scenarios",
                             "tests", "bugs", "scenario_names", "test_names"}
+
+
+def test_ticket_suggestion_beats_a_constant_on_held_out_runs(spark, sf_dir):
+    from runlens.operators.triage import evaluate_ticket_suggestion
+
+    s = load_sources(spark, sf_dir)
+    el = eligible_runs(s.test_runs, s.test_executions, DEFAULT_CONFIG)
+    (r,) = evaluate_ticket_suggestion(el, s.issue_changelog, s.issues).collect()
+    assert r["held_out_runs"] > 0
+    assert r["accuracy"] > r["baseline"]
