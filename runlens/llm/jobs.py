@@ -12,6 +12,7 @@ from runlens.llm.mixing import mix_sources
 from runlens.llm.near_duplicates import group_near_duplicates
 from runlens.llm.quality import judge_quality
 from runlens.llm.repeated_lines import remove_repeated_lines
+from runlens.llm.repeated_spans import remove_repeated_spans
 from runlens.llm.sharding import shard_manifest
 from runlens.llm.token_counts import count_tokens
 
@@ -62,3 +63,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence phrases and notices in every document, to tell what may be used."""
     return scan_licenses(_table(spark, source_dir, "documents"))
+
+
+def documents_without_copied_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document has."""
+    return remove_repeated_spans(_table(spark, source_dir, "documents")).drop("kept")
