@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,11 +13,16 @@ from pyspark.sql import functions as F
 
 from runlens.functions.lineage import checkpointed
 
-GRAM = 20
+GRAM = 16
 """Bytes of the short strings by which repeats find each other."""
+LONGEST_RUN = 2**15 - 1
+"""Strings in a run; longer runs, as in periodic text, are cut."""
 SLICE = 500_000
 """Bytes of text that are hashed at once."""
 
+SETTLED = 0
+"""Stands for the content of runs that need no further look."""
+
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(1, 2**64, 256, np.uint64)
 
@@ -69,6 +75,10 @@ def lead_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     change[1:-1] = (lead[1:] != lead[:-1]) | (whole[1:] != whole[:-1])
     cuts = np.flatnonzero(change)
     starts, ends = cuts[:-1][whole[cuts[:-1]]], cuts[1:][whole[cuts[:-1]]]
+    parts = -(-(ends - starts) // LONGEST_RUN)
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts, ends = np.repeat(starts, parts) + part * LONGEST_RUN, np.repeat(ends, parts)
+    ends = np.minimum(ends, starts + LONGEST_RUN)
     content = _mixed((sums[ends + length - 1] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     first = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     return text[starts], starts - first[text[starts]], ends - starts, lead[starts].view(np.int64), content.view(np.int64)
@@ -100,14 +110,31 @@ def earlier_matches(documents: np.ndarray, runs: list[bytes], length: int) -> li
     return np.split(earlier, np.cumsum(counts)[:-1])
 
 
-def removed_mask(size: int, places: list[int], length: int) -> np.ndarray:
-    """Bytes covered by the strings of the given runs, each an offset times 2**31 plus the number of strings."""
+def packed_places(starts: np.ndarray, counts: np.ndarray, checks: np.ndarray | int) -> np.ndarray:
+    """Offset, number of strings and the text's check bits of each run in one number."""
+    return starts | counts << 31 | checks << 46
+
+
+def unpacked_places(places: list[int], check: int) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and numbers of strings of the runs that belong to the text with these check bits."""
     packed = np.array(places, np.int64)
-    starts, counts = packed >> 31, packed & (2**31 - 1)
-    steps = np.zeros(size + 1, np.int64)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, starts + counts + length - 1, -1)
-    return np.cumsum(steps)[:-1] > 0
+    packed = packed[packed >> 46 == check]
+    return packed & 2**31 - 1, packed >> 31 & LONGEST_RUN
+
+
+def check_bits(text: bytes) -> int:
+    """Tells the texts of rows that repeat a key apart."""
+    return zlib.crc32(text) >> 15
+
+
+def settle_copies(rank: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which runs stand in full in a document of smaller rank among the given ones."""
+    order = np.lexsort((rank, content))
+    new = np.ones(len(order), bool)
+    new[1:] = np.diff(content[order]) != 0
+    settled = np.empty(len(order), bool)
+    settled[order] = rank[order] > rank[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    return settled
 
 
 def remove_repeated_spans(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,91 +144,107 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, key: str = "doc_id"
     ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` and
     ``kept``, the bytes that are left.  Strings are looked up in the input, not
     in what is left of it.  A null text counts as empty.  A row without a key
-    is kept whole and is no reason to remove anything.  If rows with one key
-    have different texts, one of the texts is searched and the others are kept
-    whole.
-
-    Whole copies are settled by a digest first.  In the other texts,
-    neighbouring strings are handled as runs that share a lead, about one for
-    16 bytes.  Runs that an earlier document has in full are removed there and
-    then.  Only where runs with the same lead differ are their bytes fetched
-    and put in suffix order.
+    is kept whole and is no reason to remove anything.  Rows that repeat a key
+    are one document: nothing is removed from one because of another.
+
+    Neighbouring strings are handled as runs that share a lead, about one run
+    for 17 bytes.  Runs that an earlier document has in full are removed at
+    once, those within a batch of rows before they are shuffled, so the runs of
+    a passage that very many documents share mostly stay where they are.  Only
+    where runs with the same lead differ are their bytes fetched and put in
+    suffix order.
     """
     content = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
-    rows = docs.select(F.col(key).alias("key"), content.alias("text"), F.md5(content).alias("digest"))
+    rows = docs.select(F.col(key).alias("key"), content.alias("text"))
     key_type = rows.schema["key"].dataType.simpleString()
-    owners = checkpointed(rows.where(F.col("key").isNotNull() & (F.octet_length("text") >= length))
-                          .groupBy("digest").agg(F.min("key").alias("owner")))
-    searched = owners.groupBy("owner").agg(F.min("digest").alias("digest")).withColumnRenamed("owner", "key")
-    texts = rows.join(searched, ["key", "digest"]).select("key", "text")
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum([len(value.as_buffer()) for value in batch.column(1)])
-            for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(sizes // SLICE)) + 1):
-                own = batch.slice(part[0], len(part)) if len(part) else batch.slice(0, 0)
-                number, start, count, lead, whole = lead_runs(own.column(1).to_pylist(), length)
-                yield pa.record_batch([own.column(0).take(pa.array(number)), pa.array(start << 31 | count),
-                                       pa.array(lead), pa.array(whole)], names=["key", "place", "lead", "content"])
+            texts = batch.column(1).to_pylist()
+            slices = np.cumsum([len(t) for t in texts]) // SLICE
+            checks = np.array([check_bits(t) for t in texts], np.int64)
+            found = []
+            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(slices)) + 1):
+                number, *rest = lead_runs([texts[i] for i in part], length)
+                found.append((part[number], *rest))
+            number, start, count, lead, whole = map(np.concatenate, zip(*found))
+            rank = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_inverse=True)[1]
+            place = packed_places(start, count, checks[number])
+            settled = settle_copies(rank[number], whole)
+            lead[settled], whole[settled] = whole[settled] ^ place[settled] * 31, SETTLED
+            yield pa.record_batch([batch.column(0).take(pa.array(number)), pa.array(place), pa.array(lead), pa.array(whole)],
+                                  names=["key", "place", "lead", "content"])
 
     same_lead, same_run = Window.partitionBy("lead"), Window.partitionBy("lead", "content")
+    settled = F.col("content") == SETTLED
     shared = (
-        texts.mapInArrow(find_runs, f"key {key_type}, place long, lead long, content long")
+        rows.where(F.col("key").isNotNull() & (F.octet_length("text") >= length))
+        .mapInArrow(find_runs, f"key {key_type}, place long, lead long, content long")
         .withColumn("first", F.min("key").over(same_lead)).withColumn("last", F.max("key").over(same_lead))
         .withColumn("differ", F.min("content").over(same_lead) != F.max("content").over(same_lead))
-        .where(F.col("first") != F.col("last"))
-        .withColumn("copied", F.col("key") > F.min("key").over(same_run))
+        .where(settled | (F.col("first") != F.col("last")))
+        .withColumn("copied", settled | (F.col("key") > F.min("key").over(same_run)))
         .where(F.col("copied") | F.col("differ"))
     )
     places = checkpointed(shared.groupBy("key").agg(
         F.collect_list(F.when(F.col("copied"), F.col("place"))).alias("copied"),
-        F.collect_list(F.when(~F.col("copied"), F.struct("place", "lead"))).alias("open")))
+        F.collect_list(F.when(~F.col("copied"), F.col("place"))).alias("open"),
+        F.collect_list(F.when(~F.col("copied"), F.col("lead"))).alias("leads")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, value, wanted in zip(batch.column(0), batch.column(1), batch.column(2)):
-                whole, wanted = value.as_py(), wanted.as_py()
-                spans = [(w["place"] >> 31, (w["place"] >> 31) + (w["place"] & 2**31 - 1) + length - 1) for w in wanted]
+            for name, value, wanted, leads in zip(*batch.columns):
+                if not wanted.is_valid or not len(wanted):
+                    continue
+                whole = value.as_py()
+                check, packed = check_bits(whole), np.array(wanted.as_py(), np.int64)
+                own = packed >> 46 == check
+                starts, counts = unpacked_places(packed, check)
+                runs = [whole[a:b] for a, b in zip(starts, starts + counts + length - 1)]
                 yield pa.record_batch(
-                    [pa.array([name.as_py()] * len(wanted), name.type), pa.array([a for a, _ in spans], pa.int64()),
-                     pa.array([w["lead"] for w in wanted], pa.int64()), pa.array([whole[a:b] for a, b in spans], pa.binary())],
-                    names=["key", "start", "lead", "run"])
+                    [pa.array([name.as_py()] * len(runs), name.type), pa.array(packed[own]),
+                     pa.array(np.array(leads.as_py(), np.int64)[own]), pa.array(runs, pa.binary())],
+                    names=["key", "place", "lead", "run"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, "lead"):
-            starts = table.column("start").to_numpy()
+            places = table.column("place").to_numpy()
             matched = earlier_matches(table.column("key").to_numpy(), table.column("run").to_pylist(), length)
-            rows, found = [], []
+            owners, found = [], []
             for i, mask in enumerate(matched):
                 if mask.any():
                     edges = np.flatnonzero(np.diff(mask.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
-                    found += [int(starts[i] + a) << 31 | int(b - a) for a, b in edges]
-                    rows += [i] * len(edges)
-            own = table.column("key").combine_chunks().take(pa.array(rows, pa.int64()))
-            yield pa.record_batch([own, pa.array(found, pa.int64())], names=["key", "place"])
-
+                    start, check = places[i] & 2**31 - 1, places[i] >> 46
+                    found.append(packed_places(start + edges[:, 0], edges[:, 1] - edges[:, 0], check))
+                    owners += [i] * len(edges)
+            own = table.column("key").combine_chunks().take(pa.array(owners, pa.int64()))
+            yield pa.record_batch([own, pa.array(np.concatenate(found) if found else [], pa.int64())],
+                                  names=["key", "place"])
+
+    # Both joins keep all texts, so that Spark deals the texts out once and reads them twice.
     matched = (
-        places.where(F.size("open") > 0).select("key", "open").join(texts, "key").select("key", "text", "open")
-        .mapInArrow(fetch, f"key {key_type}, start long, lead long, run binary")
+        rows.join(places.select("key", "open", "leads"), "key", "left")
+        .mapInArrow(fetch, f"key {key_type}, place long, lead long, run binary")
         .repartition("lead").sortWithinPartitions("lead")
         .mapInArrow(compare, f"key {key_type}, place long")
         .groupBy("key").agg(F.collect_list("place").alias("matched"))
     )
     removed = places.select("key", "copied").join(matched, "key", "left").select(
-        "key", F.concat("copied", F.coalesce("matched", F.array().cast("array<bigint>"))).alias("places")
-    ).where(F.size("places") > 0).join(searched, "key")
+        "key", F.concat("copied", F.coalesce("matched", F.array().cast("array<bigint>"))).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = []
-            for value, copy, places in zip(batch.column(1), batch.column(2), batch.column(3)):
+            for value, places in zip(batch.column(1), batch.column(2)):
                 whole, spans = value.as_py(), 0
-                left = b"" if copy.as_py() else whole
-                if copy.as_py():
-                    spans = 1
-                elif places.is_valid:
-                    mask = removed_mask(len(whole), places.as_py(), length)
-                    spans = int(mask[0]) + int((mask[1:] & ~mask[:-1]).sum())
+                left = whole
+                if places.is_valid and len(places):
+                    starts, counts = unpacked_places(places.as_py(), check_bits(whole))
+                    steps = np.zeros(len(whole) + 1, np.int64)
+                    np.add.at(steps, starts, 1)
+                    np.add.at(steps, starts + counts + length - 1, -1)
+                    mask = np.cumsum(steps)[:-1] > 0
+                    spans = int(np.diff(mask.astype(np.int8), prepend=0).clip(0).sum())
                     left = np.frombuffer(whole, np.uint8)[~mask].tobytes()
                 results.append((len(whole), len(whole) - len(left), spans, hashlib.sha256(left).hexdigest(), left))
             columns = zip(*results) if results else [[]] * 5
@@ -210,8 +253,7 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, key: str = "doc_id"
                                   names=["key", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     return (
-        rows.join(owners, "digest", "left").join(removed, ["key", "digest"], "left")
-        .select("key", "text", F.coalesce(F.col("key") > F.col("owner"), F.lit(False)).alias("copy"), "places")
+        rows.join(removed, "key", "left")
         .mapInArrow(cut, f"key {key_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
         .withColumnRenamed("key", key)
     )
