@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for durable job state: ``spark.checkpoint.dir``, else the context's checkpoint folder."""
@@ -20,6 +22,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` materialised in the checkpoint folder, its lineage cut (survives lost executors)."""
+    """``df`` materialised in the checkpoint folder, its lineage cut (survives lost executors).
+
+    The shuffle files of the step are freed once the result is stored, since
+    nothing reads them again; long jobs would otherwise hold them to their end.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
