@@ -46,9 +46,9 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
 def text_features(text: str | None) -> tuple[int, int, int, int, int, float]:
     """The values named in ``FEATURES`` for one text.
 
-    The score is the largest of four shares: symbols per character, words in
-    repeated runs, repeated lines, and capital letters among all characters of
-    words, the last counted from one half up.
+    The score is the largest of four shares: symbols per word, words in repeated
+    runs, repeated lines beyond the first, and capital letters among all
+    characters of words, the last counted from one half up.
     """
     raw = (text or "").encode("utf-8", "surrogatepass")
     words = raw.split()
@@ -60,7 +60,7 @@ def text_features(text: str | None) -> tuple[int, int, int, int, int, float]:
     repeated_lines = len(lines) - len(set(lines))
     repeated = repeated_words(words)
     capitals = len(raw) - len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-    score = max(symbols / chars, repeated / len(words), repeated_lines / len(lines), 2 * capitals / chars - 1)
+    score = max(symbols / len(words), repeated / len(words), (repeated_lines - 1) / len(lines), 2 * capitals / chars - 1, 0.0)
     return len(words), chars, symbols, repeated_lines, repeated, min(1.0, score)
 
 
@@ -136,7 +136,7 @@ def judge_quality(
                                     F.col(text).alias("_text")), ["_key", "_stratum"], "_text")
         .withColumn("_stratum", F.coalesce(F.concat(F.lit("="), F.col("_stratum").cast("string")), F.lit("")))
         .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-        .withColumn("_step", F.floor(F.greatest("score", F.lit(0.0)) * CUTOFFS).cast("int"))
+        .withColumn("_step", F.floor(F.col("score") * CUTOFFS).cast("int"))
     )
     judged = labels.where(F.col("quality").isNotNull()).groupBy(F.col(key).alias("_key")).agg(
         F.min("quality").alias("_quality"))

@@ -17,6 +17,9 @@ QUOTE = re.compile(r"(?:[ \t]{0,3}>)+")
 INTRODUCTION = re.compile(r"\b(wrote|writes|schrieb|a écrit|escribió)\s*:\s*$")
 """Lines such as "On Monday, Ann wrote:" that mail programs put before a quote."""
 
+SLICES = 1024
+"""Equal slices of the range of keys in which a line's origin is looked up."""
+
 
 def quote_levels(text: str) -> list[tuple[int, str]]:
     """Each line's quote level and its text without quote marks."""
@@ -61,10 +64,10 @@ def link_quotes(messages: DataFrame, key: str = "message_id", text: str = "text"
     Returns ``conversation_id`` (the smallest key in the conversation),
     ``position`` (from 0, replies after what they reply to), the key,
     ``reply_to``, ``quoted_level`` (deepest quote in the message) and ``text``
-    without quotes.  Keys rank messages by time.  A quoted line belongs to the
-    earliest message that has it as text of its own.  A message replies to the
-    earlier message with most of its lines of the outermost quote level, the
-    later one in a tie.  Quotes whose origin is not among the messages are
+    without quotes.  Keys are numbers and rank messages by time.  A quoted line
+    belongs to the last message before that has it as text of its own.  A
+    message replies to the message that most of its lines of the outermost
+    quote level belong to, the later one in a tie.  Quotes whose origin is not among the messages are
     removed all the same.
 
     Rows without a key are left out, since nothing can refer to them; of rows
@@ -76,10 +79,8 @@ def link_quotes(messages: DataFrame, key: str = "message_id", text: str = "text"
     key_type = rows.schema["key"].dataType.simpleString()
     parsed = checkpointed(rows.mapInArrow(
         _parse, f"key {key_type}, text string, passages array<struct<level int, digest binary>>"))
-    passages = parsed.select("key", F.inline("passages"))
-    origins = passages.where(F.col("level") == 0).groupBy("digest").agg(F.min("key").alias("origin"))
     replies = (
-        passages.where(F.col("level") == 1).join(origins, "digest").where(F.col("origin") < F.col("key"))
+        _origins(parsed.select("key", F.inline("passages")))
         .groupBy("key", "origin").agg(F.count(F.lit(1)).alias("lines"))
         .groupBy("key").agg(F.max(F.struct("lines", "origin"))["origin"].alias("reply_to"))
     )
@@ -94,3 +95,27 @@ def link_quotes(messages: DataFrame, key: str = "message_id", text: str = "text"
         .select("conversation_id", (F.row_number().over(conversation) - 1).alias("position"),
                 F.col("key").alias(key), "reply_to", "quoted_level", F.col("text").alias(text))
     )
+
+
+def _origins(passages: DataFrame) -> DataFrame:
+    """``(key, origin)`` for each line of the outermost quote level: the last earlier message that wrote it.
+
+    Time is cut into slices, and each slice of a line's history starts from
+    what the slices before it hand on, so a line that very many messages share
+    is looked up by many tasks.
+    """
+    lowest, highest = passages.agg(F.min("key"), F.max("key")).first()
+    if lowest is None:
+        lowest = highest = 0
+    lines = passages.where(F.col("level") <= 1).select(
+        "digest", "key", F.when(F.col("level") == 0, F.col("key")).alias("own"),
+        F.floor((F.col("key") - lowest) / F.lit((highest - lowest) / SLICES + 1)).alias("slice"))
+    earlier = Window.partitionBy("digest").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = lines.groupBy("digest", "slice").agg(F.max("own").alias("latest")).select(
+        "digest", "slice", F.max("latest").over(earlier).alias("handed_on"))
+    before = Window.partitionBy("digest", "slice").orderBy("key").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        lines.join(slices, ["digest", "slice"])
+        .select("key", "own", F.coalesce(F.max("own").over(before), "handed_on").alias("origin"))
+        .where(F.col("own").isNull() & F.col("origin").isNotNull()).select("key", "origin")
+    )
