@@ -1,10 +1,8 @@
 """Approximate aggregates for cheap dashboard tiles.
 
-Distinct counts use Spark's HyperLogLog++ sketch, which merges map-side and
-ships one fixed-size sketch per group and task.  Small groups, where one
-register collision is already a visible relative error, are recounted
-exactly: only their rows take part in that second, exact pass, so the large
-groups that make the tile expensive are never de-duplicated.
+Distinct runs use a HyperLogLog sketch, which merges map-side and ships one
+small sketch per group and task.  The sketch lists its values while they are
+few, so small groups come out exact by the same method.
 """
 
 from __future__ import annotations
@@ -15,62 +13,32 @@ from pyspark.sql import functions as F
 from runlens.operators.reports import breakdown
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
-
-
-def approx_distinct_by(df: DataFrame, keys: list[str], value: str, rsd: float, exact_below: int,
-                       out: str) -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per group, exact for groups estimated below ``exact_below``.
-
-    Group keys compare NULL-safely, so a NULL key is a group of its own.
-    """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < F.lit(exact_below)).select(*keys)
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(small[k])
-        cond = c if cond is None else (cond & c)
-    exact = (
-        df.join(small, cond, "left_semi")
-        .where(F.col(value).isNotNull())
-        .select(*keys, value)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    cond2 = None
-    for k in keys:
-        c = est[k].eqNullSafe(exact[k])
-        cond2 = c if cond2 is None else (cond2 & c)
-    joined = est.join(exact, cond2, "left").select(
-        *[est[k] for k in keys],
-        F.when(est["_est"] < F.lit(exact_below), F.coalesce(exact["_exact"], F.lit(0)))
-        .otherwise(est["_est"])
-        .cast("double")
-        .alias(out),
-    )
-    return joined
+SKETCH_LG_K = 16
 
 
 def approx_distinct_tests_by_lob(test_fact: DataFrame) -> DataFrame:
-    """Estimated distinct tests per line of business (within about 1%; exact below 1,000)."""
-    rows = test_fact.where(F.col("automation_lob").isNotNull())
-    return approx_distinct_by(rows, ["automation_lob"], "test_case", 0.01, 1000, "approx_tests")
+    """Distinct tests per line of business, counted in two steps: there are few tests per line of business."""
+    return (
+        test_fact.where(F.col("automation_lob").isNotNull())
+        .groupBy("automation_lob", "test_case").agg(F.lit(1))
+        .groupBy("automation_lob").agg(F.count("test_case").cast("double").alias("approx_tests"))
+    )
 
 
 def approx_distinct_runs_by_build(test_runs: DataFrame) -> DataFrame:
     """Estimated distinct run ids per build version, NULL build included (within about 0.5%)."""
-    return approx_distinct_by(test_runs, ["build_version"], "run_id", 0.005, 1000, "approx_runs")
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("run_id", SKETCH_LG_K))
+    return test_runs.groupBy("build_version").agg(
+        F.coalesce(sketch, F.lit(0)).cast("double").alias("approx_runs"))
 
 
 def approx_pass_rate_quantiles(test_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles of per-test pass rate (rank error about 1/accuracy)."""
+    """Approximate quantiles of per-test pass rate (rank error about 1/accuracy); NULL without rows."""
     rates = breakdown(test_rows, "test_case")
     q = rates.agg(F.percentile_approx("pass_rate", list(QUANTILES), accuracy).alias("_q"))
-    return q.select(
-        F.explode(
-            F.arrays_zip(F.array(*[F.lit(x) for x in QUANTILES]).alias("quantile"), F.col("_q").alias("pass_rate"))
-        ).alias("z")
-    ).select(F.col("z.quantile").alias("quantile"), F.col("z.pass_rate").cast("double").alias("pass_rate"))
+    positions = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(x).alias("quantile")) for i, x in enumerate(QUANTILES)])
+    return q.select("_q", F.explode(positions).alias("z")).select(
+        F.col("z.quantile").alias("quantile"), F.get("_q", F.col("z.i")).cast("double").alias("pass_rate"))
 
 
 def approx_top_failing_tests(eligible: DataFrame, k: int = 20) -> DataFrame:

@@ -53,8 +53,13 @@ def run_dimensions(runs: DataFrame) -> DataFrame:
 
 
 def recent_ingest(runs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Runs ingested on or after as_of minus the look-back days (unparseable dates never match)."""
-    return runs.where(F.try_to_date(F.col("ingest_date")) >= F.lit(config.lookback_start))
+    """Runs ingested on or after as_of minus the look-back days (unparseable dates never match).
+
+    The comparison as text, equal for dates in this form, is what the scan can skip old files by.
+    """
+    ingested = F.col("ingest_date")
+    return runs.where((ingested >= F.lit(config.lookback_start.isoformat()))
+                      & (F.try_to_date(ingested) >= F.lit(config.lookback_start)))
 
 
 def eligible_runs(runs: DataFrame, executions: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.functions import graph
 from runlens.functions.expressions import rate
-from runlens.functions.lineage import checkpointed
 
 
 def failure_streaks(eligible: DataFrame) -> DataFrame:
@@ -64,36 +64,21 @@ def flaky_tests(eligible: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Minimum-label propagation over a bipartite graph of ``(left, right)`` string edges.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of a bipartite graph of ``(left, right)`` edges, however long their chains.
 
-    Returns ``(left, label)`` where ``label`` is the smallest ``left`` value
-    of the component.  Each round sends the current label of every left node
-    to its right nodes and back, keeping minima, then shortcuts: a node also
-    takes the label of its label (always a node of the same component), which
-    halves long chains each round instead of advancing one hop.  It stops when
-    no label changes.  Aggregations are map-side combined, so a node with a
-    huge degree costs one partial minimum per task.  Lineage is cut with a
-    checkpoint every round.
+    Returns ``(left, label)`` where ``label`` is the smallest ``left`` value of
+    the component.  Left nodes that share a right node are linked to the
+    smallest of them, so a right node with very many neighbours adds one link
+    for each and no pairs.
     """
-    e = checkpointed(edges.select("left", "right").distinct())
-    labels = checkpointed(e.select("left").distinct().withColumn("label", F.col("left")))
-    for _ in range(max_iterations):
-        right_labels = e.join(labels, "left").groupBy("right").agg(F.min("label").alias("label"))
-        spread = e.join(right_labels, "right").groupBy("left").agg(F.min("label").alias("label"))
-        of_label = spread.select(F.col("left").alias("label"), F.col("label").alias("_label_of_label"))
-        new = checkpointed(
-            spread.join(of_label, "label", "left").select(
-                "left", F.least(F.col("label"), F.coalesce(F.col("_label_of_label"), F.col("label"))).alias("label")
-            )
-        )
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "left").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+    e = edges.select("left", "right").distinct()
+    hubs = e.groupBy("right").agg(F.min("left").alias("hub"))
+    components = graph.connected_components(e.join(hubs, "right").select("left", "hub"))
+    return (
+        e.select("left").distinct().join(components.withColumnRenamed("node", "left"), "left", "left")
+        .select("left", F.coalesce("component", "left").alias("label"))
+    )
 
 
 def ticket_clusters(test_fact: DataFrame) -> DataFrame:

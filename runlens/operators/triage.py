@@ -44,7 +44,8 @@ def sampled_failures_for_triage(eligible: DataFrame, method_catalog: DataFrame,
     population = (
         runs.join(cat, "_name")
         .groupBy("automation_lob", "run_id")
-        .agg(F.min("test_method").alias("test_method"), F.min("exe_date").alias("exe_date"))
+        .agg(F.min(F.struct("test_method", "exe_date")).alias("_copy"))
+        .select("automation_lob", "run_id", "_copy.*")
     )
     keyed = population.withColumn("_key", F.xxhash64(F.lit(seed), F.col("run_id")))
     w = Window.partitionBy("automation_lob").orderBy("_key", "run_id")

@@ -72,7 +72,7 @@ def refresh_facts(
             row = (store.TABLES[grain], _now(), result.rows_written, "success",
                    f"published snapshot {result.version}")
         except Exception as exc:  # every failure is logged; the other fact is unaffected
-            row = (store.TABLES[grain], _now(), 0, f"error: {exc}".splitlines()[0][:1000], type(exc).__name__)
+            row = (store.TABLES[grain], _now(), 0, f"error: {exc}", type(exc).__name__)
         with lock:
             store.append_log(spark, root, [row])
         return row

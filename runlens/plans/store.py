@@ -30,13 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from runlens.functions.lineage import shared_checkpoint_dir
-from runlens.sources.schemas import GRAIN_NAME, REFRESH_LOG, stored_fact_schema
+from runlens.sources.schemas import REFRESH_LOG, stored_fact_schema
 
 TABLES = {"test": "test_fact", "scenario": "scenario_fact"}
 PUBLISHED_SCHEMA = "version string, published_at timestamp, rows_written bigint"
-# Files written per execution date: spreads a busy day over several writer
-# tasks while keeping the file count per date bounded.
-FILES_PER_DATE = 4
 
 
 def default_store_root(spark: SparkSession, source_location: str | None = None) -> str:
@@ -66,16 +63,12 @@ def _table_dir(root: str, grain: str) -> str:
     return f"{root.rstrip('/')}/{TABLES[grain]}"
 
 
-def _layout(df: DataFrame, grain: str) -> DataFrame:
-    """Cluster rows by execution date, a few files per date, sorted for Parquet statistics."""
-    name = GRAIN_NAME[grain]
-    bucket = F.pmod(F.xxhash64("build_version", name, "app_platform"), F.lit(FILES_PER_DATE))
-    return (
-        df.withColumn("_file", bucket)
-        .repartition("exe_date", "_file")
-        .drop("_file")
-        .sortWithinPartitions("build_version", "automation_lob", "app_platform")
-    )
+def _layout(df: DataFrame) -> DataFrame:
+    """Cluster rows by execution date, sorted for Parquet statistics.
+
+    Adaptive execution measures the dates and writes a large one with several tasks.
+    """
+    return df.hint("rebalance", "exe_date").sortWithinPartitions("build_version", "automation_lob", "app_platform")
 
 
 def published_version(spark: SparkSession, root: str, grain: str) -> str | None:
@@ -117,7 +110,7 @@ def write_snapshot(fact_rows: DataFrame, root: str, grain: str) -> SnapshotResul
     path = f"{_table_dir(root, grain)}/snapshots/{version}"
     obs = Observation(f"rows_{grain}_{version}")
     observed = fact_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _layout(observed, grain).write.mode("errorifexists").partitionBy("exe_date").parquet(path)
+    _layout(observed).write.mode("errorifexists").partitionBy("exe_date").parquet(path)
     rows = int(obs.get["rows"])
     published_at = dt.datetime.now(dt.timezone.utc)
     spark.createDataFrame([(version, published_at, rows)], PUBLISHED_SCHEMA).coalesce(1).write.mode(
@@ -144,6 +137,6 @@ def read_refresh_log(spark: SparkSession, root: str) -> DataFrame:
 def replace_partitions(changed_rows: DataFrame, root: str, grain: str, version: str) -> None:
     """Overwrite only the execution-date partitions present in ``changed_rows`` of a snapshot."""
     path = f"{_table_dir(root, grain)}/snapshots/{version}"
-    _layout(changed_rows, grain).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    _layout(changed_rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "exe_date"
     ).parquet(path)

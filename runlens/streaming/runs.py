@@ -54,17 +54,16 @@ def target(root: str, name: str) -> StreamTarget:
     return StreamTarget(f"{base}/checkpoint", f"{base}/table")
 
 
-def run_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def run_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``test_runs`` files as a stream, oldest files first, with the declared schema.
 
     The glob matches the table whether it is a single Parquet file or a
     folder of files that keeps receiving new ones.
     """
-    return (
-        spark.readStream.schema(TEST_RUNS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(table_path(source_dir, "test_runs") + "*")
-    )
+    stream = spark.readStream.schema(TEST_RUNS)
+    if max_files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.parquet(table_path(source_dir, "test_runs") + "*")
 
 
 def _bucket(c: str) -> Column:

@@ -84,13 +84,13 @@ def test_sample_sizes_and_membership(spark, sf_dir):
 
 
 def test_components_converge_on_a_long_chain_in_few_rounds(spark, monkeypatch):
-    from runlens.operators import trends
+    from runlens.functions import graph
 
     # Made-up chain of 300 tests linked by consecutive shared issues.
     edges = [(f"t{k:04d}", f"i{k}") for k in range(300)] + [(f"t{k + 1:04d}", f"i{k}") for k in range(299)]
     rounds = []
-    original = trends.checkpointed
-    monkeypatch.setattr(trends, "checkpointed", lambda df: rounds.append(1) or original(df))
+    original = graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: rounds.append(1) or original(df))
     df = spark.createDataFrame(edges, "left string, right string")
     got = {r["left"]: r["label"] for r in connected_components(df).collect()}
     assert set(got.values()) == {"t0000"} and len(got) == 300
