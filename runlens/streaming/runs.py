@@ -132,9 +132,10 @@ ROLLUP_KEYS = rollup_keys("test")
 
 
 def streaming_run_rollup(spark: SparkSession, source_dir: str, root: str,
-                         config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+                         config: ReportConfig = DEFAULT_CONFIG,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the primary-branch distinct-run rollup current as runs arrive; returns the published table."""
-    runs = run_stream(spark, source_dir)
+    runs = run_stream(spark, source_dir, max_files_per_trigger)
     executions = read_table(spark, source_dir, "test_executions")
     catalog = read_table(spark, source_dir, "method_catalog")
     rows = primary_branch(eligible_runs(runs, executions, config), catalog, config)

@@ -78,7 +78,7 @@ def test_streaming_rollup_merges_late_runs_across_batches(spark, sf_dir, scratch
     nulls.coalesce(1).write.mode("append").parquet(f"{src}/test_runs.parquet")
     for name in ("test_executions", "method_catalog"):
         read_table(spark, sf_dir, name).write.parquet(f"{src}/{name}.parquet")
-    got = S.streaming_run_rollup(spark, src, f"{scratch}/store", DEFAULT_CONFIG)
+    got = S.streaming_run_rollup(spark, src, f"{scratch}/store", DEFAULT_CONFIG, max_files_per_trigger=1)
     offsets = os.path.join(S.target(f"{scratch}/store", "run_rollup").checkpoint, "offsets")
     batches = len([f for f in os.listdir(offsets) if f.isdigit()])
     want = run_rollup(load_sources(spark, sf_dir), "test", DEFAULT_CONFIG).where(
