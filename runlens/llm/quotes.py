@@ -7,10 +7,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.graph import connected_components
 from runlens.functions.lineage import checkpointed
 
 QUOTE = re.compile(r"(?:[ \t]{0,3}>)+")
@@ -87,14 +86,44 @@ def link_quotes(messages: DataFrame, key: str = "message_id", text: str = "text"
     linked = checkpointed(
         parsed.withColumn("quoted_level", F.coalesce(F.array_max("passages.level"), F.lit(0)))
         .drop("passages").join(replies, "key", "left"))
-    groups = connected_components(linked.where(F.col("reply_to").isNotNull()).select("key", "reply_to"))
-    conversation = Window.partitionBy("conversation_id").orderBy("key")
-    return (
-        linked.join(groups.withColumnRenamed("node", "key"), "key", "left")
-        .withColumn("conversation_id", F.coalesce("component", "key"))
-        .select("conversation_id", (F.row_number().over(conversation) - 1).alias("position"),
-                F.col("key").alias(key), "reply_to", "quoted_level", F.col("text").alias(text))
-    )
+    starts = _conversation_starts(linked.where(F.col("reply_to").isNotNull()).select("key", "reply_to"))
+    messages = linked.join(starts, "key", "left").withColumn("conversation_id", F.coalesce("start", "key"))
+    return _with_position(messages, *linked.agg(F.min("key"), F.max("key")).first()).select(
+        "conversation_id", "position", F.col("key").alias(key), "reply_to", "quoted_level", F.col("text").alias(text))
+
+
+def _conversation_starts(replies: DataFrame) -> DataFrame:
+    """``(key, start)`` for each reply: the first message of its conversation.
+
+    A message replies to one earlier message, so following the replies ends at
+    the smallest key.  Each round doubles the distance that a message sees
+    back, and only messages that do not see the start yet take part in it.
+    """
+    parents = replies.select(F.col("key").alias("reply_to"), F.lit(True).alias("goes_on"))
+    seen = checkpointed(replies.join(parents, "reply_to", "left").select(
+        "key", F.col("reply_to").alias("start"), F.coalesce("goes_on", F.lit(False)).alias("goes_on")))
+    while not (open_ends := seen.where("goes_on")).isEmpty():
+        further = seen.select(F.col("key").alias("via"), F.col("start").alias("beyond"), F.col("goes_on").alias("still"))
+        moved = open_ends.join(further, F.col("start") == F.col("via")).select(
+            "key", F.col("beyond").alias("start"), F.col("still").alias("goes_on"))
+        seen = seen.where(~F.col("goes_on")).unionByName(checkpointed(moved))
+    return seen.select("key", "start")
+
+
+def _time_slice(lowest: int, highest: int) -> Column:
+    """Which of ``SLICES`` equal parts of the range of keys a key lies in."""
+    return F.floor((F.col("key") - lowest) / F.lit((highest - lowest) / SLICES + 1))
+
+
+def _with_position(messages: DataFrame, lowest: int | None, highest: int | None) -> DataFrame:
+    """Numbers each conversation's messages from 0 by key, counted per time slice so that a long one is shared out."""
+    sliced = messages.withColumn("slice", _time_slice(lowest or 0, highest or 0))
+    earlier = Window.partitionBy("conversation_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("conversation_id", "slice").agg(F.count(F.lit(1)).alias("rows")).select(
+        "conversation_id", "slice", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("conversation_id", "slice").orderBy("key")
+    return sliced.join(offsets, ["conversation_id", "slice"]).withColumn(
+        "position", F.col("before") + F.row_number().over(within) - 1)
 
 
 def _origins(passages: DataFrame) -> DataFrame:
@@ -109,7 +138,7 @@ def _origins(passages: DataFrame) -> DataFrame:
         lowest = highest = 0
     lines = passages.where(F.col("level") <= 1).select(
         "digest", "key", F.when(F.col("level") == 0, F.col("key")).alias("own"),
-        F.floor((F.col("key") - lowest) / F.lit((highest - lowest) / SLICES + 1)).alias("slice"))
+        _time_slice(lowest, highest).alias("slice"))
     earlier = Window.partitionBy("digest").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = lines.groupBy("digest", "slice").agg(F.max("own").alias("latest")).select(
         "digest", "slice", F.max("latest").over(earlier).alias("handed_on"))

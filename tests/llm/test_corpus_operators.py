@@ -164,6 +164,15 @@ def test_conversations_from_quotes(spark):
     assert quotes.link_quotes(spark.createDataFrame([], "message_id long, text string")).count() == 0
 
 
+def test_long_and_branching_conversations(spark):
+    # Made-up replies: a chain of 40, and a message that 20 others quote.
+    chain = [(i, f"note {i}" + (f"\n> note {i - 1}" if i > 1 else "")) for i in range(1, 41)]
+    star = [(100 + i, f"answer {i}" + ("\n> answer 0" if i else "")) for i in range(21)]
+    found = quotes.link_quotes(spark.createDataFrame(chain + star, "message_id long, text string")).collect()
+    assert {(r.message_id, r.conversation_id, r.position) for r in found} == {
+        *((i, 1, i - 1) for i in range(1, 41)), *((100 + i, 100, i) for i in range(21))}
+
+
 def test_repeated_lines_keep_the_first_copy(docs, empty, texts):
     found = _by_id(repeated_lines.remove_repeated_lines(docs))
     with_passage = sorted(i for i in texts if 300 <= i < 400)
