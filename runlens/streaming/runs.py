@@ -8,36 +8,39 @@ On a cluster, run these queries with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so that state lives on
 local disk and in checkpoints rather than in executor memory.
 
-Each query publishes its current result to a Parquet table through
-``foreachBatch``: the micro-batch carries the updated groups with their full
-current values (update output mode), so the merge replaces exactly those
-groups and is idempotent when a batch is replayed after a failure.  The
-published table is partitioned so a merge only rewrites the partitions a
-batch touched.  Checkpoints under the caller's folder make a restart resume
-where it stopped without losing or double-counting runs.
+Each query publishes its result through ``foreachBatch``.  A micro-batch
+carries the updated groups with their full current values (update output
+mode); they are appended under the batch's number, and readers take the newest
+row of each group.  Nothing published is ever rewritten, so a stop at any point
+loses nothing, and a replayed batch only repeats its own rows.
+:func:`merge_updates` writes the current rows of a table to one folder; run it
+now and then so that readers need not go through all batches.  Checkpoints
+under the caller's folder make a restart resume where it stopped without losing
+or double-counting runs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.functions.expressions import rate, trim_ws
-from runlens.functions.lineage import checkpointed, ensure_checkpoint_dir
+from runlens.functions.lineage import ensure_checkpoint_dir
 from runlens.operators.runs import _measures, eligible_runs, primary_branch
 from runlens.sources.load import read_table, table_path
 from runlens.sources.schemas import TEST_RUNS, rollup_keys
 
-BUCKETS = 16
 # Version of the streaming queries' state layout.  A change that makes old
 # checkpoints unreadable (new grouping keys, new stateful operators) bumps it,
 # so the query starts from a fresh checkpoint instead of failing to resume.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 @dataclass(frozen=True)
@@ -66,58 +69,67 @@ def run_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     return stream.parquet(table_path(source_dir, "test_runs") + "*")
 
 
-def _bucket(c: str) -> Column:
-    """Hash bucket of a key, the partition column of tables keyed by a high-cardinality id."""
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(BUCKETS)).cast("int")
+MERGES = "upto bigint, folder string"
 
 
-def read_published(spark: SparkSession, table: str, schema) -> DataFrame:
-    """A published streaming table; empty with ``schema`` before its first batch."""
+def _last_merge(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    """The last batch contained in the newest merged folder, and that folder."""
     try:
-        return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+        row = spark.read.schema(MERGES).parquet(f"{table}/merges").orderBy(F.col("upto").desc(), "folder").first()
+    except AnalysisException:
+        row = None
+    return (row["upto"], row["folder"]) if row else (-1, None)
+
+
+def _newest_rows(spark: SparkSession, table: str, schema: StructType, keys: list[str],
+                 upto: int | None = None) -> DataFrame:
+    merged_upto, folder = _last_merge(spark, table)
+    stamped = StructType([*schema.fields]).add("written_at", "timestamp").add("batch_id", "long")
+    rows = spark.read.schema(stamped).parquet(f"{table}/updates").where(F.col("batch_id") > merged_upto)
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    if folder is not None:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(f"{table}/{folder}").select(
+            "*", F.lit(None).cast("timestamp").alias("written_at"), F.lit(merged_upto).cast("long").alias("batch_id")))
+    values = [c for c in schema.fieldNames() if c not in keys]
+    newest = F.max_by(F.struct(*values), F.struct("batch_id", "written_at")).alias("_newest")
+    return rows.groupBy(*keys).agg(newest).select(*keys, "_newest.*").select(*schema.fieldNames())
+
+
+def read_published(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The current row of each group of a published table; empty with ``schema`` before its first batch."""
+    try:
+        return _newest_rows(spark, table, schema, keys)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
+def merge_updates(spark: SparkSession, table: str, schema: StructType, keys: list[str]) -> None:
+    """Write the current row of each group to one new folder, from which readers then start.
 
-def merge_into(batch: DataFrame, table: str, keys: list[str], partition: str, first_batch: bool = False) -> None:
-    """Replace the batch's groups in the published table, rewriting only the partitions it touches.
-
-    The micro-batch is materialised once in the checkpoint folder, so the
-    stateful plan behind it runs once per batch however often it is read.
-    The first batch of a query already holds every group, so it replaces the
-    touched partitions without reading them.
+    The newest batch may still be in the middle of its commit, so it stays out.
     """
-    spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    batch = checkpointed(batch)
-    if first_batch:
-        batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)
+    newest = spark.read.parquet(f"{table}/updates").agg(F.max("batch_id")).first()[0]
+    if newest is None or newest - 1 <= _last_merge(spark, table)[0]:
         return
-    current = read_published(spark, table, batch.schema)
-    touched = batch.select(partition).distinct()
-    existing = current.join(touched, partition, "left_semi")
-    kept = existing.join(batch, _null_safe(existing, batch, keys), "left_anti")
-    # Materialise before overwriting: the merge reads the partitions it replaces.
-    merged = checkpointed(kept.unionByName(batch))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(table)
+    folder = f"merged/{uuid.uuid4().hex}"
+    _newest_rows(spark, table, schema, keys, upto=newest - 1).write.parquet(f"{table}/{folder}")
+    spark.createDataFrame([(newest - 1, folder)], MERGES).coalesce(1).write.mode("append").parquet(f"{table}/merges")
 
 
-def _run(query_df: DataFrame, tgt: StreamTarget, keys: list[str], partition: str, name: str,
-         available_now: bool = True) -> None:
-    ensure_checkpoint_dir(query_df.sparkSession)
+def publish_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Append a micro-batch's groups under its number."""
+    batch.withColumn("written_at", F.lit(dt.datetime.now(dt.timezone.utc))).withColumn(
+        "batch_id", F.lit(batch_id).cast("long")
+    ).write.mode("append").partitionBy("batch_id").parquet(f"{table}/updates")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, tgt.table, keys, partition, first_batch=batch_id == 0)
 
+def _run(query_df: DataFrame, tgt: StreamTarget, name: str, available_now: bool = True) -> None:
+    ensure_checkpoint_dir(query_df.sparkSession)
     writer = (
         query_df.writeStream.outputMode("update")
         .option("checkpointLocation", tgt.checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, batch_id: publish_batch(batch, batch_id, tgt.table))
         .queryName(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -150,8 +162,8 @@ def streaming_run_rollup(spark: SparkSession, source_dir: str, root: str,
     )
     out = counted.select(*ROLLUP_KEYS, *_measures(F.col("_runs")))
     tgt = target(root, "run_rollup")
-    _run(out, tgt, ROLLUP_KEYS, "exe_date", f"run_rollup_{abs(hash(tgt.table))}")
-    return read_published(spark, tgt.table, out.schema)
+    _run(out, tgt, f"run_rollup_{abs(hash(tgt.table))}")
+    return read_published(spark, tgt.table, out.schema, ROLLUP_KEYS)
 
 
 def streaming_daily_pass_rate(spark: SparkSession, source_dir: str, root: str,
@@ -170,8 +182,8 @@ def streaming_daily_pass_rate(spark: SparkSession, source_dir: str, root: str,
         F.sum("_r").cast("long").alias("runs"), F.sum("_p").cast("long").alias("passed_runs")
     ).withColumn("pass_rate", rate("passed_runs", "runs"))
     tgt = target(root, "daily_pass_rate")
-    _run(daily, tgt, keys, "exe_date", f"daily_pass_rate_{abs(hash(tgt.table))}")
-    return read_published(spark, tgt.table, daily.schema)
+    _run(daily, tgt, f"daily_pass_rate_{abs(hash(tgt.table))}")
+    return read_published(spark, tgt.table, daily.schema, keys)
 
 
 def streaming_run_dedup(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
@@ -194,8 +206,7 @@ def streaming_run_dedup(spark: SparkSession, source_dir: str, root: str) -> Data
     )
     stats = (
         run_stream(spark, source_dir)
-        .withColumn("_bucket", _bucket("run_id"))
-        .groupBy("run_id", "_bucket")
+        .groupBy("run_id")
         .agg(
             F.min("ingest_date").alias("first_ingest"),
             F.max("ingest_date").alias("last_ingest"),
@@ -203,27 +214,23 @@ def streaming_run_dedup(spark: SparkSession, source_dir: str, root: str) -> Data
         )
     )
     tgt = target(root, "run_copies")
-    _run(stats, tgt, ["run_id"], "_bucket", f"run_copies_{abs(hash(tgt.table))}")
-    return read_published(spark, tgt.table, stats.schema).drop("_bucket")
+    _run(stats, tgt, f"run_copies_{abs(hash(tgt.table))}")
+    return read_published(spark, tgt.table, stats.schema, ["run_id"])
 
 
 def streaming_ticket_first_seen(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """First appearance of each ticket on incoming runs, revised when an earlier run arrives late."""
-    runs = (
-        run_stream(spark, source_dir)
-        .withColumn("ticket", F.upper(trim_ws("ticket_id")))
-        .withColumn("_bucket", _bucket("ticket"))
-    )
+    runs = run_stream(spark, source_dir).withColumn("ticket", F.upper(trim_ws("ticket_id")))
     tickets = runs.where(F.col("ticket").isNotNull() & (F.col("ticket") != F.lit("")))
     earliest = tickets.select(
-        "ticket", "_bucket",
+        "ticket",
         F.lit(0).alias("_r"),
         F.when(F.col("created_at").isNotNull(), F.struct("created_at", "run_id")).alias("_first"),
     )
     distinct_runs = tickets.dropDuplicates(["ticket", "run_id"]).select(
-        "ticket", "_bucket", F.lit(1).alias("_r"), F.lit(None).cast("struct<created_at:bigint,run_id:string>").alias("_first")
+        "ticket", F.lit(1).alias("_r"), F.lit(None).cast("struct<created_at:bigint,run_id:string>").alias("_first")
     )
-    agg = earliest.unionByName(distinct_runs).groupBy("ticket", "_bucket").agg(
+    agg = earliest.unionByName(distinct_runs).groupBy("ticket").agg(
         F.min("_first").alias("_first"), F.sum("_r").cast("long").alias("runs")
     )
     out = agg.select(
@@ -231,8 +238,7 @@ def streaming_ticket_first_seen(spark: SparkSession, source_dir: str, root: str)
         F.timestamp_millis(F.col("_first.created_at")).alias("first_seen"),
         F.col("_first.run_id").alias("first_run_id"),
         "runs",
-        "_bucket",
     )
     tgt = target(root, "ticket_first_seen")
-    _run(out, tgt, ["ticket"], "_bucket", f"ticket_first_seen_{abs(hash(tgt.table))}")
-    return read_published(spark, tgt.table, out.schema).drop("_bucket")
+    _run(out, tgt, f"ticket_first_seen_{abs(hash(tgt.table))}")
+    return read_published(spark, tgt.table, out.schema, ["ticket"])

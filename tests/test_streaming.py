@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -67,7 +69,7 @@ def test_streaming_ticket_first_seen_equals_batch(spark, sf_dir, scratch):
     _same(got, want)
 
 
-def test_streaming_rollup_merges_late_runs_across_batches(spark, sf_dir, scratch):
+def test_streaming_rollup_survives_a_failed_publication_and_counts_late_runs(spark, sf_dir, scratch, monkeypatch):
     src = f"{scratch}/sources"
     runs = read_table(spark, sf_dir, "test_runs")
     # Three arrivals by ingest day; later ones carry late runs for earlier execution days.
@@ -78,6 +80,19 @@ def test_streaming_rollup_merges_late_runs_across_batches(spark, sf_dir, scratch
     nulls.coalesce(1).write.mode("append").parquet(f"{src}/test_runs.parquet")
     for name in ("test_executions", "method_catalog"):
         read_table(spark, sf_dir, name).write.parquet(f"{src}/{name}.parquet")
+    publish, stopped = S.publish_batch, []
+
+    def fail_once(batch, batch_id, table):
+        """Made-up outage: half of the second batch is written when the job stops."""
+        if batch_id == 1 and not stopped:
+            stopped.append(batch_id)
+            publish(batch.where(F.xxhash64("test_case") > 0), batch_id, table)
+            raise OSError("storage unavailable")
+        publish(batch, batch_id, table)
+
+    monkeypatch.setattr(S, "publish_batch", fail_once)
+    with pytest.raises(StreamingQueryException):
+        S.streaming_run_rollup(spark, src, f"{scratch}/store", DEFAULT_CONFIG, max_files_per_trigger=1)
     got = S.streaming_run_rollup(spark, src, f"{scratch}/store", DEFAULT_CONFIG, max_files_per_trigger=1)
     offsets = os.path.join(S.target(f"{scratch}/store", "run_rollup").checkpoint, "offsets")
     batches = len([f for f in os.listdir(offsets) if f.isdigit()])
@@ -85,3 +100,7 @@ def test_streaming_rollup_merges_late_runs_across_batches(spark, sf_dir, scratch
         F.col("method_type") == "primary").drop("run_uuids")
     _same(got, want)
     assert batches >= 3
+    table = S.target(f"{scratch}/store", "run_rollup").table
+    S.merge_updates(spark, table, got.schema, S.ROLLUP_KEYS)
+    assert spark.read.parquet(f"{table}/merges").count() == 1
+    _same(S.read_published(spark, table, got.schema, S.ROLLUP_KEYS), want)
