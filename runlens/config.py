@@ -65,6 +65,8 @@ class ReportConfig:
     sla_days_by_priority: tuple[tuple[str, int], ...] = SLA_DAYS_BY_PRIORITY
     sla_days_flow_change: int = SLA_DAYS_FLOW_CHANGE
     window_days: int = 30
+    # Store whose published facts the reports read; None builds them from the sources.
+    store_root: str | None = None
 
     @property
     def lookback_start(self) -> dt.date:

@@ -69,19 +69,24 @@ def issue_quality_audit(issues: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def duplicate_run_audit(test_runs: DataFrame) -> DataFrame:
-    """Run ids ingested more than once, with copies, distinct versions, ingest span and re-triage."""
-    cols = [f.name for f in TEST_RUNS.fields]
-    versions = test_runs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_run = versions.groupBy("run_id").agg(
+    """Run ids ingested more than once, with copies, distinct versions, ingest span and re-triage.
+
+    A hash stands for the rest of each row, so only a few narrow columns are
+    shuffled; it tells the versions of one run id apart.
+    """
+    cols = [f.name for f in TEST_RUNS.fields if f.name != "run_id"]
+    version = F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])
+    versions = test_runs.groupBy(
+        "run_id", "ingest_date", "failure_category_l1_triaged", version.alias("_version")
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    triage = F.struct("failure_category_l1_triaged")
+    return versions.groupBy("run_id").agg(
         F.sum("_copies").cast("long").alias("copies"),
         F.count(F.lit(1)).cast("long").alias("versions"),
         F.min("ingest_date").alias("first_ingest"),
         F.max("ingest_date").alias("last_ingest"),
-        F.count_distinct(F.struct("failure_category_l1_triaged")).alias("_triages"),
-    )
-    return per_run.where(F.col("copies") >= 2).select(
-        "run_id", "copies", "versions", "first_ingest", "last_ingest", (F.col("_triages") >= 2).alias("retriaged")
-    )
+        (F.min(triage) != F.max(triage)).alias("retriaged"),
+    ).where(F.col("copies") >= 2)
 
 
 def uncataloged_methods(eligible: DataFrame, method_catalog: DataFrame, case_catalog: DataFrame) -> DataFrame:

@@ -54,10 +54,13 @@ def _facet_entries(rows: DataFrame, facets: tuple[str, ...], flt: DashboardFilte
 
 
 def _top_builds_only(counts: DataFrame, facet: str = "build_version") -> DataFrame:
-    """Keep the 30 most frequent builds (ties by build descending); other facets pass through."""
-    w = Window.partitionBy("facet").orderBy(F.col("n").desc(), F.col("value").desc())
-    ranked = counts.withColumn("_pos", F.row_number().over(w))
-    return ranked.where((F.col("facet") != F.lit(facet)) | (F.col("_pos") <= TOP_BUILDS)).drop("_pos")
+    """Keep the 30 most frequent builds (ties by build descending); other facets pass through.
+
+    Only builds share a ranking; each value of another facet is ranked alone.
+    """
+    w = Window.partitionBy("facet", F.when(F.col("facet") != F.lit(facet), F.col("value"))).orderBy(
+        F.col("n").desc(), F.col("value").desc())
+    return counts.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= TOP_BUILDS).drop("_pos")
 
 
 def cross_filtered_facets(test_fact: DataFrame, scenario_fact: DataFrame, flt: DashboardFilter,

@@ -8,14 +8,13 @@ Plan notes
 ----------
 * Row filters that only read rollup columns (holidays, exclusions, LOBs) run
   before the issue joins, so enrichment touches only reportable rows.
-* Issue enrichment is computed once per distinct ticket text (resolution,
-  flags, project, platform count), then joined to the rollup in one left join
-  on (ticket, salt).  Rows without a ticket, the majority, carry a hash salt
-  so they spread over many shuffle partitions instead of all hashing the NULL
-  key to one; they can never match.  Skew among real tickets is left to
-  adaptive skew-join splitting.  A single join (rather than splitting the rows
-  and taking a union) keeps one copy of the upstream plan, so the runs are
-  scanned and rolled up once.
+* Issue details (resolution, flags, project, platform count) are computed once
+  per issue key, current or former, and joined to the rollup in one left join.
+  The join key is a struct: rows without a ticket, the majority, carry a hash
+  in place of the ticket, so they spread over the shuffle partitions; they can
+  never match.  Skew among real tickets is left to adaptive skew-join
+  splitting.  Nothing of this reads the runs again: each catalog branch scans
+  them once.
 * The recency rank is a dense rank over a handful of (app platform, LOB)
   partitions.  Ranking the fact rows directly would put each partition in a
   single task; instead the distinct (pair, date) triples of the rollup are
@@ -31,7 +30,9 @@ from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.operators import classify as C
-from runlens.operators.issues import FLAG_COLUMNS, issue_flags, normalised_ticket, resolve_tickets
+from runlens.operators.issues import (
+    FLAG_COLUMNS, current_keys, former_keys, issue_flags, normalised_ticket, resolve_tickets,
+)
 from runlens.operators.runs import catalog_branches, drop_excluded, drop_lobs, eligible_runs, rollup_runs
 from runlens.sources.load import Sources
 from runlens.sources.schemas import GRAIN_NAME, built_fact_columns
@@ -70,14 +71,16 @@ def reportable(rollup: DataFrame, sources: Sources, grain: str, config: ReportCo
     return drop_lobs(out, config.excluded_lobs)
 
 
-def ticket_details(tickets: DataFrame, sources: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per normalised ticket ``t``: every matching issue with its details, repeats multiplied.
+def ticket_details(sources: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per issue key ``t``, current or former: every matching issue with its details, repeats multiplied.
 
     One output row per combination of former-key match, current-key match and
     platform-count row, exactly as the successive left joins would multiply
     the fact rows.
     """
-    resolved = resolve_tickets(tickets, sources.issue_changelog, sources.issues)
+    keys = former_keys(sources.issue_changelog).select(F.col("key").alias("t")).union(
+        current_keys(sources.issues).select("key")).where(F.col("t").isNotNull()).distinct()
+    resolved = resolve_tickets(keys, sources.issue_changelog, sources.issues)
     flags = issue_flags(sources.issues, config).select(
         "issue_id", "issue_key", "status", "priority", "issue_type",
         F.col("created").alias("bug_creation_date"), F.col("resolution_date").alias("bug_resolution_date"),
@@ -95,22 +98,18 @@ def ticket_details(tickets: DataFrame, sources: Sources, config: ReportConfig =
     )
 
 
-# Salt buckets for rows without a ticket; real tickets use bucket 0.
-NO_TICKET_SALT = 512
+SPREAD_BY = ("exe_date", "build_version", "os_version", "app_platform", "pipeline")
+"""Narrow columns whose hash stands in for the ticket of rows without one."""
 
 
 def enrich(rows: DataFrame, sources: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Attach issue, project and platform-count details to rollup rows by ticket."""
-    salt = F.when(
-        F.col("_t").isNull(),
-        F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NO_TICKET_SALT)),
-    ).otherwise(F.lit(0)).cast("int")
-    keyed = rows.withColumn("_t", normalised_ticket("bug_id")).withColumn("_salt", salt)
-    tickets = keyed.where(F.col("_t").isNotNull()).select(F.col("_t").alias("t")).distinct()
-    details = ticket_details(tickets, sources, config).withColumn("_details_salt", F.lit(0))
-    joined = keyed.join(
-        details, (F.col("_t") == F.col("t")) & (F.col("_salt") == F.col("_details_salt")), "left"
-    )
+    ticket = normalised_ticket("bug_id")
+    keyed = rows.withColumn("_key", F.struct(
+        ticket.isNull().alias("spread"), F.coalesce(ticket, F.xxhash64(*SPREAD_BY).cast("string")).alias("ticket")))
+    details = ticket_details(sources, config).withColumn(
+        "_details_key", F.struct(F.lit(False).alias("spread"), F.col("t").alias("ticket")))
+    joined = keyed.join(details, F.col("_key") == F.col("_details_key"), "left")
     return joined.select(*rows.columns, *ISSUE_COLUMNS)
 
 

@@ -75,18 +75,20 @@ class DashboardFilter:
         return self.start is None and self.end is None and not self.has_selection()
 
 
+def date_bounds(flt: DashboardFilter, config: ReportConfig = DEFAULT_CONFIG) -> tuple[dt.date | None, dt.date | None]:
+    """First and last day of the filter; with no dates but some other selection, the last 30 days (no last day)."""
+    if flt.start is None and flt.end is None and flt.has_selection():
+        return config.window_start, None
+    return flt.start, flt.end
+
+
 def date_predicate(flt: DashboardFilter, config: ReportConfig = DEFAULT_CONFIG) -> Column | None:
-    """Inclusive date bounds; with no dates but some other selection, the last 30 days (no upper bound)."""
-    d = F.col("exe_date")
-    if flt.start is not None and flt.end is not None:
-        return d.between(F.lit(flt.start), F.lit(flt.end))
-    if flt.start is not None:
-        return d >= F.lit(flt.start)
-    if flt.end is not None:
-        return d <= F.lit(flt.end)
-    if flt.has_selection():
-        return d >= F.lit(config.window_start)
-    return None
+    """The filter's date bounds, both included."""
+    start, end = date_bounds(flt, config)
+    return None if start is None and end is None else _and([
+        None if start is None else F.col("exe_date") >= F.lit(start),
+        None if end is None else F.col("exe_date") <= F.lit(end),
+    ])
 
 
 def dimension_predicate(flt: DashboardFilter, dim: str) -> Column | None:

@@ -22,6 +22,8 @@ Plan notes
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,15 @@ def run_dimensions(runs: DataFrame) -> DataFrame:
     )
 
 
+def created_between(runs: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Runs created from ``start`` to ``end`` (UTC days, both included; None: no bound), as bounds the scan can use."""
+    if start is not None:
+        runs = runs.where(F.col("created_at") >= F.lit(date_to_millis(start)))
+    if end is not None:
+        runs = runs.where(F.col("created_at") < F.lit(date_to_millis(end + dt.timedelta(days=1))))
+    return runs
+
+
 def recent_ingest(runs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Runs ingested on or after as_of minus the look-back days (unparseable dates never match).
 
@@ -224,8 +235,11 @@ def drop_excluded(df: DataFrame, column: str, excluded_methods: DataFrame) -> Da
     """Remove rows whose ``column`` is in the exclusion list, with SQL ``NOT IN`` semantics.
 
     A NULL in the list removes every row, and a NULL value is removed unless
-    the list is empty.  Spark plans this as a null-aware anti join, which
-    always broadcasts the list; the list is a hand-maintained dimension of a
-    few dozen method names, so its size stays bounded.
+    the list is empty.  Spelled as an anti join and two checks of the list, so
+    that Spark broadcasts the list only if it is small.
     """
-    return df.where(~F.col(column).isin(excluded_methods.select("test_method")))
+    listed = excluded_methods.select(F.col("test_method").alias("_excluded"))
+    is_empty = listed.agg(F.count(F.lit(1)) == 0).scalar()
+    has_null = listed.agg(F.count_if(F.col("_excluded").isNull()) > 0).scalar()
+    return df.join(listed, F.col(column) == F.col("_excluded"), "left_anti").where(
+        is_empty | (F.col(column).isNotNull() & ~has_null))

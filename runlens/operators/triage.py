@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
@@ -60,9 +60,9 @@ FEATURE_COLUMNS = ("test_method", "test_bundle_name", "platform", "app_name", "o
 
 
 def latest_copy_per_run(runs: DataFrame) -> DataFrame:
-    """One row per run id: its copy with the latest ingest date (ties to the smallest row text)."""
-    w = Window.partitionBy("run_id").orderBy(F.col("ingest_date").desc_nulls_last(),
-                                             F.col("failure_category_l1_triaged").asc_nulls_last())
+    """One row per run id: its copy with the latest ingest date (ties: triaged first, then by all columns)."""
+    w = Window.partitionBy("run_id").orderBy(
+        F.col("ingest_date").desc_nulls_last(), F.col("failure_category_l1_triaged").asc_nulls_last(), *runs.columns)
     return runs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -90,14 +90,13 @@ class TriageModel:
 REG_PARAMS = (0.01, 0.3, 1000.0)
 
 
-def _feature_pipeline() -> Pipeline:
-    stages = []
-    for c in FEATURE_COLUMNS:
-        stages.append(StringIndexer(inputCol=f"_f_{c}", outputCol=f"_i_{c}", handleInvalid="keep"))
-    stages.append(OneHotEncoder(inputCols=[f"_i_{c}" for c in FEATURE_COLUMNS],
-                                outputCols=[f"_v_{c}" for c in FEATURE_COLUMNS], handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[f"_v_{c}" for c in FEATURE_COLUMNS], outputCol="features"))
-    return Pipeline(stages=stages)
+HASHED_FEATURES = 2**14
+
+
+def split_by_run(rows: DataFrame, seed: int, holdout_percent: int = 20) -> tuple[DataFrame, DataFrame]:
+    """Rows to learn from and rows held out; all rows of a run fall on the same side."""
+    held = F.pmod(F.xxhash64(F.lit(seed), F.col("run_id")), F.lit(100)) < F.lit(holdout_percent)
+    return rows.where(~held), rows.where(held)
 
 
 def _label_index() -> F.Column:
@@ -118,15 +117,16 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def train_triage_model(rows: DataFrame, seed: int = 11, model_path: str | None = None) -> TriageModel:
-    """Fit on a random 80% of labelled runs; report accuracy on the other 20%.
+    """Fit on 80% of labelled runs, chosen by a hash of the run id; report accuracy on the other 20%.
 
-    Features are one-hot encoded run attributes; a multinomial logistic
-    regression is tuned by 3-fold cross-validation on the training part only,
-    so the hold-out accuracy is an honest estimate.
+    Features are one-hot run attributes, hashed so that no list of their
+    values is needed; a multinomial logistic regression is tuned by 3-fold
+    cross-validation on the training part only, so the hold-out accuracy is an
+    honest estimate.  ``rows`` are read several times: pass stored ones.
     """
     labelled = _features(rows.where(F.col("label_text").isNotNull())).withColumn("label", _label_index())
-    train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    features = _feature_pipeline().fit(train)
+    train, test = split_by_run(labelled, seed)
+    hasher = FeatureHasher(inputCols=[f"_f_{c}" for c in FEATURE_COLUMNS], outputCol="features", numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(maxIter=100, family="multinomial")
     tuner = CrossValidator(
         estimator=lr,
@@ -136,8 +136,8 @@ def train_triage_model(rows: DataFrame, seed: int = 11, model_path: str | None =
         seed=seed,
         parallelism=len(REG_PARAMS),
     )
-    best = tuner.fit(features.transform(train)).bestModel
-    model = PipelineModel(stages=[*features.stages, best])
+    best = tuner.fit(hasher.transform(train)).bestModel
+    model = PipelineModel(stages=[hasher, best])
     scored = model.transform(test)
     pred_text = _label_text()
     stats = scored.agg(
@@ -240,8 +240,7 @@ def evaluate_ticket_suggestion(eligible: DataFrame, changelog: DataFrame, issues
     the held-out runs, which is the share to beat.
     """
     evidence = ticket_evidence(eligible, changelog, issues)
-    held = F.pmod(F.xxhash64(F.lit(seed), F.col("run_id")), F.lit(100)) < F.lit(holdout_percent)
-    train, test = evidence.where(~held), evidence.where(held)
+    train, test = split_by_run(evidence, seed, holdout_percent)
     test_runs = test.select("run_id", "test_method", "app_platform").distinct()
     suggested = suggest_issues(test_runs, train)
     actual = test.select("run_id", "test_method", "app_platform", F.col("issue_key").alias("_actual")).distinct()

@@ -2,9 +2,9 @@
 
 These are the entry points a scheduler or a notebook calls.  Report jobs
 compute the stored form of both facts straight from the sources (lazily, in
-one plan) and apply the dashboard's default window; a deployment serving many
-reads points the same report functions at the published snapshots instead
-(:func:`runlens.plans.store.read_fact`).  Jobs that write (snapshots, the
+one plan) and apply the dashboard's default window, or the filter and page
+given.  A deployment serving many reads sets ``store_root`` in its config: the
+same jobs then read the published facts.  Jobs that write (snapshots, the
 refresh log, the quarantine, models) use a store root on shared storage,
 by default under the session's ``spark.checkpoint.dir``.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.operators import approx, audits, facets, facts, issues, reports, runs, trends, triage
 from runlens.functions.lineage import checkpointed
-from runlens.operators.filters import DashboardFilter, apply_filter, base_predicate
+from runlens.operators.filters import DashboardFilter, apply_filter, date_bounds
 from runlens.plans import refresh, store
 from runlens.plans.dashboard import dashboard_datasets, stack_datasets
 from runlens.sources.load import Sources, load_sources, table_path
@@ -40,30 +40,49 @@ def _eligible(spark: SparkSession, source_dir: str, config: ReportConfig = CONFI
     return runs.eligible_runs(s.test_runs, s.test_executions, config)
 
 
-def stored_form_fact(spark: SparkSession, source_dir: str, grain: str, config: ReportConfig = CONFIG) -> DataFrame:
-    """One fact in its stored 27-column form, computed from the sources without writing."""
-    fact = facts.build_fact(_sources(spark, source_dir), grain, config, with_rank=False)
-    return store.conform_fact(fact, grain, dt.datetime.now(dt.timezone.utc))
+def stored_form_fact(spark: SparkSession, source_dir: str, grain: str, config: ReportConfig = CONFIG,
+                     flt: DashboardFilter | None = None) -> DataFrame:
+    """One fact in its stored 27-column form, under a filter if given.
+
+    Read from the published facts under ``config.store_root``, else computed
+    from the sources without writing; the filter's dates then reach the scan
+    of the runs.
+    """
+    if config.store_root is not None:
+        fact = store.read_fact(spark, config.store_root, grain)
+    else:
+        s = _sources(spark, source_dir)
+        wanted = s.test_runs if flt is None else runs.created_between(s.test_runs, *date_bounds(flt, config))
+        eligible = runs.eligible_runs(wanted, s.test_executions, config)
+        fact = store.conform_fact(facts.build_fact(s, grain, config, eligible=eligible, with_rank=False), grain,
+                                  dt.datetime.now(dt.timezone.utc))
+    return fact if flt is None else apply_filter(fact, flt, grain, config)
 
 
 def stored_form_facts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG
                       ) -> tuple[DataFrame, DataFrame]:
-    """Both facts in their stored 27-column form, computed from the sources without writing."""
+    """Both facts in their stored 27-column form."""
     return stored_form_fact(spark, source_dir, "test", config), stored_form_fact(spark, source_dir, "scenario", config)
 
 
-def _test_window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
-    flt = DashboardFilter.default_window(config)
-    return apply_filter(stored_form_fact(spark, source_dir, "test", config), flt, "test", config)
+def _test_window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                 flt: DashboardFilter | None = None) -> DataFrame:
+    return stored_form_fact(spark, source_dir, "test", config, flt or DashboardFilter.default_window(config))
+
+
+def _scenario_window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                     flt: DashboardFilter | None = None) -> DataFrame:
+    return stored_form_fact(spark, source_dir, "scenario", config, flt or DashboardFilter.default_window(config))
 
 
-def _scenario_window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
-    flt = DashboardFilter.default_window(config)
-    return apply_filter(stored_form_fact(spark, source_dir, "scenario", config), flt, "scenario", config)
+def _window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+            flt: DashboardFilter | None = None) -> tuple[DataFrame, DataFrame]:
+    return _test_window(spark, source_dir, config, flt), _scenario_window(spark, source_dir, config, flt)
 
 
-def _window(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> tuple[DataFrame, DataFrame]:
-    return _test_window(spark, source_dir, config), _scenario_window(spark, source_dir, config)
+def _for_page(rows: DataFrame, config: ReportConfig) -> DataFrame:
+    """Rows that a page and its total both read: stored once if they were built from the sources."""
+    return rows if config.store_root is not None else checkpointed(rows)
 
 
 # Fact pipeline -----------------------------------------------------------------------------------
@@ -163,9 +182,11 @@ def latest_refresh(spark: SparkSession, source_dir: str, config: ReportConfig =
 
 
 def fact_freshness(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
-    """Row count, latest execution date and load time of both facts."""
-    test, scenario = stored_form_facts(spark, source_dir, config)
-    return refresh.fact_freshness(test, scenario)
+    """Row count, latest execution date and load time of both stored facts, which are first loaded if there are none."""
+    root = config.store_root or _store_root(spark, source_dir)
+    if any(store.published_version(spark, root, grain) is None for grain in store.TABLES):
+        refresh.refresh_facts(spark, _sources(spark, source_dir), root, config)
+    return refresh.fact_freshness(*(store.read_fact(spark, root, grain) for grain in ("test", "scenario")))
 
 
 def validated_test_runs(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
@@ -201,81 +222,93 @@ def filtered_test_fact(spark: SparkSession, source_dir: str, config: ReportConfi
     """Test fact rows under a multi-select filter (release 10003/10004, two LOBs, two platforms)."""
     flt = DashboardFilter(release=("10003", "10004"), automation_lob=("Checkout", "Payments"),
                           app_platform=("SHOPPER ANDROID", "SHOPPER IOS"))
-    test = stored_form_fact(spark, source_dir, "test", config)
-    return apply_filter(test, flt, "test", config).drop("last_updated")
+    return stored_form_fact(spark, source_dir, "test", config, flt).drop("last_updated")
 
 
-def kpi_summary(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def kpi_summary(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                flt: DashboardFilter | None = None) -> DataFrame:
     """One row of KPIs over the last 30 days: run totals, failure counts by class and subtype, coverage, rates."""
-    return reports.kpi_summary(*_window(spark, source_dir, config))
+    return reports.kpi_summary(*_window(spark, source_dir, config, flt))
 
 
-def kpi_run_totals(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def kpi_run_totals(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                   flt: DashboardFilter | None = None) -> DataFrame:
     """Runs, passes, failures, DL failures and infra runs over the last 30 days, with their rates."""
-    return reports.kpi_run_totals(*_window(spark, source_dir, config))
+    return reports.kpi_run_totals(*_window(spark, source_dir, config, flt))
 
 
-def kpi_failure_counts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def kpi_failure_counts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                       flt: DashboardFilter | None = None) -> DataFrame:
     """Failure rows by class over the last 30 days, each as a share of runs."""
-    return reports.kpi_failure_counts(*_window(spark, source_dir, config))
+    return reports.kpi_failure_counts(*_window(spark, source_dir, config, flt))
 
 
-def kpi_subtype_counts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def kpi_subtype_counts(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                       flt: DashboardFilter | None = None) -> DataFrame:
     """Failure rows by ticket subtype over the last 30 days, each per distinct test."""
-    return reports.kpi_subtype_counts(*_window(spark, source_dir, config))
+    return reports.kpi_subtype_counts(*_window(spark, source_dir, config, flt))
 
 
-def kpi_coverage(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def kpi_coverage(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                 flt: DashboardFilter | None = None) -> DataFrame:
     """Distinct tests, scenarios and occurrence values over the last 30 days."""
-    return reports.kpi_coverage(*_window(spark, source_dir, config))
+    return reports.kpi_coverage(*_window(spark, source_dir, config, flt))
 
 
-def pass_rate_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def pass_rate_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                     flt: DashboardFilter | None = None) -> DataFrame:
     """Runs, passes and pass rate per line of business over both facts, plus a grand total."""
-    return reports.pass_rate_by(*_window(spark, source_dir, config), "automation_lob")
+    return reports.pass_rate_by(*_window(spark, source_dir, config, flt), "automation_lob")
 
 
-def pass_rate_by_app_platform(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def pass_rate_by_app_platform(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                              flt: DashboardFilter | None = None) -> DataFrame:
     """Runs, passes and pass rate per app platform over both facts, plus a grand total."""
-    return reports.pass_rate_by(*_window(spark, source_dir, config), "app_platform")
+    return reports.pass_rate_by(*_window(spark, source_dir, config, flt), "app_platform")
 
 
-def scenario_breakdown(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def scenario_breakdown(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                       flt: DashboardFilter | None = None) -> DataFrame:
     """Per scenario over the last 30 days: ticketed rows, runs, passes, pass rate."""
-    return reports.breakdown(_scenario_window(spark, source_dir, config), "scenarioname")
+    return reports.breakdown(_scenario_window(spark, source_dir, config, flt), "scenarioname")
 
 
-def scenario_breakdown_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def scenario_breakdown_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                            flt: DashboardFilter | None = None, page: int = 1) -> DataFrame:
     """First page of the scenario table (most ticketed, worst pass rate first) with a page total row."""
     # The page and its total both read the breakdown: materialise it once (one row per scenario).
-    return reports.scenario_breakdown_page(checkpointed(scenario_breakdown(spark, source_dir, config)), 1, 10)
+    return reports.scenario_breakdown_page(_for_page(scenario_breakdown(spark, source_dir, config, flt), config), page, 10)
 
 
-def test_breakdown(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def test_breakdown(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                   flt: DashboardFilter | None = None) -> DataFrame:
     """Per test method over the last 30 days: ticketed rows, runs, passes, pass rate."""
-    return reports.breakdown(_test_window(spark, source_dir, config), "test_case")
+    return reports.breakdown(_test_window(spark, source_dir, config, flt), "test_case")
 
 
-def test_breakdown_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def test_breakdown_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                        flt: DashboardFilter | None = None, page: int = 1) -> DataFrame:
     """First page of the test table (best pass rate first) with paging totals."""
-    return reports.test_breakdown_page(checkpointed(test_breakdown(spark, source_dir, config)), 1, 20)
+    return reports.test_breakdown_page(_for_page(test_breakdown(spark, source_dir, config, flt), config), page, 20)
 
 
-def bug_report(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def bug_report(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+               flt: DashboardFilter | None = None) -> DataFrame:
     """Ticketed test-fact rows of the last 30 days with bug age, SLA verdict and display defaults."""
-    return reports.bug_report(_test_window(spark, source_dir, config), config)
+    return reports.bug_report(_test_window(spark, source_dir, config, flt), config)
 
 
-def bug_report_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def bug_report_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                    flt: DashboardFilter | None = None, page: int = 1) -> DataFrame:
     """First page of the bug report, ordered by ticket, with the ticketed-row total and page count."""
-    return reports.bug_report_page(checkpointed(bug_report(spark, source_dir, config)), 1, 10)
+    return reports.bug_report_page(_for_page(bug_report(spark, source_dir, config, flt), config), page, 10)
 
 
-def release_browser(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def release_browser(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG, page: int = 1) -> DataFrame:
     """Failed primary-branch scenario rows matching 'checkout', newest first, first page of 50."""
     scenario = stored_form_fact(spark, source_dir, "scenario", config)
     rows = reports.browser_rows(scenario, term="checkout", result="FAILED", method_type="primary")
-    return reports.release_browser(checkpointed(rows), 1, 50)
+    return reports.release_browser(_for_page(rows, config), page, 50)
 
 
 def cross_filtered_facets(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
@@ -300,15 +333,13 @@ def top_builds(spark: SparkSession, source_dir: str, config: ReportConfig = CONF
 def scenario_names(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Scenarios available under the last-30-days Checkout selection, for the scenario picker."""
     flt = DashboardFilter.default_window(config, automation_lob=("Checkout",))
-    scenario = stored_form_fact(spark, source_dir, "scenario", config)
-    return reports.distinct_names(apply_filter(scenario, flt, "scenario", config), "scenarioname")
+    return reports.distinct_names(stored_form_fact(spark, source_dir, "scenario", config, flt), "scenarioname")
 
 
 def test_names(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Test methods available under the last-30-days Checkout selection, for the test picker."""
     flt = DashboardFilter.default_window(config, automation_lob=("Checkout",))
-    test = stored_form_fact(spark, source_dir, "test", config)
-    return reports.distinct_names(apply_filter(test, flt, "test", config), "test_case")
+    return reports.distinct_names(stored_form_fact(spark, source_dir, "test", config, flt), "test_case")
 
 
 def dimension_domains(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
@@ -321,19 +352,22 @@ def date_extent(spark: SparkSession, source_dir: str, config: ReportConfig = CON
     return reports.date_extent(stored_form_fact(spark, source_dir, "test", config))
 
 
-def runs_by_release_bucket(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def runs_by_release_bucket(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                           flt: DashboardFilter | None = None) -> DataFrame:
     """Runs, passes, pass rate and build count per release token over the last 30 days."""
-    return reports.runs_by_release_bucket(_test_window(spark, source_dir, config), config)
+    return reports.runs_by_release_bucket(_test_window(spark, source_dir, config, flt), config)
 
 
-def daily_pass_rate(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def daily_pass_rate(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                    flt: DashboardFilter | None = None) -> DataFrame:
     """Daily runs and pass rate per line of business over the last 30 days."""
-    return reports.daily_pass_rate(_test_window(spark, source_dir, config))
+    return reports.daily_pass_rate(_test_window(spark, source_dir, config, flt))
 
 
-def failure_mix_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def failure_mix_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                       flt: DashboardFilter | None = None) -> DataFrame:
     """Share of each line of business's runs per final failure category over the last 30 days."""
-    return reports.failure_mix_by_lob(_test_window(spark, source_dir, config))
+    return reports.failure_mix_by_lob(_test_window(spark, source_dir, config, flt))
 
 
 def latest_day_results(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
@@ -356,15 +390,14 @@ def sla_breach_by_project(spark: SparkSession, source_dir: str, config: ReportCo
     return reports.sla_breach_by_project(bug_report(spark, source_dir, config))
 
 
-def dashboard(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def dashboard(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+              flt: DashboardFilter | None = None) -> DataFrame:
     """Every dashboard dataset under the default window, stacked as (dataset, row as JSON)."""
-    test, scenario = stored_form_facts(spark, source_dir, config)
-    flt = DashboardFilter.default_window(config)
-    # Nine datasets read the same two facts, all within the date window: keep
-    # only windowed rows and materialise them once in the checkpoint folder, so
-    # each dataset is a scan of a month of rows rather than a rebuild.
-    base = base_predicate(flt, config)
-    test, scenario = checkpointed(test.where(base)), checkpointed(scenario.where(base))
+    flt = flt or DashboardFilter.default_window(config)
+    # Nine datasets read the same two facts; facets leave out one selection at a
+    # time, so only the dates are applied here.
+    dates = DashboardFilter(*date_bounds(flt, config))
+    test, scenario = (_for_page(rows, config) for rows in _window(spark, source_dir, config, dates))
     return stack_datasets(dashboard_datasets(test, scenario, flt, config))
 
 
@@ -471,9 +504,10 @@ def approx_distinct_runs_by_build(spark: SparkSession, source_dir: str, config:
     return approx.approx_distinct_runs_by_build(_sources(spark, source_dir).test_runs)
 
 
-def approx_pass_rate_quantiles(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+def approx_pass_rate_quantiles(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                               flt: DashboardFilter | None = None) -> DataFrame:
     """Approximate quantiles of per-test pass rate over the last 30 days."""
-    return approx.approx_pass_rate_quantiles(_test_window(spark, source_dir, config))
+    return approx.approx_pass_rate_quantiles(_test_window(spark, source_dir, config, flt))
 
 
 def approx_top_failing_tests(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
@@ -492,7 +526,7 @@ def sampled_failures_for_triage(spark: SparkSession, source_dir: str, config: Re
 
 def triage_category_model(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Train on triaged failed runs (80/20 hold-out, stored model) and predict untriaged ones."""
-    rows = triage.triage_training_rows(_eligible(spark, source_dir, config))
+    rows = checkpointed(triage.triage_training_rows(_eligible(spark, source_dir, config)))
     root = _store_root(spark, source_dir)
     trained = triage.train_triage_model(rows, model_path=f"{root}/models/triage_category")
     store.append_log(spark, root, [(

@@ -3,8 +3,7 @@
 ``refresh_facts`` is the scheduled entry point: it rebuilds both facts from
 the sources, publishes each one independently (one failing does not block
 the other) and logs every attempt.  ``incremental_refresh`` brings the test
-fact up to date by replacing only the execution-date partitions whose rows
-changed.
+fact up to date by writing only the execution dates whose rows changed.
 """
 
 from __future__ import annotations
@@ -87,6 +86,24 @@ def refresh_facts(
     return RefreshResult(outcome, log)
 
 
+def _compare_rows(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each row of ``new`` and ``old`` once, ``is_new`` and ``is_old`` telling where it stands, with its old load time.
+
+    Repeated rows are numbered, so each copy finds its counterpart.
+    """
+    columns = new.columns
+    both = new.withColumn("last_updated", F.lit(None).cast("timestamp")).withColumn("_new", F.lit(True)).unionByName(
+        old.withColumn("_new", F.lit(False)))
+    copies = Window.partitionBy(*columns, "_new").orderBy("last_updated")
+    return (
+        both.repartition(*columns).withColumn("_copy", F.row_number().over(copies))
+        .groupBy(*columns, "_copy")
+        .agg(F.max("last_updated").alias("last_updated"), F.bool_or("_new").alias("is_new"),
+             F.bool_or(~F.col("_new")).alias("is_old"))
+        .drop("_copy")
+    )
+
+
 def incremental_refresh(
     spark: SparkSession,
     sources: Sources,
@@ -94,46 +111,33 @@ def incremental_refresh(
     config: ReportConfig = DEFAULT_CONFIG,
     grain: str = "test",
 ) -> RefreshResult:
-    """Bring a stored fact up to date, rewriting only partitions whose rows changed.
+    """Bring a stored fact up to date, writing only execution dates whose rows changed.
 
     The fact is recomputed from the current sources (late runs and re-triaged
-    issues can change any past day), compared with the published rows as a
-    multiset per execution date, and only the differing dates are replaced;
-    rows of untouched dates keep their load time.  If a date lost all of its
-    rows, a partition cannot be replaced by nothing, so a complete new
-    snapshot is published instead.  Rerunning after a stop converges to the
-    same table because the comparison is against whatever is stored.
+    issues can change any past day) and compared with the published rows.
+    Changed dates are written to a new folder and published together, so
+    readers see the old or the new table.  Rows that did not change keep their
+    load time, also on a changed date.  Rerunning after a stop yields the same
+    table, because the comparison is against what is published.
     """
-    table = store.TABLES[grain]
-    version = store.published_version(spark, root, grain)
     loaded_at = _now()
-    # The recomputed fact is compared, checked and written: materialise it once.
-    new = checkpointed(store.conform_fact(build_fact(sources, grain, config, with_rank=False), grain, None))
-    if version is None:
-        result = store.write_snapshot(new.withColumn("last_updated", F.lit(loaded_at)), root, grain)
-        row = (table, _now(), result.rows_written, "success", f"first load, snapshot {result.version}")
-        return RefreshResult("success", store.append_log(spark, root, [row]))
-    old = store.read_fact(spark, root, grain).select(*new.columns)
-    changed_dates = (
-        old.exceptAll(new).select("exe_date").unionByName(new.exceptAll(old).select("exe_date")).distinct()
-    )
-    vanished = changed_dates.join(new.select("exe_date").distinct(), "exe_date", "left_anti")
-    changed = [r["exe_date"] for r in changed_dates.collect()]
-    if vanished.limit(1).count() > 0:
+    new = store.conform_fact(build_fact(sources, grain, config, with_rank=False), grain, None)
+    if store.published_version(spark, root, grain) is None:
         result = store.write_snapshot(new.withColumn("last_updated", F.lit(loaded_at)), root, grain)
-        row = (table, _now(), result.rows_written, "success",
-               f"dates removed; full snapshot {result.version}")
-    elif changed:
-        dates = spark.createDataFrame([(d,) for d in changed], "exe_date date")
-        rows_df = new.join(F.broadcast(dates), "exe_date", "left_semi").withColumn(
-            "last_updated", F.lit(loaded_at).cast("timestamp")
-        )
-        obs_rows = rows_df.select(*store.stored_fact_schema(grain).fieldNames())
-        store.replace_partitions(obs_rows, root, grain, version)
-        written = obs_rows.count()
-        row = (table, _now(), written, "success", f"replaced {len(changed)} dates in snapshot {version}")
+        written, details = result.rows_written, f"first load, snapshot {result.version}"
     else:
-        row = (table, _now(), 0, "success", f"no changes in snapshot {version}")
+        compared = checkpointed(_compare_rows(new, store.read_fact(spark, root, grain)))
+        changes = compared.where(F.col("is_new") != F.col("is_old")).select("exe_date").distinct()
+        dates = [r["exe_date"] for r in changes.collect()]  # one value per day at most
+        if dates:
+            rows = compared.where(F.col("is_new") & F.col("exe_date").isin(dates)).drop("is_new", "is_old")
+            result = store.write_snapshot(
+                rows.withColumn("last_updated", F.coalesce("last_updated", F.lit(loaded_at).cast("timestamp"))),
+                root, grain, keep=store.parts_without(spark, root, grain, dates))
+            written, details = result.rows_written, f"replaced {len(dates)} dates, snapshot {result.version}"
+        else:
+            written, details = 0, "no changes"
+    row = (store.TABLES[grain], _now(), written, "success", details)
     return RefreshResult("success", store.append_log(spark, root, [row]))
 
 

@@ -2,7 +2,7 @@
 
 Layout under a store root (a folder on shared storage)::
 
-    <root>/<table>/snapshots/<version>/exe_date=YYYY-MM-DD/part-*.parquet
+    <root>/<table>/snapshots/version=<version>/exe_date=YYYY-MM-DD/part-*.parquet
     <root>/<table>/published/            one row per publication (append only)
     <root>/refresh_log/                  one row per refresh attempt (append only)
 
@@ -10,6 +10,8 @@ A full load writes a brand-new snapshot folder and, only after that write has
 committed, appends a publication row naming it.  Readers pick the newest
 publication, so they always see a complete snapshot (the old one until the
 new one is published) and a failed or stopped load leaves nothing visible.
+An incremental load writes a folder with the changed dates only; its
+publication row names the older folders that still hold the other dates.
 Old snapshot folders are never deleted by the library; retention is left to
 the storage's own lifecycle rules.
 
@@ -25,7 +27,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -33,7 +35,9 @@ from runlens.functions.lineage import shared_checkpoint_dir
 from runlens.sources.schemas import REFRESH_LOG, stored_fact_schema
 
 TABLES = {"test": "test_fact", "scenario": "scenario_fact"}
-PUBLISHED_SCHEMA = "version string, published_at timestamp, rows_written bigint"
+# ``parts`` lists the folders that make up the table and which dates to take from each (NULL: all).
+PUBLISHED_SCHEMA = ("version string, published_at timestamp, rows_written bigint, "
+                    "parts array<struct<version: string, dates: array<date>>>")
 
 
 def default_store_root(spark: SparkSession, source_location: str | None = None) -> str:
@@ -71,24 +75,47 @@ def _layout(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "exe_date").sortWithinPartitions("build_version", "automation_lob", "app_platform")
 
 
-def published_version(spark: SparkSession, root: str, grain: str) -> str | None:
-    """The newest published snapshot version of a fact table, or None before the first load."""
+def _publication(spark: SparkSession, root: str, grain: str) -> Row | None:
     try:
         pub = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{_table_dir(root, grain)}/published")
     except AnalysisException:
         return None
-    latest = pub.orderBy(F.col("published_at").desc(), F.col("version").desc()).select("version").limit(1).collect()
-    return latest[0]["version"] if latest else None
+    return pub.orderBy(F.col("published_at").desc(), F.col("version").desc()).first()
+
+
+def published_version(spark: SparkSession, root: str, grain: str) -> str | None:
+    """The newest published snapshot version of a fact table, or None before the first load."""
+    latest = _publication(spark, root, grain)
+    return latest and latest["version"]
+
+
+def _published_rows(spark: SparkSession, root: str, grain: str) -> DataFrame | None:
+    """The published rows with the ``version`` whose folder holds them."""
+    latest = _publication(spark, root, grain)
+    if latest is None:
+        return None
+    folder = f"{_table_dir(root, grain)}/snapshots"
+    wanted = F.lit(False)
+    for part in latest["parts"]:
+        dates = F.lit(True) if part["dates"] is None else F.col("exe_date").isin(part["dates"])
+        wanted = wanted | ((F.col("version") == F.lit(part["version"])) & dates)
+    schema = stored_fact_schema(grain).add("version", "string")
+    return spark.read.schema(schema).option("basePath", folder).parquet(
+        *[f"{folder}/version={part['version']}" for part in latest["parts"]]).where(wanted)
 
 
 def read_fact(spark: SparkSession, root: str, grain: str) -> DataFrame:
     """The published fact table; empty but typed before the first load."""
     schema = stored_fact_schema(grain)
-    version = published_version(spark, root, grain)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    path = f"{_table_dir(root, grain)}/snapshots/{version}"
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = _published_rows(spark, root, grain)
+    return spark.createDataFrame([], schema) if rows is None else rows.select(*schema.fieldNames())
+
+
+def parts_without(spark: SparkSession, root: str, grain: str, dates: list[dt.date]) -> list[tuple[str, list[dt.date]]]:
+    """The folders of the published table and the dates taken from each, leaving out ``dates``."""
+    rows = _published_rows(spark, root, grain)
+    left = rows.where(~F.col("exe_date").isin(dates)).groupBy("version").agg(F.collect_set("exe_date").alias("dates"))
+    return [(r["version"], sorted(r["dates"])) for r in left.collect()]
 
 
 @dataclass(frozen=True)
@@ -98,22 +125,25 @@ class SnapshotResult:
     published_at: dt.datetime
 
 
-def write_snapshot(fact_rows: DataFrame, root: str, grain: str) -> SnapshotResult:
+def write_snapshot(fact_rows: DataFrame, root: str, grain: str,
+                   keep: list[tuple[str, list[dt.date]]] | None = None) -> SnapshotResult:
     """Write stored fact rows as a new snapshot, then publish it.
 
-    Duplicated rows are kept.  The row count is observed during the write, so
+    ``keep`` names older folders, with dates, that stay part of the table (see
+    :func:`parts_without`).  Duplicated rows are kept.  The row count is observed during the write, so
     the data is scanned once.
     """
     spark = fact_rows.sparkSession
     now = dt.datetime.now(dt.timezone.utc)
     version = f"{now.strftime('%Y%m%dT%H%M%S%fZ')}-{uuid.uuid4().hex[:8]}"
-    path = f"{_table_dir(root, grain)}/snapshots/{version}"
+    path = f"{_table_dir(root, grain)}/snapshots/version={version}"
     obs = Observation(f"rows_{grain}_{version}")
     observed = fact_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
     _layout(observed).write.mode("errorifexists").partitionBy("exe_date").parquet(path)
     rows = int(obs.get["rows"])
     published_at = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(version, published_at, rows)], PUBLISHED_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame(
+        [(version, published_at, rows, [*(keep or []), (version, None)])], PUBLISHED_SCHEMA).coalesce(1).write.mode(
         "append"
     ).parquet(f"{_table_dir(root, grain)}/published")
     return SnapshotResult(version, rows, published_at)
@@ -132,11 +162,3 @@ def read_refresh_log(spark: SparkSession, root: str) -> DataFrame:
         return spark.read.schema(REFRESH_LOG).parquet(f"{root.rstrip('/')}/refresh_log")
     except AnalysisException:
         return spark.createDataFrame([], REFRESH_LOG)
-
-
-def replace_partitions(changed_rows: DataFrame, root: str, grain: str, version: str) -> None:
-    """Overwrite only the execution-date partitions present in ``changed_rows`` of a snapshot."""
-    path = f"{_table_dir(root, grain)}/snapshots/{version}"
-    _layout(changed_rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "exe_date"
-    ).parquet(path)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from runlens.config import DEFAULT_CONFIG
 from runlens.operators.facts import build_fact, run_rollup
 from runlens.operators.runs import eligible_runs
+from runlens.plans.jobs import kpi_run_totals, stored_form_fact, stored_form_facts
 from runlens.sources.load import load_sources
 
 
@@ -49,7 +52,6 @@ def test_facets_read_each_fact_once(spark, sf_dir):
     from runlens.functions.lineage import checkpointed
     from runlens.operators.facets import cross_filtered_facets
     from runlens.operators.filters import DashboardFilter
-    from runlens.plans.jobs import stored_form_facts
 
     test, scenario = (checkpointed(f) for f in stored_form_facts(spark, sf_dir))
     flt = DashboardFilter.default_window(DEFAULT_CONFIG, automation_lob=("Checkout",))
@@ -59,3 +61,22 @@ def test_facets_read_each_fact_once(spark, sf_dir):
     final = plan.split("Initial Plan")[0]
     assert final.count("Scan ExistingRDD") == 2
     assert final.count("Generate explode") == 2
+
+
+def test_tickets_spread_and_runs_are_scanned_once_per_branch(spark, sf_dir, long_plans):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(stored_form_fact(spark, sf_dir, "test"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"hashpartitioning\(cast\(_key#\d+ as struct<spread:boolean,ticket:string>\)", plan)
+    assert "collect_list" not in plan
+    assert plan.count("test_runs.parquet]") == 2
+
+
+def test_report_window_reaches_the_scan_of_the_runs(spark, sf_dir, long_plans):
+    plan = _plan(kpi_run_totals(spark, sf_dir))
+    assert "GreaterThanOrEqual(created_at,1740787200000)" in plan  # 2025-03-01
+    assert "LessThan(created_at,1743465600000)" in plan  # 2025-04-01
+    assert "GreaterThanOrEqual(ingest_date,2025-03-27)" in plan

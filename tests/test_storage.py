@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from runlens.config import DEFAULT_CONFIG
 from runlens.operators.facts import build_fact
-from runlens.plans import refresh, store
+from runlens.operators.filters import DashboardFilter
+from runlens.plans import jobs, refresh, store
 from runlens.sources.load import load_sources
-from runlens.sources.schemas import stored_fact_schema
+from runlens.sources.schemas import TEST_RUNS, stored_fact_schema
 
 
 def test_read_before_first_load_is_empty_and_typed(spark, scratch):
@@ -102,3 +103,54 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf_dir, scratch):
     refresh.incremental_refresh(spark, current, scratch, DEFAULT_CONFIG)
     again = store.read_fact(spark, scratch, "test")
     assert Counter(spark_rows(again)) == Counter(spark_rows(after))
+
+
+def test_incremental_refresh_stamps_only_changed_rows(spark, sf_dir, scratch, monkeypatch):
+    columns = "exe_date date, test_case string, no_of_runs bigint"
+    d1, d2, d3 = (dt.date(2025, 3, d) for d in (1, 2, 3))
+    states = iter([
+        [(d1, "a", 1), (d1, "b", 1), (d1, "b", 1), (d2, "c", 1), (d3, "gone", 1)],
+        [(d1, "a", 2), (d1, "b", 1), (d1, "b", 1), (d1, "b", 1), (d2, "c", 1)],
+    ])
+    monkeypatch.setattr(refresh, "build_fact", lambda *args, **kwargs: spark.createDataFrame(next(states), columns))
+    refresh.incremental_refresh(spark, None, scratch)
+    first = store.read_fact(spark, scratch, "test").agg(F.max("last_updated")).first()[0]
+    refresh.incremental_refresh(spark, None, scratch)
+    after = store.read_fact(spark, scratch, "test").select(
+        "exe_date", "test_case", "no_of_runs", F.col("last_updated") == F.lit(first))
+    assert Counter(map(tuple, after.collect())) == Counter(
+        {(d1, "a", 2, False): 1, (d1, "b", 1, True): 2, (d1, "b", 1, False): 1, (d2, "c", 1, True): 1})
+
+
+def test_reports_and_freshness_read_the_published_facts(spark, sf_dir, scratch):
+    config = dataclasses.replace(DEFAULT_CONFIG, store_root=scratch)
+    refreshed = jobs.fact_freshness(spark, sf_dir, config).collect()
+    for row, grain in zip(refreshed, ("test", "scenario")):
+        fact = store.read_fact(spark, scratch, grain)
+        assert (row["table_name"], row["row_count"]) == (store.TABLES[grain], fact.count())
+        assert row["latest_exe_date"] == fact.agg(F.max("exe_date")).first()[0] and row["latest_load"] is not None
+    flt = DashboardFilter.default_window(DEFAULT_CONFIG, automation_lob=("Checkout",))
+    for job in (jobs.dashboard, jobs.kpi_summary):
+        stored, built = (Counter(spark_rows(job(spark, sf_dir, c, flt))) for c in (config, DEFAULT_CONFIG))
+        assert stored == built
+    files = jobs.kpi_run_totals(spark, sf_dir, config).inputFiles()
+    assert files and all(scratch in f for f in files)
+    empty = refresh.fact_freshness(*(store.read_fact(spark, f"{scratch}/none", g) for g in ("test", "scenario")))
+    assert [tuple(r) for r in empty.collect()] == [("test_fact", 0, None, None), ("scenario_fact", 0, None, None)]
+
+
+def test_invalid_runs_are_quarantined_with_reason(spark, scratch):
+    def run(**values):
+        return tuple({"run_id": "r", "execution_id": "e", "created_at": 1, "ingest_date": "2025-03-01", **values}.get(
+            f.name, False if f.name == "is_final_retry_group" else None) for f in TEST_RUNS.fields)
+
+    rows = [run(), run(run_id=None), run(execution_id=None), run(created_at=None), run(ingest_date=None),
+            run(ingest_date="2025-02-30"), run(run_id=None, ingest_date="x")]
+    spark.createDataFrame(rows, TEST_RUNS).write.parquet(f"{scratch}/test_runs.parquet")
+    assert jobs.validated_test_runs(spark, scratch).count() == 1
+    root = store.default_store_root(spark, scratch)
+    reasons = spark.read.parquet(f"{root}/quarantine/test_runs/*").groupBy("reject_reason").count().collect()
+    assert {tuple(r) for r in reasons} == {
+        ("missing_run_id", 2), ("missing_execution_id", 1), ("missing_created_at", 1), ("missing_ingest_date", 1),
+        ("bad_ingest_date", 1)}
+    assert "valid=1 quarantined=6" in store.read_refresh_log(spark, root).first()["details"]
