@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.expressions import trim_ws
+from runlens.config import DEFAULT_CONFIG, ReportConfig
+from runlens.functions.expressions import trim_ws, utc_date_from_millis
 from runlens.operators.issues import current_keys, former_keys, normalised_ticket
+from runlens.operators.runs import drop_lobs, execution_rules, recently_ingested, run_rules
+from runlens.sources.load import Sources
 from runlens.sources.schemas import TEST_RUNS
 
 # Priorities accepted by the SLA rules, exactly as written.
@@ -155,3 +158,60 @@ def run_reject_reason() -> Column:
     for name, cond in run_checks():
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
+
+
+# Reasons for a run to be missing from the facts, in the order in which they are looked for.
+UNREPORTED_REASONS = (
+    "no_execution", "not_final_retry", "aborted", "framework", "trigger", "bundle", "evicted", "too_old",
+    "not_release", "holiday", "excluded_method", "no_lob",
+)
+
+
+def run_outcomes(sources: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``(run_id, run_date, reason)`` per raw run row: the first rule that keeps it out of the test fact, or ``reported``.
+
+    The rules are those that the fact itself is built with.  Each lookup is
+    reduced to distinct keys first, so no run row is multiplied.
+    """
+    def failing(rule: Column) -> Column:
+        return ~F.coalesce(rule, F.lit(False))
+
+    executions = sources.test_executions.select(
+        F.col("execution_id").alias("_execution"), *[failing(rule).alias(name) for name, rule in execution_rules(config).items()])
+    holidays = sources.holidays.select(F.try_to_date("holiday_date").alias("_holiday")).distinct()
+    listed = sources.excluded_methods.select(F.col("test_method").alias("_excluded")).distinct()
+    cases = drop_lobs(
+        sources.case_catalog.join(sources.feature_catalog, F.col("scenarioname") == F.col("feature")), config.excluded_lobs
+    ).select(trim_ws("automation_name").alias("_case"), F.lower("platform").alias("_case_platform")).distinct()
+    methods = drop_lobs(sources.method_catalog.withColumnRenamed("lob", "automation_lob"), config.excluded_lobs).select(
+        trim_ws("automation_name").alias("_method")).distinct()
+    name = trim_ws("test_method")
+    rows = (
+        sources.test_runs
+        .select("*", utc_date_from_millis("created_at").alias("run_date"),
+                *[failing(rule).alias(reason) for reason, rule in run_rules(config).items()],
+                F.coalesce(recently_ingested(config), F.lit(False)).alias("_recent"))
+        .join(executions, F.col("execution_id") == F.col("_execution"), "left")
+        .join(holidays, F.col("run_date") == F.col("_holiday"), "left")
+        .join(listed, F.col("test_method") == F.col("_excluded"), "left")
+        .join(methods, name == F.col("_method"), "left")
+        .join(cases, (name == F.col("_case")) & (F.lower("platform") == F.col("_case_platform")), "left")
+    )
+    # As in SQL's NOT IN, a NULL in the list excludes every method, and any list excludes a NULL method.
+    list_size = listed.agg(F.count(F.lit(1))).scalar()
+    list_has_null = listed.agg(F.count_if(F.col("_excluded").isNull()) > 0).scalar()
+    found = {
+        "no_execution": F.col("_execution").isNull(),
+        "holiday": F.col("_holiday").isNotNull(),
+        "excluded_method": F.col("_excluded").isNotNull() | list_has_null
+        | (F.col("test_method").isNull() & (list_size > 0)),
+        "no_lob": F.col("_method").isNull() & ~(F.col("_recent") & F.col("_case").isNotNull()),
+    }
+    reason = F.coalesce(*[F.when(found[r] if r in found else F.col(r), F.lit(r)) for r in UNREPORTED_REASONS], F.lit("reported"))
+    return rows.select("run_id", "run_date", reason.alias("reason"))
+
+
+def unreported_runs(sources: Sources, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Run rows and distinct runs per day and outcome, to explain runs that the dashboard lacks."""
+    return run_outcomes(sources, config).groupBy("run_date", "reason").agg(
+        F.count(F.lit(1)).alias("run_rows"), F.count_distinct("run_id").alias("runs"))

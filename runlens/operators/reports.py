@@ -13,13 +13,18 @@ top-k merged at the end) and totals come from scalar subqueries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.functions.expressions import (
+    MICROS_PER_DAY,
+    calendar_age,
     ceil_div,
     first_token,
+    format_percent,
     has_text,
     icontains,
     micros_literal_ts,
@@ -466,3 +471,28 @@ def sla_breach_by_project(report_rows: DataFrame) -> DataFrame:
         F.count_distinct(F.when(breached, F.col("bug_id"))).cast("long").alias("breached_tickets"),
         _sum("failures").alias("failures"),
     )
+
+
+def release_readiness(test: DataFrame, as_of: dt.date) -> DataFrame:
+    """Go or no-go sheet: per build its pass rate, untriaged failures and open product bugs, worst build first.
+
+    ``oldest_bug_days`` counts calendar days (UTC) from the oldest open bug to
+    ``as_of``.  There is one row per build to put in order, however many runs
+    it had.
+    """
+    is_open = (F.col("bug_type") == F.lit(C.PRODUCT_BUGS)) & ~F.col("status").eqNullSafe(F.lit("Closed"))
+    created = F.date_from_unix_date(F.floor(F.unix_micros("_oldest") / F.lit(MICROS_PER_DAY)).cast("int"))
+    builds = test.groupBy("build_version").agg(
+        _sum("no_of_runs").alias("runs"),
+        _sum("no_of_passed_runs").alias("passed_runs"),
+        F.coalesce(F.sum(F.when(F.col("bug_type") == F.lit(C.NOT_TRIAGED), F.col("no_of_runs"))), F.lit(0)).alias("untriaged_runs"),
+        F.count_distinct(F.when(is_open, F.col("issue_key"))).alias("open_bugs"),
+        F.min(F.when(is_open, F.col("bug_creation_date"))).alias("_oldest"),
+    )
+    worst = Window.orderBy(F.col("passed_runs") / F.col("runs"), F.col("runs").desc(), F.col("build_version"))
+    sheet = builds.select(
+        F.row_number().over(worst).alias("pos"), "build_version", "runs", "passed_runs",
+        format_percent(rate("passed_runs", "runs")).alias("pass_rate"), "untriaged_runs", "open_bugs",
+        calendar_age(created.cast("string"), as_of).alias("oldest_bug_days"),
+    )
+    return order_report(sheet, ["pos"])

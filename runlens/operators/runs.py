@@ -23,6 +23,8 @@ Plan notes
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +42,6 @@ from runlens.sources.schemas import GRAIN_NAME, TEST_RUNS, rollup_keys
 RUN_COLUMNS = [f.name for f in TEST_RUNS.fields]
 
 
-def release_builds(runs: DataFrame, tokens=DEFAULT_CONFIG.release_tokens) -> DataFrame:
-    """Runs whose build version contains any release token (case-sensitive)."""
-    return runs.where(contains_any("build_version", tokens))
-
-
 def run_dimensions(runs: DataFrame) -> DataFrame:
     """Add ``exe_date`` (UTC date of ``created_at``) and ``app_platform`` (``APP PLATFORM``)."""
     return runs.select(
@@ -63,14 +60,38 @@ def created_between(runs: DataFrame, start: dt.date | None, end: dt.date | None)
     return runs
 
 
-def recent_ingest(runs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Runs ingested on or after as_of minus the look-back days (unparseable dates never match).
+def recently_ingested(config: ReportConfig = DEFAULT_CONFIG) -> Column:
+    """Ingested on or after as_of minus the look-back days (unparseable dates never match).
 
     The comparison as text, equal for dates in this form, is what the scan can skip old files by.
     """
     ingested = F.col("ingest_date")
-    return runs.where((ingested >= F.lit(config.lookback_start.isoformat()))
-                      & (F.try_to_date(ingested) >= F.lit(config.lookback_start)))
+    return (ingested >= F.lit(config.lookback_start.isoformat())) & (F.try_to_date(ingested) >= F.lit(config.lookback_start))
+
+
+def recent_ingest(runs: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Runs that were recently ingested."""
+    return runs.where(recently_ingested(config))
+
+
+def run_rules(config: ReportConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """What a reportable run must fulfil, by the reason given for runs that do not."""
+    return {
+        "not_final_retry": F.col("is_final_retry_group") == F.lit(True),
+        "framework": F.col("framework_type") == F.lit(config.framework),
+        "bundle": F.col("test_bundle_name").isin(list(config.bundles)),
+        "evicted": F.lower(F.col("failure_category_l2")) != F.lit(config.evicted_l2),
+        "too_old": F.col("created_at") >= F.lit(date_to_millis(config.floor_date)),
+        "not_release": contains_any("build_version", config.release_tokens),
+    }
+
+
+def execution_rules(config: ReportConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """What the execution of a reportable run must fulfil, by the reason given otherwise."""
+    return {
+        "aborted": F.col("state").isNotNull() & (F.col("state") != F.lit(config.aborted_state)),
+        "trigger": F.col("trigger_by") == F.lit(config.trigger),
+    }
 
 
 def eligible_runs(runs: DataFrame, executions: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -80,21 +101,8 @@ def eligible_runs(runs: DataFrame, executions: DataFrame, config: ReportConfig =
     automatically triggered execution that was not aborted, not evicted, on or
     after the floor date.  Repeated rows are kept.
     """
-    r = release_builds(
-        runs.where(
-            (F.col("is_final_retry_group") == F.lit(True))
-            & (F.col("framework_type") == F.lit(config.framework))
-            & F.col("test_bundle_name").isin(list(config.bundles))
-            & (F.lower(F.col("failure_category_l2")) != F.lit(config.evicted_l2))
-            & (F.col("created_at") >= F.lit(date_to_millis(config.floor_date)))
-        ),
-        config.release_tokens,
-    )
-    e = executions.where(
-        F.col("state").isNotNull()
-        & (F.col("state") != F.lit(config.aborted_state))
-        & (F.col("trigger_by") == F.lit(config.trigger))
-    ).select("execution_id")
+    r = runs.where(reduce(and_, run_rules(config).values()))
+    e = executions.where(reduce(and_, execution_rules(config).values())).select("execution_id")
     return run_dimensions(r.join(e, "execution_id", "inner"))
 
 

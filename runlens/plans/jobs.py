@@ -14,17 +14,18 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
-from runlens.operators import approx, audits, facets, facts, issues, reports, runs, trends, triage
+from runlens.operators import approx, audits, facets, facts, history, issues, reports, risk, runs, trends, triage
 from runlens.functions.lineage import checkpointed
 from runlens.operators.filters import DashboardFilter, apply_filter, date_bounds
 from runlens.plans import refresh, store
 from runlens.plans.dashboard import dashboard_datasets, stack_datasets
-from runlens.sources.load import Sources, load_sources, table_path
+from runlens.sources.load import Sources, load_run_retries, load_sources, table_path
 from runlens.streaming import runs as streaming
 from runlens.sources.schemas import TEST_RUNS
 
@@ -181,11 +182,17 @@ def latest_refresh(spark: SparkSession, source_dir: str, config: ReportConfig =
     return refresh.latest_refresh(store.read_refresh_log(spark, _store_root(spark, source_dir)))
 
 
-def fact_freshness(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
-    """Row count, latest execution date and load time of both stored facts, which are first loaded if there are none."""
+def _published_root(spark: SparkSession, source_dir: str, config: ReportConfig) -> str:
+    """The store root, with both facts loaded into it if it has none yet."""
     root = config.store_root or _store_root(spark, source_dir)
     if any(store.published_version(spark, root, grain) is None for grain in store.TABLES):
         refresh.refresh_facts(spark, _sources(spark, source_dir), root, config)
+    return root
+
+
+def fact_freshness(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Row count, latest execution date and load time of both stored facts, which are first loaded if there are none."""
+    root = _published_root(spark, source_dir, config)
     return refresh.fact_freshness(*(store.read_fact(spark, root, grain) for grain in ("test", "scenario")))
 
 
@@ -390,6 +397,27 @@ def sla_breach_by_project(spark: SparkSession, source_dir: str, config: ReportCo
     return reports.sla_breach_by_project(bug_report(spark, source_dir, config))
 
 
+def release_readiness(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                      flt: DashboardFilter | None = None) -> DataFrame:
+    """Go or no-go sheet per build from the published facts, worst build first; loads them if there are none."""
+    root = _published_root(spark, source_dir, config)
+    flt = flt or DashboardFilter.default_window(config)
+    return reports.release_readiness(_test_window(spark, source_dir, replace(config, store_root=root), flt),
+                                     flt.end or config.as_of)
+
+
+def restated_results(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
+                     previous: dt.date | None = None) -> DataFrame:
+    """Past results that changed since the refresh of ``previous``, by default the day before ``as_of``."""
+    s = _sources(spark, source_dir)
+    previous = previous or config.as_of - dt.timedelta(days=1)
+    known = replace(s, test_runs=s.test_runs.where(F.col("ingest_date") <= F.lit(previous.isoformat())))
+    before, after = (
+        store.conform_fact(facts.build_fact(state, "test", config, with_rank=False), "test", None).drop("last_updated")
+        for state in (known, s))
+    return history.restated_results(before, after)
+
+
 def dashboard(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG,
               flt: DashboardFilter | None = None) -> DataFrame:
     """Every dashboard dataset under the default window, stacked as (dataset, row as JSON)."""
@@ -440,6 +468,29 @@ def unknown_ticket_runs(spark: SparkSession, source_dir: str, config: ReportConf
                                       s.issue_changelog, s.issues)
 
 
+def unreported_runs(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Run rows per day that reached the test fact, or the rule that kept them out."""
+    return audits.unreported_runs(_sources(spark, source_dir), config)
+
+
+def time_to_triage(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Per ticket, days from the first failure of its tests to the first failed run that carries it."""
+    s = _sources(spark, source_dir)
+    return history.time_to_triage(runs.eligible_runs(s.test_runs, s.test_executions, config), s.issue_changelog, s.issues)
+
+
+def recurring_closed_tickets(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Closed issues that failed runs still carry after their resolution."""
+    s = _sources(spark, source_dir)
+    return history.recurring_closed_tickets(
+        runs.eligible_runs(s.test_runs, s.test_executions, config), s.issue_changelog, s.issues)
+
+
+def retry_recovery(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Per test, how often a re-run rescues a failure."""
+    return history.retry_recovery(_sources(spark, source_dir).test_runs, load_run_retries(spark, source_dir))
+
+
 def late_arrivals(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Distinct eligible runs per ingestion delay, flagging delays beyond the look-back."""
     return audits.late_arrivals(_eligible(spark, source_dir, config), config.lookback_days)
@@ -536,6 +587,23 @@ def triage_category_model(spark: SparkSession, source_dir: str, config: ReportCo
     return triage.predict_triage(trained.model, rows)
 
 
+def failure_risk(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG, held_out_days: int = 7) -> DataFrame:
+    """Every test and platform by its chance to fail the next run, riskiest first.
+
+    The last ``held_out_days`` days measure how well risks learned before them
+    rank failed above passed runs; the figure goes to the refresh log with the
+    folder of the stored risks, which are learned from all days.
+    """
+    finished = checkpointed(risk.finished_runs(_eligible(spark, source_dir, config)))
+    tried, quality = risk.hold_out_quality(finished, config.as_of - dt.timedelta(days=held_out_days - 1))
+    root = _store_root(spark, source_dir)
+    path = f"{root}/models/failure_risk-{uuid.uuid4().hex}"
+    risk.learn_failure_risk(finished).write.parquet(path)
+    store.append_log(spark, root, [(
+        "failure_risk", dt.datetime.now(dt.timezone.utc), 0, "success", f"ranking={quality} failed_runs={tried} risks={path}")])
+    return risk.riskiest_first(spark.read.parquet(path))
+
+
 def ticket_suggestion(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Most likely existing issue for each untriaged failed run, from past ticketed failures."""
     s = _sources(spark, source_dir)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.sources.schemas import SOURCE_SCHEMAS
+from runlens.sources.schemas import RUN_RETRIES, SOURCE_SCHEMAS
 
 
 def table_path(location: str, name: str) -> str:
@@ -44,3 +44,8 @@ class Sources:
 def load_sources(spark: SparkSession, location: str) -> Sources:
     """Scan all eleven sources under ``location``."""
     return Sources(**{name: read_table(spark, location, name) for name in SOURCE_SCHEMAS})
+
+
+def load_run_retries(spark: SparkSession, location: str) -> DataFrame:
+    """Links from a re-run to the run that it retries; the facts do not need them."""
+    return spark.read.schema(RUN_RETRIES).parquet(table_path(location, "run_retries"))

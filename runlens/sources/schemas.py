@@ -36,6 +36,7 @@ PROJECTS = _struct(("project_id", L), ("project_key", S), ("project_name", S), (
 ISSUE_PLATFORM_COUNTS = _struct(("issue_key", S), ("no_of_platforms", L))
 HOLIDAYS = _struct(("holiday_date", S))
 EXCLUDED_METHODS = _struct(("test_method", S))
+RUN_RETRIES = _struct(("run_id", S), ("retried_run_id", S))
 
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "test_runs": TEST_RUNS,

@@ -24,7 +24,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 def _duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_SCHEMAS:
+    for name in (*SOURCE_SCHEMAS, "run_retries"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 

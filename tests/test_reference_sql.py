@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from runlens.operators import fact_sql as FS
+from runlens.operators import history_sql as HS
 from runlens.operators import report_sql as RS
 from runlens.plans import jobs
 
@@ -66,6 +67,12 @@ CASES = {
     "streaming_run_dedup": RS.STREAMING_RUN_DEDUP_SQL,
     "streaming_ticket_first_seen": RS.STREAMING_TICKET_FIRST_SEEN_SQL,
     "ticket_clusters": RS.TICKET_CLUSTERS_SQL,
+    "release_readiness": HS.RELEASE_READINESS_SQL,
+    "time_to_triage": HS.TIME_TO_TRIAGE_SQL,
+    "retry_recovery": HS.RETRY_RECOVERY_SQL,
+    "unreported_runs": HS.UNREPORTED_RUNS_SQL,
+    "restated_results": HS.RESTATED_RESULTS_SQL,
+    "recurring_closed_tickets": HS.RECURRING_CLOSED_TICKETS_SQL,
 }
 
 
@@ -75,5 +82,7 @@ def test_query_matches_reference_sql(spark, duck, sf_dir, name):
 
 
 def test_reference_sql_also_holds_on_the_odd_tables(spark, odd_duck, odd_dir):
-    for name in ("build_test_fact", "build_scenario_fact", "kpi_summary", "cross_filtered_facets", "bug_report"):
+    for name in ("build_test_fact", "build_scenario_fact", "kpi_summary", "cross_filtered_facets", "bug_report",
+                 "release_readiness", "time_to_triage", "retry_recovery", "unreported_runs", "restated_results",
+                 "recurring_closed_tickets"):
         assert_same_rows(jobs.JOBS[name](spark, odd_dir), odd_duck, CASES[name])
