@@ -3,6 +3,12 @@
 Each stage takes what the stage before it kept.  ``run`` writes every stage's
 result to the shared checkpoint folder, so a lost executor or a later stage
 never repeats the stages before it.
+
+Columns that the stages do not know pass through, but for ``shard``, which the
+last stage sets.  Documents without an id are left out, as nothing could name
+them later; those with a null, empty or blank text fail the quality rules.
+Rows that repeat an id are one document: the near-duplicate stage keeps one.
+No documents in give no documents out.
 """
 
 from __future__ import annotations
@@ -42,9 +48,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's target weight asks for, at most twice."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    return docs.join(copies, "doc_id").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("n")).where("n > 0")
+    each = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "n"))).select("doc_id")
+    return docs.join(each, "doc_id").select(docs.columns)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
