@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runlens.llm.decontamination import find_leaks
 from runlens.llm.licenses import scan_licenses
+from runlens.llm.main_text import extract_main_text
 from runlens.llm.mixing import mix_sources
 from runlens.llm.near_duplicates import group_near_duplicates
 from runlens.llm.quality import judge_quality
 from runlens.llm.repeated_lines import remove_repeated_lines
 from runlens.llm.repeated_spans import remove_repeated_spans
 from runlens.llm.sharding import shard_manifest
+from runlens.llm.source_divergence import audit_sources
+from runlens.llm.token_alignment import align_tokens
 from runlens.llm.token_counts import count_tokens
 
 N_SHARDS = 24
 TOKENIZER_FILE = "piece_bpe_32k.model"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,3 +72,20 @@ def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_without_copied_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without strings of 50 bytes that an earlier document has."""
     return remove_repeated_spans(_table(spark, source_dir, "documents")).drop("kept")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every web page, to make documents of it."""
+    return extract_main_text(_table(spark, source_dir, "pages"))
+
+
+def token_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two models match in every document, to carry weights or labels from one to the other."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, source_dir, "documents"),
+                        os.path.join(folder, BYTE_TOKENIZER_FILE), os.path.join(folder, TOKENIZER_FILE))
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, to find odd or redundant ones."""
+    return audit_sources(_table(spark, source_dir, "documents"))
