@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 BLOCK_CHARACTERS = 16_000_000
 """Benchmark text searched for in one pass over the documents; it bounds what is broadcast."""
-SHORTEST_ITEM = 40
-"""Items with fewer characters occur in honest text too and are not searched for."""
+SHORTEST_EDITED = 40
+"""Items with fewer characters must be found word for word, as a few edits make honest text of them."""
 
 
 def normalise(text: str) -> str:
@@ -25,6 +25,15 @@ def pieces_of(item: str, edits: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def allowed_edits(item: str, edit_share: float) -> int:
+    return int(len(item) * edit_share) if len(item) >= SHORTEST_EDITED else 0
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit runs over either end of a part of the text."""
+    return not (start and text[start - 1 : start + 1].isalnum() or end < len(text) and text[end - 1 : end + 1].isalnum())
+
+
 def edit_distance_within(pattern: str, text: str) -> tuple[int, int]:
     """Smallest edit distance between ``pattern`` and any part of ``text``, and where that part ends.
 
@@ -62,8 +71,11 @@ def find_leaks(
     An item is contained if some part of the document is at most
     ``edit_share`` of the item's length away in edits of single characters.
     Case and white space are ignored.  ``end`` is where that part ends in the
-    document's normalised text.  Null and short items match nothing, null and
-    empty documents contain nothing, and repeated rows give repeated results.
+    document's normalised text.  Items under ``SHORTEST_EDITED`` characters
+    count only as whole words without edits; ``n_characters`` tells them apart.
+    Null and blank items match nothing, null and empty documents contain
+    nothing, and repeated rows give repeated results.  Documents are searched
+    whole, one at a time.
 
     The benchmark goes to all tasks in blocks of bounded size, one pass over
     the documents for each.  Documents stay in their task: an automaton finds
@@ -84,8 +96,8 @@ def find_leaks(
             wanted = [(item, normalise(whole)) for item, whole in shared.value]
             places: dict[str, list[tuple[int, int]]] = {}
             for number, (_, whole) in enumerate(wanted):
-                if len(whole) >= SHORTEST_ITEM:
-                    for offset, piece in pieces_of(whole, int(len(whole) * edit_share)):
+                if whole:
+                    for offset, piece in pieces_of(whole, allowed_edits(whole, edit_share)):
                         places.setdefault(piece, []).append((number, offset))
             automaton = ahocorasick.Automaton()
             for piece, where in places.items():
@@ -100,10 +112,12 @@ def find_leaks(
                     for end, (length, where) in automaton.iter(document) if places else ():
                         for number, offset in where:
                             item = wanted[number][1]
-                            edits = int(len(item) * edit_share)
+                            edits = allowed_edits(item, edit_share)
                             start = end + 1 - length - offset - edits
                             if (number, start) in compared or number in best and not best[number][0]:
                                 continue
+                            if len(item) < SHORTEST_EDITED and not whole_words(document, start, end + 1):
+                                continue
                             compared.add((number, start))
                             stop, start = start + len(item) + 2 * edits, max(0, start)
                             distance, at = edit_distance_within(item, document[start:stop])

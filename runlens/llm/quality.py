@@ -120,7 +120,7 @@ def judge_quality(
     docs: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05,
     key: str = "doc_id", stratum: str = "lang", text: str = "text",
 ) -> DataFrame:
-    """Features and verdict for each row of ``docs``: the key, ``FEATURES``, ``base_failed``, ``kept``.
+    """Features and verdict for each row of ``docs``: the key, the counts, ``base_failed``, ``kept``, ``score``.
 
     ``base_failed`` holds for under 20 words or over 30% of words in repeated
     runs.  Of the rest, a document is rejected if its score reaches the cutoff
@@ -155,5 +155,5 @@ def judge_quality(
     rejected = F.col("_step") >= F.round(F.col("_cutoff") * CUTOFFS)
     return scored.join(cutoffs, "_stratum", "left").select(
         F.col("_key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "score", "base_failed", (~F.col("base_failed") & ~F.coalesce(rejected, F.lit(False))).alias("kept"),
+        "base_failed", (~F.col("base_failed") & ~F.coalesce(rejected, F.lit(False))).alias("kept"), "score",
     )

@@ -127,6 +127,36 @@ def test_leaks_with_edits_are_found(spark, docs, empty, texts):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame(
+        [(1, "So: what is the\n capital of Peru?"), (2, "What is the capitol of Peru?"), (3, "somewhat is the capital of Peruvians"),
+         (4, "Is it 42?"), (5, "It is 423")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "What is the capital of Peru"), (2, "42"), (3, " "), (4, None)], "item_id long, text string")
+    found = decontamination.find_leaks(docs, bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["distance"], r["n_characters"]) for r in found) == [(1, 1, 0, 27), (4, 2, 0, 2)]
+
+
+def test_leaks_equal_comparing_everywhere(spark):
+    rng = random.Random(8)
+    items = {i: _sentence(rng, n).lower() for i, n in enumerate((3, 8, 12, 20, 30))}
+    docs = {}
+    for i in range(60):
+        letters = list(items[i % 5])
+        for _ in range(rng.randint(0, len(letters) // 12)):
+            letters[rng.randrange(len(letters))] = rng.choice(["", "q", "zz"])
+        docs[i] = f"{_sentence(rng, 5)} {''.join(letters)} {_sentence(rng, 5)}"
+    expected = set()
+    for i, text in docs.items():
+        whole = decontamination.normalise(text)
+        for number, item in items.items():
+            edits = decontamination.allowed_edits(item, 0.07)
+            if edits and decontamination.edit_distance_within(item, whole)[0] <= edits or f" {item} " in f" {whole} ":
+                expected.add((i, number))
+    frames = [spark.createDataFrame(list(rows.items()), f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(*frames).collect()}
+    assert found == expected and len({i for i, _ in found}) < len(docs)
+
+
 def test_edit_distance_equals_the_full_table():
     rng = random.Random(2)
     for _ in range(500):
@@ -186,6 +216,24 @@ def test_repeated_lines_keep_the_first_copy(docs, empty, texts):
     assert repeated_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_of_any_length_go(spark):
+    rng = random.Random(3)
+    lines = ["Home", "About us", "Terms of use", "", "  ", "home", *(_sentence(rng, 4) for _ in range(15))]
+    texts = {i: "\n".join(rng.choices(lines, k=rng.randint(0, 8))) for i in range(60)}
+    frame = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    seen = set()
+    for i, row in sorted(_by_id(repeated_lines.remove_repeated_lines(frame)).items()):
+        left = []
+        for line in texts[i].split("\n"):
+            name = " ".join(line.lower().split())
+            if name and name not in seen:
+                left.append(line)
+                seen.add(name)
+        assert row["text"].split() == " ".join(left).split(), i
+    kept = _by_id(repeated_lines.remove_repeated_lines(frame, shortest_line=3))
+    assert sum(row["text"].lower().count("home") for row in kept.values()) == sum(t.lower().count("home") for t in texts.values())
+
+
 def test_repeated_spans_equal_brute_force(docs, empty, texts):
     found, seen = _by_id(repeated_spans.remove_repeated_spans(docs)), set()
     for i, text in sorted(texts.items()):
