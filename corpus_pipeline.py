@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.lineage import shared_checkpoint_dir
-from runlens.llm.decontamination import find_leaks
+from runlens.llm.decontamination import SHORTEST_EDITED, find_leaks
 from runlens.llm.mixing import mix_sources
 from runlens.llm.near_duplicates import group_near_duplicates
 from runlens.llm.quality import judge_quality
@@ -41,8 +41,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that contain no benchmark item; items that are too short to tell from honest text don't count."""
+    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where(F.col("n_characters") >= SHORTEST_EDITED)
     return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
