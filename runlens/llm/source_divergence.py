@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import IllegalArgumentException
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +16,6 @@ from runlens.functions.lineage import checkpointed
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 """ASCII characters that aren't letters; everything else belongs to terms."""
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LARGEST_VOCABULARY = 2**31 - 1
 
 
@@ -28,14 +31,27 @@ def distance(p: str, q: str) -> Column:
     return F.call_function("div", (F.col(p) - F.col(q)) * (F.col(p) - F.col(q)), F.col(p) + F.col(q))
 
 
+def _marked_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each text, each followed by a zero character and its language in hexadecimal digits.
+
+    Text that begins or ends between terms gives an empty term there.
+    """
+    for batch in batches:
+        for lang in pc.unique(batch.column(0)):
+            rows = batch.filter(pc.equal(batch.column(0), lang))
+            mark = "\0" + lang.as_py().encode().hex()
+            text = pc.replace_substring_regex(pc.ascii_lower(rows.column(2)), BETWEEN_TERMS, mark + " ")
+            terms = pc.split_pattern(pc.binary_join_element_wise(text, mark, ""), " ")
+            yield pa.record_batch([rows.column(1), terms], names=["source", "terms"])
+
+
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """``(lang, source, term, count)`` of the terms that ``min_docs`` documents of their language have.
 
     The counts are sums of the documents' sparse count vectors.  One
     vectoriser serves all languages, as each term carries its language.
     """
-    words = F.filter(F.split(F.translate("text", UPPER, LOWER), BETWEEN_TERMS), lambda word: word != "")
-    terms = docs.select("lang", "source", F.transform(words, lambda word: F.concat(word, F.lit("\0"), "lang")).alias("terms"))
+    terms = docs.select("lang", "source", "text").mapInArrow(_marked_terms, "source string, terms array<string>")
     vectoriser = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=LARGEST_VOCABULARY)
     try:
         model = vectoriser.fit(terms)
@@ -46,10 +62,12 @@ def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     vocabulary = docs.sparkSession.createDataFrame(
         pd.DataFrame({"index": range(len(model.vocabulary)), "term": model.vocabulary}), "index int, term string")
     vector = F.unwrap_udt("vector")
+    word, lang = F.substring_index("term", "\0", 1), F.decode(F.unhex(F.substring_index("term", "\0", -1)), "UTF-8")
     return (
-        model.transform(terms).select("lang", "source", F.inline(F.arrays_zip(vector["indices"], vector["values"])))
-        .groupBy("lang", "source", F.col("indices").alias("index")).agg(F.sum("values").cast("long").alias("count"))
-        .join(vocabulary, "index").select("lang", "source", F.substring_index("term", "\0", 1).alias("term"), "count")
+        model.transform(terms).select("source", F.inline(F.arrays_zip(vector["indices"], vector["values"])))
+        .groupBy(F.col("indices").alias("index"), "source").agg(F.sum("values").cast("long").alias("count"))
+        .join(vocabulary, "index").select(lang.alias("lang"), "source", word.alias("term"), "count")
+        .where(F.col("term") != "")
     )
 
 
