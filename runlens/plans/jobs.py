@@ -186,7 +186,9 @@ def _published_root(spark: SparkSession, source_dir: str, config: ReportConfig)
     """The store root, with both facts loaded into it if it has none yet."""
     root = config.store_root or _store_root(spark, source_dir)
     if any(store.published_version(spark, root, grain) is None for grain in store.TABLES):
-        refresh.refresh_facts(spark, _sources(spark, source_dir), root, config)
+        result = refresh.refresh_facts(spark, _sources(spark, source_dir), root, config)
+        if result.outcome != "success":
+            raise RuntimeError(f"the facts could not be loaded: {[row['status'] for row in result.log.collect()]}")
     return root
 
 

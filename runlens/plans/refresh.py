@@ -2,14 +2,13 @@
 
 ``refresh_facts`` is the scheduled entry point: it rebuilds both facts from
 the sources, publishes each one independently (one failing does not block
-the other) and logs every attempt.  ``incremental_refresh`` brings the test
-fact up to date by writing only the execution dates whose rows changed.
+the other) and logs every attempt.  ``incremental_refresh`` brings a fact up
+to date by rebuilding only the execution dates whose inputs changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.functions.lineage import checkpointed
 from runlens.operators.facts import build_fact
-from runlens.operators.runs import eligible_runs
-from runlens.plans import store
+from runlens.operators.runs import created_between, eligible_runs
+from runlens.plans import changes, store
 from runlens.sources.load import Sources
 
 
@@ -55,14 +54,12 @@ def refresh_facts(
     own Spark jobs), each published on its own, so one failure does not block
     the other.  Eligible runs are scanned once and kept (memory, spilling to
     disk) for both grains; a lost executor only recomputes its cached blocks.
-    Log appends are serialised: concurrent appends to one Parquet folder would
-    share a temporary commit folder.
+    The log rows are appended together at the end, each with the outcome of the
+    whole refresh (success, partial or failed) in its details.
     """
     eligible = eligible_runs(sources.test_runs, sources.test_executions, config).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    lock = threading.Lock()
-
     def attempt(grain: str) -> tuple:
         try:
             loaded_at = _now()
@@ -72,8 +69,6 @@ def refresh_facts(
                    f"published snapshot {result.version}")
         except Exception as exc:  # every failure is logged; the other fact is unaffected
             row = (store.TABLES[grain], _now(), 0, f"error: {exc}", type(exc).__name__)
-        with lock:
-            store.append_log(spark, root, [row])
         return row
 
     try:
@@ -82,8 +77,7 @@ def refresh_facts(
     finally:
         eligible.unpersist()
     outcome = _outcome([r[3] for r in rows])
-    log = spark.createDataFrame(rows, store.REFRESH_LOG)
-    return RefreshResult(outcome, log)
+    return RefreshResult(outcome, store.append_log(spark, root, [(*r[:4], f"{outcome} refresh: {r[4]}") for r in rows]))
 
 
 def _compare_rows(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -111,32 +105,46 @@ def incremental_refresh(
     config: ReportConfig = DEFAULT_CONFIG,
     grain: str = "test",
 ) -> RefreshResult:
-    """Bring a stored fact up to date, writing only execution dates whose rows changed.
-
-    The fact is recomputed from the current sources (late runs and re-triaged
-    issues can change any past day) and compared with the published rows.
-    Changed dates are written to a new folder and published together, so
-    readers see the old or the new table.  Rows that did not change keep their
-    load time, also on a changed date.  Rerunning after a stop yields the same
-    table, because the comparison is against what is published.
+    """Bring a stored fact up to date, reading and writing only execution dates whose inputs changed.
+
+    Digests saved with the published fact tell on which dates runs, issues,
+    catalogs or holidays changed (see :mod:`runlens.plans.changes`).  The fact
+    is rebuilt for those dates alone and compared with the published rows.
+    Rows that did not change keep their load time, also on a changed date.  A
+    fact without digests is compared as a whole once.
+
+    Changed dates are written to a new folder and published together with the
+    new digests, so readers see the old or the new table, and rerunning after
+    a stop yields the same table.
     """
     loaded_at = _now()
-    new = store.conform_fact(build_fact(sources, grain, config, with_rank=False), grain, None)
-    if store.published_version(spark, root, grain) is None:
-        result = store.write_snapshot(new.withColumn("last_updated", F.lit(loaded_at)), root, grain)
+    loaded = store.published_version(spark, root, grain) is not None
+    now, dates = changes.input_digests(
+        sources, config, store.read_inputs(spark, root, grain, changes.INPUT_SCHEMAS) if loaded else None)
+    inputs = store.save_inputs(now, root, grain)
+    eligible = None if dates is None else eligible_runs(
+        created_between(sources.test_runs, min(dates, default=None), max(dates, default=None)), sources.test_executions, config
+    ).where(F.col("exe_date").isin(dates))
+    new = store.conform_fact(build_fact(sources, grain, config, eligible=eligible, with_rank=False), grain, None)
+    if not loaded:
+        result = store.write_snapshot(new.withColumn("last_updated", F.lit(loaded_at)), root, grain, inputs=inputs)
         written, details = result.rows_written, f"first load, snapshot {result.version}"
     else:
-        compared = checkpointed(_compare_rows(new, store.read_fact(spark, root, grain)))
-        changes = compared.where(F.col("is_new") != F.col("is_old")).select("exe_date").distinct()
-        dates = [r["exe_date"] for r in changes.collect()]  # one value per day at most
-        if dates:
-            rows = compared.where(F.col("is_new") & F.col("exe_date").isin(dates)).drop("is_new", "is_old")
+        old = store.read_fact(spark, root, grain)
+        compared = None if dates == [] else checkpointed(
+            _compare_rows(new, old if dates is None else old.where(F.col("exe_date").isin(dates))))
+        changed = [] if compared is None else [  # one value per day at most
+            r["exe_date"] for r in compared.where(F.col("is_new") != F.col("is_old")).select("exe_date").distinct().collect()]
+        if changed:
+            rows = compared.where(F.col("is_new") & F.col("exe_date").isin(changed)).drop("is_new", "is_old")
             result = store.write_snapshot(
                 rows.withColumn("last_updated", F.coalesce("last_updated", F.lit(loaded_at).cast("timestamp"))),
-                root, grain, keep=store.parts_without(spark, root, grain, dates))
-            written, details = result.rows_written, f"replaced {len(dates)} dates, snapshot {result.version}"
+                root, grain, keep=store.parts_without(spark, root, grain, changed), inputs=inputs)
+            written, details = result.rows_written, f"replaced {len(changed)} dates, snapshot {result.version}"
         else:
+            store.publish_again(spark, root, grain, inputs)
             written, details = 0, "no changes"
+        details += "; all dates compared" if dates is None else f"; {len(dates)} dates read"
     row = (store.TABLES[grain], _now(), written, "success", details)
     return RefreshResult("success", store.append_log(spark, root, [row]))
 

@@ -3,6 +3,7 @@
 Layout under a store root (a folder on shared storage)::
 
     <root>/<table>/snapshots/version=<version>/exe_date=YYYY-MM-DD/part-*.parquet
+    <root>/<table>/inputs/<name>/        digests of the inputs that a publication was made from
     <root>/<table>/published/            one row per publication (append only)
     <root>/refresh_log/                  one row per refresh attempt (append only)
 
@@ -27,7 +28,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -37,7 +38,7 @@ from runlens.sources.schemas import REFRESH_LOG, stored_fact_schema
 TABLES = {"test": "test_fact", "scenario": "scenario_fact"}
 # ``parts`` lists the folders that make up the table and which dates to take from each (NULL: all).
 PUBLISHED_SCHEMA = ("version string, published_at timestamp, rows_written bigint, "
-                    "parts array<struct<version: string, dates: array<date>>>")
+                    "parts array<struct<version: string, dates: array<date>>>, inputs string")
 
 
 def default_store_root(spark: SparkSession, source_location: str | None = None) -> str:
@@ -118,6 +119,34 @@ def parts_without(spark: SparkSession, root: str, grain: str, dates: list[dt.dat
     return [(r["version"], sorted(r["dates"])) for r in left.collect()]
 
 
+def read_inputs(spark: SparkSession, root: str, grain: str, schemas: dict[str, str]) -> dict[str, DataFrame] | None:
+    """The tables saved by :func:`save_inputs` for the newest publication, or None if it has none."""
+    latest = _publication(spark, root, grain)
+    if latest is None or latest["inputs"] is None:
+        return None
+    folder = f"{_table_dir(root, grain)}/inputs/{latest['inputs']}"
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in schemas.items()}
+
+
+def save_inputs(tables: dict[str, DataFrame], root: str, grain: str) -> str:
+    """Write what a publication is made from; nothing reads it before a publication names it."""
+    name = uuid.uuid4().hex
+    for table, rows in tables.items():
+        rows.coalesce(1).write.mode("errorifexists").parquet(f"{_table_dir(root, grain)}/inputs/{name}/{table}")
+    return name
+
+
+def publish_again(spark: SparkSession, root: str, grain: str, inputs: str) -> None:
+    """Publish the same rows as made from newer inputs."""
+    latest = _publication(spark, root, grain)
+    _append_publication(spark, root, grain, (
+        latest["version"], dt.datetime.now(dt.timezone.utc), 0, latest["parts"], inputs))
+
+
+def _append_publication(spark: SparkSession, root: str, grain: str, row: tuple) -> None:
+    spark.createDataFrame([row], PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{_table_dir(root, grain)}/published")
+
+
 @dataclass(frozen=True)
 class SnapshotResult:
     version: str
@@ -126,26 +155,22 @@ class SnapshotResult:
 
 
 def write_snapshot(fact_rows: DataFrame, root: str, grain: str,
-                   keep: list[tuple[str, list[dt.date]]] | None = None) -> SnapshotResult:
+                   keep: list[tuple[str, list[dt.date]]] | None = None, inputs: str | None = None) -> SnapshotResult:
     """Write stored fact rows as a new snapshot, then publish it.
 
     ``keep`` names older folders, with dates, that stay part of the table (see
-    :func:`parts_without`).  Duplicated rows are kept.  The row count is observed during the write, so
+    :func:`parts_without`), ``inputs`` the saved tables that the rows were made
+    from (see :func:`save_inputs`).  Duplicated rows are kept.  The row count comes from the written files' footers, so
     the data is scanned once.
     """
     spark = fact_rows.sparkSession
     now = dt.datetime.now(dt.timezone.utc)
     version = f"{now.strftime('%Y%m%dT%H%M%S%fZ')}-{uuid.uuid4().hex[:8]}"
     path = f"{_table_dir(root, grain)}/snapshots/version={version}"
-    obs = Observation(f"rows_{grain}_{version}")
-    observed = fact_rows.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _layout(observed).write.mode("errorifexists").partitionBy("exe_date").parquet(path)
-    rows = int(obs.get["rows"])
+    _layout(fact_rows).write.mode("errorifexists").partitionBy("exe_date").parquet(path)
+    rows = spark.read.schema(stored_fact_schema(grain)).parquet(path).count()
     published_at = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame(
-        [(version, published_at, rows, [*(keep or []), (version, None)])], PUBLISHED_SCHEMA).coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{_table_dir(root, grain)}/published")
+    _append_publication(spark, root, grain, (version, published_at, rows, [*(keep or []), (version, None)], inputs))
     return SnapshotResult(version, rows, published_at)
 
 

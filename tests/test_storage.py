@@ -12,7 +12,7 @@ from compare import spark_rows
 from runlens.config import DEFAULT_CONFIG
 from runlens.operators.facts import build_fact
 from runlens.operators.filters import DashboardFilter
-from runlens.plans import jobs, refresh, store
+from runlens.plans import changes, jobs, refresh, store
 from runlens.sources.load import load_sources
 from runlens.sources.schemas import TEST_RUNS, stored_fact_schema
 
@@ -113,6 +113,8 @@ def test_incremental_refresh_stamps_only_changed_rows(spark, sf_dir, scratch, mo
         [(d1, "a", 2), (d1, "b", 1), (d1, "b", 1), (d1, "b", 1), (d2, "c", 1)],
     ])
     monkeypatch.setattr(refresh, "build_fact", lambda *args, **kwargs: spark.createDataFrame(next(states), columns))
+    monkeypatch.setattr(changes, "input_digests", lambda *args: ({}, None))
+    monkeypatch.setattr(changes, "INPUT_SCHEMAS", {})
     refresh.incremental_refresh(spark, None, scratch)
     first = store.read_fact(spark, scratch, "test").agg(F.max("last_updated")).first()[0]
     refresh.incremental_refresh(spark, None, scratch)
