@@ -7,6 +7,7 @@ whole-stage code generation; none needs a Python UDF.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -62,14 +63,9 @@ def contains_any(c: str | Column, needles: Iterable[str]) -> Column:
     return out if out is not None else F.lit(False)
 
 
-def escape_like(term: str) -> str:
-    """Escape a literal for use inside a LIKE pattern (backslash is the escape)."""
-    return term.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-
-
 def icontains(c: str | Column, term: str) -> Column:
-    """Substring test ignoring ASCII case; ``%`` and ``_`` in ``term`` are literal."""
-    return col(c).ilike(f"%{escape_like(term)}%")
+    """Substring test ignoring the case of A to Z alone; all characters of ``term`` are literal."""
+    return col(c).rlike("(?i)" + re.escape(term))
 
 
 def first_token(c: str | Column, tokens: Iterable[str], default: str) -> Column:

@@ -2,17 +2,16 @@
 
 Cross-filtered facets count each dimension's values under every active
 filter except the dimension's own, so picking a value never hides its
-siblings.  All facets of one fact are computed in a single pass: each row is
-exploded into one ``(facet, value, keep)`` entry per facet, where ``keep`` is
-the AND of the other dimensions' predicates, and one aggregation counts the
-kept entries.  The explode multiplies rows by the number of facets (ten)
-before a map-side partial count, so the shuffle carries at most one partial
-count per (facet, value) and task.
+siblings.  All facets of one fact are computed in a single pass: a row that
+meets every filter counts for all facets, a row that fails one filter counts
+for that dimension's facet alone, and others stop at once.  Entries are
+counted before the shuffle, which carries at most one partial count per
+(facet, value) and task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
@@ -27,29 +26,24 @@ TEST_FACETS = ("release", "build_version", "automation_lob", "app_platform", "os
 SCENARIO_FACETS = ("scenarioname",)
 
 
-def _and(preds: list[Column | None]) -> Column:
-    out = F.lit(True)
-    for p in preds:
-        if p is not None:
-            out = out & p
-    return out
-
-
 def _facet_entries(rows: DataFrame, facets: tuple[str, ...], flt: DashboardFilter, grain: str,
                    config: ReportConfig) -> DataFrame:
-    dims = [d for d, (_, grains) in DIMENSIONS.items() if grain in grains]
-    preds = {d: dimension_predicate(flt, d) for d in dims}
-    entries = []
-    for facet in facets:
-        value = release_bucket(config) if facet == "release" else F.col(DIMENSIONS[facet][0])
-        keep = _and([p for d, p in preds.items() if d != facet])
-        entries.append(F.struct(F.lit(facet).alias("facet"), value.cast("string").alias("value"), keep.alias("keep")))
+    failed, only_failed = F.lit(0), F.lit(0)
+    for dim, (_, grains) in DIMENSIONS.items():
+        met = dimension_predicate(flt, dim) if grain in grains else None
+        if met is not None:
+            fails = F.when(met, 0).otherwise(1)
+            failed += fails
+            only_failed += fails * (facets.index(dim) + 1 if dim in facets else 0)
+    entries = F.array(*[
+        F.struct(F.lit(facet).alias("facet"),
+                 (release_bucket(config) if facet == "release" else F.col(DIMENSIONS[facet][0])).cast("string").alias("value"))
+        for facet in facets])
     return (
-        rows.where(base_predicate(flt, config))
-        .select(F.explode(F.array(*entries)).alias("e"))
-        .where(F.col("e.keep") & F.col("e.value").isNotNull())
-        .groupBy(F.col("e.facet").alias("facet"), F.col("e.value").alias("value"))
-        .agg(F.count(F.lit(1)).cast("long").alias("n"))
+        rows.where(base_predicate(flt, config) & ((failed == 0) | (failed == 1) & (only_failed > 0)))
+        .select(F.inline(F.when(failed == 0, entries).otherwise(F.array(F.get(entries, only_failed - 1)))))
+        .where(F.col("value").isNotNull())
+        .groupBy("facet", "value").agg(F.count(F.lit(1)).cast("long").alias("n"))
     )
 
 

@@ -200,27 +200,27 @@ def _measures(runs: Column) -> list[Column]:
     ]
 
 
+def runs_by_key(branch_rows: DataFrame, grain: str) -> DataFrame:
+    """Catalog-branch rows as the 17 rollup keys and the run id.
+
+    At test grain the name key is the test method; at scenario grain it is
+    the catalog scenario.
+    """
+    source = {GRAIN_NAME[grain]: "test_method" if grain == "test" else "scenarioname", "bug_id": "ticket_id"}
+    return branch_rows.select(*[F.col(source.get(k, k)).alias(k) for k in rollup_keys(grain)], "run_id")
+
+
 def rollup_runs(branch_rows: DataFrame, grain: str, with_run_list: bool | None = None) -> DataFrame:
     """Distinct-run counts per group of the 17 rollup keys.
 
     ``branch_rows`` are catalog-branch rows (see :func:`catalog_branches`).
-    At test grain the name key is the test method; at scenario grain it is
-    the catalog scenario.  ``run_uuids`` (test grain by default) lists the
+    ``run_uuids`` (test grain by default) lists the
     group's run ids sorted, repeats kept.
     """
-    name = GRAIN_NAME[grain]
     if with_run_list is None:
         with_run_list = grain == "test"
-    source_name = "test_method" if grain == "test" else "scenarioname"
-    keyed = branch_rows.select(
-        *[
-            (F.col(source_name) if k == name else F.col("ticket_id") if k == "bug_id" else F.col(k)).alias(k)
-            for k in rollup_keys(grain)
-        ],
-        "run_id",
-    )
     keys = rollup_keys(grain)
-    per_run = keyed.groupBy(*keys, "run_id").agg(F.count(F.lit(1)).alias("_copies"))
+    per_run = runs_by_key(branch_rows, grain).groupBy(*keys, "run_id").agg(F.count(F.lit(1)).alias("_copies"))
     aggs = [F.count(F.lit(1)).alias("_runs")]
     if with_run_list:
         aggs.append(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
-from runlens.operators import approx, audits, facets, facts, history, issues, reports, risk, runs, trends, triage
+from runlens.operators import approx, attribution, audits, facets, facts, history, issues, reports, risk, runs, trends, triage
 from runlens.functions.lineage import checkpointed
 from runlens.operators.filters import DashboardFilter, apply_filter, date_bounds
 from runlens.plans import refresh, store
@@ -324,7 +324,8 @@ def cross_filtered_facets(spark: SparkSession, source_dir: str, config: ReportCo
     """Facet counts for ten dimensions under a LOB and platform selection, each ignoring its own filter."""
     flt = DashboardFilter.default_window(config, automation_lob=("Checkout", "Payments"),
                                          app_platform=("SHOPPER ANDROID",))
-    test, scenario = stored_form_facts(spark, source_dir, config)
+    window = DashboardFilter(start=flt.start, end=flt.end)
+    test, scenario = (stored_form_fact(spark, source_dir, grain, config, window) for grain in ("test", "scenario"))
     return facets.cross_filtered_facets(test, scenario, flt, config)
 
 
@@ -488,6 +489,32 @@ def recurring_closed_tickets(spark: SparkSession, source_dir: str, config: Repor
         runs.eligible_runs(s.test_runs, s.test_executions, config), s.issue_changelog, s.issues)
 
 
+def misattributed_tickets(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Runs credited to the wrong issue because their ticket's key has changed hands."""
+    s = _sources(spark, source_dir)
+    return attribution.misattributed_tickets(
+        runs.eligible_runs(s.test_runs, s.test_executions, config), s.issue_changelog, s.issues)
+
+
+def overcounted_runs(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Per day, the runs that reports count, the runs that really ran, and the causes of the difference."""
+    s = _sources(spark, source_dir)
+    return attribution.overcounted_runs(runs.eligible_runs(s.test_runs, s.test_executions, config), s, config)
+
+
+def pass_rate_drivers(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """How much each test moved the overall pass rate since the window before the last one."""
+    length = dt.timedelta(days=config.window_days + 1)
+    both = DashboardFilter(start=config.window_start - length, end=config.as_of)
+    return attribution.pass_rate_drivers(stored_form_fact(spark, source_dir, "test", config, both), config)
+
+
+def bug_backlog_history(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Open product bugs and those out of SLA per day and by the priority they had then."""
+    s = _sources(spark, source_dir)
+    return attribution.bug_backlog_history(s.issues, s.issue_changelog, config)
+
+
 def retry_recovery(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Per test, how often a re-run rescues a failure."""
     return history.retry_recovery(_sources(spark, source_dir).test_runs, load_run_retries(spark, source_dir))

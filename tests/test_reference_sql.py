@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
+from runlens.operators import attribution_sql as AS
 from runlens.operators import fact_sql as FS
 from runlens.operators import history_sql as HS
 from runlens.operators import report_sql as RS
@@ -73,6 +74,10 @@ CASES = {
     "unreported_runs": HS.UNREPORTED_RUNS_SQL,
     "restated_results": HS.RESTATED_RESULTS_SQL,
     "recurring_closed_tickets": HS.RECURRING_CLOSED_TICKETS_SQL,
+    "misattributed_tickets": AS.MISATTRIBUTED_TICKETS_SQL,
+    "overcounted_runs": AS.OVERCOUNTED_RUNS_SQL,
+    "pass_rate_drivers": AS.PASS_RATE_DRIVERS_SQL,
+    "bug_backlog_history": AS.BUG_BACKLOG_HISTORY_SQL,
 }
 
 
@@ -84,5 +89,6 @@ def test_query_matches_reference_sql(spark, duck, sf_dir, name):
 def test_reference_sql_also_holds_on_the_odd_tables(spark, odd_duck, odd_dir):
     for name in ("build_test_fact", "build_scenario_fact", "kpi_summary", "cross_filtered_facets", "bug_report",
                  "release_readiness", "time_to_triage", "retry_recovery", "unreported_runs", "restated_results",
-                 "recurring_closed_tickets"):
+                 "recurring_closed_tickets", "misattributed_tickets", "overcounted_runs", "pass_rate_drivers",
+                 "bug_backlog_history", "release_browser"):
         assert_same_rows(jobs.JOBS[name](spark, odd_dir), odd_duck, CASES[name])
