@@ -77,8 +77,10 @@ def overcounted_runs(eligible: DataFrame, sources: Sources, config: ReportConfig
     branches = catalog_branches(eligible, sources.method_catalog, sources.case_catalog, sources.feature_catalog, config)
     counted = reportable(runs_by_key(branches, "test").distinct(), sources, "test", config)
     entries = ticket_details(sources, config).groupBy("t").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1")
+    # Rows without a ticket match nothing; the run id spreads them over the join's tasks.
+    ticket = F.coalesce(normalised_ticket("bug_id"), F.concat(F.lit("\0"), "run_id"))
     per_run = (
-        counted.withColumn("t", normalised_ticket("bug_id")).join(entries, "t", "left")
+        counted.withColumn("t", ticket).join(entries, "t", "left")
         .groupBy("exe_date", "run_id").agg(
             F.size(F.collect_set("method_type")).alias("catalogs"),
             F.size(F.collect_set(F.struct("method_type", "automation_lob"))).alias("lobs"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions import graph
 from runlens.functions.expressions import rate
+from runlens.functions.lineage import checkpointed
 
 
 def failure_streaks(eligible: DataFrame) -> DataFrame:
@@ -83,11 +84,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def ticket_clusters(test_fact: DataFrame) -> DataFrame:
     """Tests linked through shared tickets, clustered to closure, named by their smallest test."""
-    edges = test_fact.where(F.col("test_case").isNotNull() & F.col("issue_key").isNotNull()).select(
+    edges = checkpointed(test_fact.where(F.col("test_case").isNotNull() & F.col("issue_key").isNotNull()).select(
         F.col("test_case").alias("left"), F.col("issue_key").alias("right")
-    )
+    ).distinct())
     labels = connected_components(edges)
-    e = edges.distinct().join(labels, "left")
+    e = edges.join(labels, "left")
     sizes = e.groupBy("label").agg(
         F.count_distinct("left").cast("long").alias("cluster_tests"),
         F.count_distinct("right").cast("long").alias("cluster_issues"),

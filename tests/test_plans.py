@@ -60,7 +60,7 @@ def test_facets_read_each_fact_once(spark, sf_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("Initial Plan")[0]
     assert final.count("Scan ExistingRDD") == 2
-    assert final.count("Generate explode") == 2
+    assert final.count("Generate inline") == 2
 
 
 def test_tickets_spread_and_runs_are_scanned_once_per_branch(spark, sf_dir, long_plans):
