@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.config import DEFAULT_CONFIG, ReportConfig
-from runlens.operators import approx, attribution, audits, facets, facts, history, issues, reports, risk, runs, trends, triage
+from runlens.operators import approx, attribution, audits, facets, facts, history, issues, regression, reports, risk, runs, trends, triage
 from runlens.functions.lineage import checkpointed
 from runlens.operators.filters import DashboardFilter, apply_filter, date_bounds
 from runlens.plans import refresh, store
@@ -545,6 +545,11 @@ def platform_parity(spark: SparkSession, source_dir: str, config: ReportConfig =
     return trends.platform_parity(_eligible(spark, source_dir, config))
 
 
+def regression_suite(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """A short list of tests that together would have caught every known product bug."""
+    return regression.regression_suite(regression.caught_bugs(stored_form_fact(spark, source_dir, "test", config)))
+
+
 def ticket_clusters(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Tests linked through shared tickets, clustered to closure."""
     return trends.ticket_clusters(stored_form_fact(spark, source_dir, "test", config))
