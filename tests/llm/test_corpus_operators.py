@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,8 +235,8 @@ def test_repeated_lines_of_any_length_go(spark):
     assert sum(row["text"].lower().count("home") for row in kept.values()) == sum(t.lower().count("home") for t in texts.values())
 
 
-def test_repeated_spans_equal_brute_force(docs, empty, texts):
-    found, seen = _by_id(repeated_spans.remove_repeated_spans(docs)), set()
+def _check_spans(result, texts):
+    found, seen = _by_id(result), set()
     for i, text in sorted(texts.items()):
         raw = (text or "").encode()
         strings = [raw[k : k + 50] for k in range(len(raw) - 49)]
@@ -244,9 +245,47 @@ def test_repeated_spans_equal_brute_force(docs, empty, texts):
         left = bytes(b for k, b in enumerate(raw) if k not in gone)
         spans = sum(k - 1 not in gone for k in gone)
         assert tuple(found[i])[1:5] == (len(raw), len(gone), spans, hashlib.sha256(left).hexdigest()), i
+
+
+def test_repeated_spans_equal_brute_force(docs, empty, texts):
+    _check_spans(repeated_spans.remove_repeated_spans(docs), texts)
     assert repeated_spans.remove_repeated_spans(empty).count() == 0
 
 
+def test_repeated_spans_around_a_common_phrase(spark, docs, texts, monkeypatch):
+    """Made-up texts that share one phrase in many surroundings, so that its runs are split into strings."""
+    monkeypatch.setattr(repeated_spans, "CROWD", 3)
+    _check_spans(repeated_spans.remove_repeated_spans(docs), texts)
+    rng = random.Random(8)
+    around = [_sentence(rng, 12) for _ in range(12)]
+    common = {i: rng.choice(around) + " read the terms of use first " + rng.choice(around) for i in range(150)}
+    frame = spark.createDataFrame([*common.items()], "doc_id long, text string").repartition(5)
+    _check_spans(repeated_spans.remove_repeated_spans(frame), common)
+
+
+def test_repeated_spans_of_texts_cut_into_slices(spark):
+    rng = random.Random(9)
+    long = "".join(rng.choices("abcdefghij ", k=2 * repeated_spans.SLICE + 1000))
+    moved = {1: long, 2: "x" + long[300:] + "y", 3: long[repeated_spans.SLICE - 30 : repeated_spans.SLICE + 30]}
+    frame = spark.createDataFrame([*moved.items()], "doc_id long, text string")
+    found = _by_id(repeated_spans.remove_repeated_spans(frame))
+    assert [bytes(found[i]["kept"]) for i in (1, 2, 3)] == [long.encode(), b"xy", b""]
+
+
+def test_nearest_smaller_values_and_suffix_ranks():
+    rng = random.Random(2)
+    for size in (0, 1, 2, 7, 64, 200):
+        values = [rng.randrange(9) for _ in range(size)]
+        want = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(size)]
+        assert repeated_spans.previous_smaller(np.array(values, int)).tolist() == want
+    data = bytes(rng.choices(b"ab", k=300))
+    for length in (3, 8, 11, 50):
+        ranks = repeated_spans.suffix_ranks(np.frombuffer(data, np.uint8), length)[: 301 - length]
+        order = sorted({data[i : i + length] for i in range(301 - length)})
+        place = {r: k for k, r in enumerate(sorted(set(ranks.tolist())))}
+        assert [place[r] for r in ranks.tolist()] == [order.index(data[i : i + length]) for i in range(301 - length)]
+
+
 def test_shards_are_gapless_and_stable(docs, empty):
     rows = sharding.shard_manifest(docs, [1.0] * 4).collect()
     for shard in range(4):
