@@ -1,4 +1,4 @@
-"""Reference SQL for triage latency, reopened bugs, retries, missing runs, restated days and release readiness.
+"""Reference SQL for triage latency, reopened bugs, retries, missing runs, restated days, broken tests and release readiness.
 
 DuckDB statements over the source tables, used by the tests as an independent
 check.  ``run_retries`` is a view like the other tables.
@@ -124,3 +124,20 @@ SELECT row_number() OVER (ORDER BY passed_runs / runs, runs DESC, build_version)
        printf('%.2f%%', {_rate('passed_runs', 'runs')}) AS pass_rate, untriaged_runs, open_bugs,
        DATE '2025-03-31' - CAST(oldest AS DATE) AS oldest_bug_days
 FROM builds"""
+
+BROKEN_TESTS_SQL = f"""WITH {ELIGIBLE_RUNS_CTE},
+results AS (
+  SELECT test_method, app_platform, result, created_at, run_id FROM eligible
+  WHERE test_method IS NOT NULL AND result IN ('PASSED', 'FAILED')
+),
+passes AS (
+  SELECT test_method, app_platform, max(created_at) AS last_passed FROM results
+  WHERE result = 'PASSED' GROUP BY ALL
+)
+SELECT r.test_method, r.app_platform, epoch_ms(any_value(p.last_passed)) AS last_passed_at,
+  epoch_ms(min(r.created_at)) AS broken_since, epoch_ms(max(r.created_at)) AS last_failed_at,
+  CAST(count(DISTINCT r.run_id) AS BIGINT) AS failed_runs
+FROM results r LEFT JOIN passes p
+  ON r.test_method = p.test_method AND r.app_platform IS NOT DISTINCT FROM p.app_platform
+WHERE r.result = 'FAILED' AND (p.last_passed IS NULL OR r.created_at > p.last_passed)
+GROUP BY r.test_method, r.app_platform"""

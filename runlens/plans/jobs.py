@@ -26,6 +26,7 @@ from runlens.operators.filters import DashboardFilter, apply_filter, date_bounds
 from runlens.plans import refresh, store
 from runlens.plans.dashboard import dashboard_datasets, stack_datasets
 from runlens.sources.load import Sources, load_run_retries, load_sources, table_path
+from runlens.streaming import broken_tests
 from runlens.streaming import runs as streaming
 from runlens.sources.schemas import TEST_RUNS
 
@@ -577,6 +578,11 @@ def streaming_ticket_first_seen(spark: SparkSession, source_dir: str, config: Re
     return streaming.streaming_ticket_first_seen(spark, source_dir, _store_root(spark, source_dir))
 
 
+def streaming_broken_tests(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Tests that have only failed since their last pass, maintained by a stream that also tells when each broke or recovered."""
+    return broken_tests.streaming_broken_tests(spark, source_dir, _store_root(spark, source_dir), config)
+
+
 # Approximate tiles ----------------------------------------------------------------------------------
 
 def approx_distinct_tests_by_lob(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:

@@ -13,8 +13,8 @@ carries the updated groups with their full current values (update output
 mode); they are appended under the batch's number, and readers take the newest
 row of each group.  Nothing published is ever rewritten, so a stop at any point
 loses nothing, and a replayed batch only repeats its own rows.
-:func:`merge_updates` writes the current rows of a table to one folder; run it
-now and then so that readers need not go through all batches.  Checkpoints
+:func:`merge_updates` writes the current rows of a table to one folder every
+so many batches, so that readers need not go through all of them.  Checkpoints
 under the caller's folder make a restart resume where it stopped without losing
 or double-counting runs.
 """
@@ -70,6 +70,8 @@ def run_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 
 
 MERGES = "upto bigint, folder string"
+MERGE_EVERY = 50
+"""Batches after which a published table is merged."""
 
 
 def _last_merge(spark: SparkSession, table: str) -> tuple[int, str | None]:
@@ -124,12 +126,20 @@ def publish_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     ).write.mode("append").partitionBy("batch_id").parquet(f"{table}/updates")
 
 
-def _run(query_df: DataFrame, tgt: StreamTarget, name: str, available_now: bool = True) -> None:
-    ensure_checkpoint_dir(query_df.sparkSession)
+def publish_stream(query_df: DataFrame, keys: list[str], tgt: StreamTarget, name: str, available_now: bool = True) -> None:
+    """Run a streaming query that publishes the groups each batch changes, and merge them every ``MERGE_EVERY`` batches."""
+    spark, schema = query_df.sparkSession, query_df.schema
+    ensure_checkpoint_dir(spark)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch, batch_id, tgt.table)
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            merge_updates(spark, tgt.table, schema, keys)
+
     writer = (
         query_df.writeStream.outputMode("update")
         .option("checkpointLocation", tgt.checkpoint)
-        .foreachBatch(lambda batch, batch_id: publish_batch(batch, batch_id, tgt.table))
+        .foreachBatch(publish)
         .queryName(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -162,7 +172,7 @@ def streaming_run_rollup(spark: SparkSession, source_dir: str, root: str,
     )
     out = counted.select(*ROLLUP_KEYS, *_measures(F.col("_runs")))
     tgt = target(root, "run_rollup")
-    _run(out, tgt, f"run_rollup_{abs(hash(tgt.table))}")
+    publish_stream(out, ROLLUP_KEYS, tgt, f"run_rollup_{abs(hash(tgt.table))}")
     return read_published(spark, tgt.table, out.schema, ROLLUP_KEYS)
 
 
@@ -182,7 +192,7 @@ def streaming_daily_pass_rate(spark: SparkSession, source_dir: str, root: str,
         F.sum("_r").cast("long").alias("runs"), F.sum("_p").cast("long").alias("passed_runs")
     ).withColumn("pass_rate", rate("passed_runs", "runs"))
     tgt = target(root, "daily_pass_rate")
-    _run(daily, tgt, f"daily_pass_rate_{abs(hash(tgt.table))}")
+    publish_stream(daily, keys, tgt, f"daily_pass_rate_{abs(hash(tgt.table))}")
     return read_published(spark, tgt.table, daily.schema, keys)
 
 
@@ -214,7 +224,7 @@ def streaming_run_dedup(spark: SparkSession, source_dir: str, root: str) -> Data
         )
     )
     tgt = target(root, "run_copies")
-    _run(stats, tgt, f"run_copies_{abs(hash(tgt.table))}")
+    publish_stream(stats, ["run_id"], tgt, f"run_copies_{abs(hash(tgt.table))}")
     return read_published(spark, tgt.table, stats.schema, ["run_id"])
 
 
@@ -240,5 +250,5 @@ def streaming_ticket_first_seen(spark: SparkSession, source_dir: str, root: str)
         "runs",
     )
     tgt = target(root, "ticket_first_seen")
-    _run(out, tgt, f"ticket_first_seen_{abs(hash(tgt.table))}")
+    publish_stream(out, ["ticket"], tgt, f"ticket_first_seen_{abs(hash(tgt.table))}")
     return read_published(spark, tgt.table, out.schema, ["ticket"])

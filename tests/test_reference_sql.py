@@ -74,6 +74,7 @@ CASES = {
     "unreported_runs": HS.UNREPORTED_RUNS_SQL,
     "restated_results": HS.RESTATED_RESULTS_SQL,
     "recurring_closed_tickets": HS.RECURRING_CLOSED_TICKETS_SQL,
+    "streaming_broken_tests": HS.BROKEN_TESTS_SQL,
     "misattributed_tickets": AS.MISATTRIBUTED_TICKETS_SQL,
     "overcounted_runs": AS.OVERCOUNTED_RUNS_SQL,
     "pass_rate_drivers": AS.PASS_RATE_DRIVERS_SQL,
@@ -90,5 +91,5 @@ def test_reference_sql_also_holds_on_the_odd_tables(spark, odd_duck, odd_dir):
     for name in ("build_test_fact", "build_scenario_fact", "kpi_summary", "cross_filtered_facets", "bug_report",
                  "release_readiness", "time_to_triage", "retry_recovery", "unreported_runs", "restated_results",
                  "recurring_closed_tickets", "misattributed_tickets", "overcounted_runs", "pass_rate_drivers",
-                 "bug_backlog_history", "release_browser"):
+                 "bug_backlog_history", "release_browser", "streaming_broken_tests"):
         assert_same_rows(jobs.JOBS[name](spark, odd_dir), odd_duck, CASES[name])
