@@ -141,3 +141,14 @@ FROM results r LEFT JOIN passes p
   ON r.test_method = p.test_method AND r.app_platform IS NOT DISTINCT FROM p.app_platform
 WHERE r.result = 'FAILED' AND (p.last_passed IS NULL OR r.created_at > p.last_passed)
 GROUP BY r.test_method, r.app_platform"""
+
+ROLLING_TEST_COVERAGE_SQL = f"""{STORED_FACTS_CTES},
+ran AS (SELECT DISTINCT automation_lob, exe_date, test_case FROM test_fact WHERE no_of_runs > 0 AND test_case IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(exe_date), max(exe_date), INTERVAL 1 DAY)) AS DATE) AS day FROM ran),
+spans AS (
+  SELECT automation_lob, day, CAST(count(DISTINCT CASE WHEN day - exe_date < 7 THEN test_case END) AS BIGINT) AS tests_7_days,
+         CAST(count(DISTINCT test_case) AS BIGINT) AS tests_28_days
+  FROM ran JOIN days ON day - exe_date BETWEEN 0 AND 27
+  GROUP BY automation_lob, day
+)
+SELECT *, tests_28_days - tests_7_days AS quiet_tests FROM spans"""

@@ -23,7 +23,7 @@ from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.operators import approx, attribution, audits, facets, facts, history, issues, regression, reports, risk, runs, trends, triage
 from runlens.functions.lineage import checkpointed
 from runlens.operators.filters import DashboardFilter, apply_filter, date_bounds
-from runlens.plans import refresh, store
+from runlens.plans import coverage, refresh, store
 from runlens.plans.dashboard import dashboard_datasets, stack_datasets
 from runlens.sources.load import Sources, load_run_retries, load_sources, table_path
 from runlens.streaming import broken_tests
@@ -193,6 +193,13 @@ def _published_root(spark: SparkSession, source_dir: str, config: ReportConfig)
     return root
 
 
+def rolling_test_coverage(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
+    """Distinct tests of the last 7 and 28 days per line of business and day, and those gone quiet, from stored bitmaps."""
+    root = _published_root(spark, source_dir, config)
+    coverage.index_coverage(spark, root)
+    return coverage.rolling_coverage(coverage.read_coverage(spark, root))
+
+
 def fact_freshness(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Row count, latest execution date and load time of both stored facts, which are first loaded if there are none."""
     root = _published_root(spark, source_dir, config)

@@ -28,7 +28,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -90,19 +90,28 @@ def published_version(spark: SparkSession, root: str, grain: str) -> str | None:
     return latest and latest["version"]
 
 
-def _published_rows(spark: SparkSession, root: str, grain: str) -> DataFrame | None:
-    """The published rows with the ``version`` whose folder holds them."""
+def published_parts(spark: SparkSession, root: str, grain: str) -> tuple[list[str], Column]:
+    """The versions whose folders make up the published table, and which of their rows (``version``, ``exe_date``) count."""
     latest = _publication(spark, root, grain)
-    if latest is None:
-        return None
-    folder = f"{_table_dir(root, grain)}/snapshots"
+    parts = latest["parts"] if latest else []
     wanted = F.lit(False)
-    for part in latest["parts"]:
+    for part in parts:
         dates = F.lit(True) if part["dates"] is None else F.col("exe_date").isin(part["dates"])
         wanted = wanted | ((F.col("version") == F.lit(part["version"])) & dates)
-    schema = stored_fact_schema(grain).add("version", "string")
-    return spark.read.schema(schema).option("basePath", folder).parquet(
-        *[f"{folder}/version={part['version']}" for part in latest["parts"]]).where(wanted)
+    return [part["version"] for part in parts], wanted
+
+
+def read_versions(spark: SparkSession, root: str, grain: str, versions: list[str]) -> DataFrame:
+    """All rows of the given snapshot folders, with their ``version``."""
+    folder = f"{_table_dir(root, grain)}/snapshots"
+    return spark.read.schema(stored_fact_schema(grain).add("version", "string")).option("basePath", folder).parquet(
+        *[f"{folder}/version={version}" for version in versions])
+
+
+def _published_rows(spark: SparkSession, root: str, grain: str) -> DataFrame | None:
+    """The published rows with the ``version`` whose folder holds them."""
+    versions, wanted = published_parts(spark, root, grain)
+    return read_versions(spark, root, grain, versions).where(wanted) if versions else None
 
 
 def read_fact(spark: SparkSession, root: str, grain: str) -> DataFrame:

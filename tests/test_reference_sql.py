@@ -75,6 +75,7 @@ CASES = {
     "restated_results": HS.RESTATED_RESULTS_SQL,
     "recurring_closed_tickets": HS.RECURRING_CLOSED_TICKETS_SQL,
     "streaming_broken_tests": HS.BROKEN_TESTS_SQL,
+    "rolling_test_coverage": HS.ROLLING_TEST_COVERAGE_SQL,
     "misattributed_tickets": AS.MISATTRIBUTED_TICKETS_SQL,
     "overcounted_runs": AS.OVERCOUNTED_RUNS_SQL,
     "pass_rate_drivers": AS.PASS_RATE_DRIVERS_SQL,
@@ -91,5 +92,6 @@ def test_reference_sql_also_holds_on_the_odd_tables(spark, odd_duck, odd_dir):
     for name in ("build_test_fact", "build_scenario_fact", "kpi_summary", "cross_filtered_facets", "bug_report",
                  "release_readiness", "time_to_triage", "retry_recovery", "unreported_runs", "restated_results",
                  "recurring_closed_tickets", "misattributed_tickets", "overcounted_runs", "pass_rate_drivers",
-                 "bug_backlog_history", "release_browser", "streaming_broken_tests"):
+                 "bug_backlog_history", "release_browser", "streaming_broken_tests",
+                 "rolling_test_coverage"):
         assert_same_rows(jobs.JOBS[name](spark, odd_dir), odd_duck, CASES[name])
