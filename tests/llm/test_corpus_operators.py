@@ -178,10 +178,38 @@ def test_license_places(spark, docs, empty):
     assert tuple(found[900])[2:7] == (4, 1, 14, "apache,gpl,mit", "apache,apache-2.0,gpl,mit")
     assert found[901]["n_base"] == 0 and found[901]["first_word"] is None and found[400]["n_words"] == 0
     assert licenses.scan_licenses(empty).count() == 0
-    for phrase in [*licenses.BASE_PHRASES, *licenses.KEY_PHRASES.values()]:
+    phrases = [phrase for clauses in licenses.NOTICES.values() for phrase in clauses.values()]
+    for phrase in [*licenses.BASE_PHRASES, *phrases]:
         assert licenses._anchor_words() & set(phrase.split()), phrase
 
 
+def test_every_clause_is_found_without_the_rest_of_its_licence(spark, docs):
+    clauses = [(label, clause) for label, found in licenses.NOTICES.items() for clause in found]
+    # Made-up files: each clause alone among other words, and the same words in reverse.
+    rows = [(1000 + i, f"Notes. {clause.capitalize()}, and so on.") for i, (_, clause) in enumerate(clauses)]
+    rows += [(2000 + i, " ".join(clause.split()[::-1])) for i, (_, clause) in enumerate(clauses)]
+    found = _by_id(licenses.scan_licenses(docs.select("doc_id", "text").union(
+        spark.createDataFrame(rows, "doc_id long, text string"))))
+    for i, (label, _) in enumerate(clauses):
+        assert label in found[1000 + i]["labels"].split(",") and found[1000 + i]["score"] > 0.99, label
+        assert found[2000 + i]["labels"] == "", label
+
+
+def test_license_phrases_equal_brute_force(spark):
+    rng = random.Random(4)
+    words = ["MIT", "License", "Apache", "general", "PUBLIC", "license", "é", "x2"]
+    texts = {i: rng.choice([" ", "-", "\n"]).join(rng.choices(words, k=rng.randint(0, 60))) for i in range(80)}
+    found = _by_id(licenses.scan_licenses(spark.createDataFrame([*texts.items()], "doc_id long, text string")))
+    for i, text in texts.items():
+        read = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(k, label) for phrase, label in licenses.BASE_PHRASES.items() for k in range(len(read))
+                  if read[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        want = (len(read), len(places), min(starts, default=None), max(starts, default=None),
+                ",".join(sorted({label for _, label in places})))
+        assert tuple(found[i])[1:6] == want, text
+
+
 def test_conversations_from_quotes(spark):
     messages = [  # made-up mail
         (1, "Shall we meet?\nAt noon?"), (2, "Yes.\nAnn wrote:\n> Shall we meet?\n> At noon?"),
