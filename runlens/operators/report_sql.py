@@ -214,6 +214,15 @@ SELECT jira_project, l1_category, CAST(count(*) AS BIGINT) AS fact_rows,
   CAST(sum(failures) AS BIGINT) AS failures
 FROM bug_report GROUP BY jira_project, l1_category"""
 
+_BROWSER_ORDER = """ordered AS (
+  SELECT *, row_number() OVER (ORDER BY exe_date DESC, build_version DESC, scenarioname ASC NULLS FIRST,
+    automation_lob ASC NULLS FIRST, app_platform ASC NULLS FIRST, result ASC NULLS FIRST,
+    bug_type ASC NULLS FIRST, method_type ASC NULLS FIRST, no_of_runs ASC NULLS FIRST,
+    no_of_passed_runs ASC NULLS FIRST, issue_key ASC NULLS FIRST, status ASC NULLS FIRST,
+    priority ASC NULLS FIRST, bug_creation_date ASC NULLS FIRST, no_of_infra_runs ASC NULLS FIRST) AS rn
+  FROM matches
+)"""
+
 RELEASE_BROWSER_SQL = f"""{STORED_FACTS_CTES},
 matches AS (
   SELECT exe_date, build_version, scenarioname, automation_lob, app_platform, result, bug_type, method_type,
@@ -223,20 +232,22 @@ matches AS (
     AND (lower(scenarioname) LIKE '%checkout%' OR lower(bug_id) LIKE '%checkout%'
          OR lower(issue_key) LIKE '%checkout%')
 ),
-ordered AS (
-  SELECT *, row_number() OVER (ORDER BY exe_date DESC, build_version DESC, scenarioname ASC NULLS FIRST,
-    automation_lob ASC NULLS FIRST, app_platform ASC NULLS FIRST, result ASC NULLS FIRST,
-    bug_type ASC NULLS FIRST, method_type ASC NULLS FIRST, no_of_runs ASC NULLS FIRST,
-    no_of_passed_runs ASC NULLS FIRST, issue_key ASC NULLS FIRST, status ASC NULLS FIRST,
-    priority ASC NULLS FIRST, bug_creation_date ASC NULLS FIRST, no_of_infra_runs ASC NULLS FIRST) AS rn
-  FROM matches
-),
+{_BROWSER_ORDER},
 tot AS (SELECT CAST(count(*) AS BIGINT) AS n FROM matches)
 SELECT exe_date, build_version, scenarioname, automation_lob, app_platform, result, bug_type, method_type,
   no_of_runs, no_of_passed_runs, issue_key, status, priority, bug_creation_date, no_of_infra_runs,
   CAST(rn AS INTEGER) AS row_no, tot.n AS total, CAST((tot.n + 49) // 50 AS BIGINT) AS total_pages
 FROM ordered, tot WHERE rn <= 50"""
 
+RELEASE_BROWSER_LAST_PAGE_SQL = f"""{STORED_FACTS_CTES},
+matches AS (
+  SELECT exe_date, build_version, scenarioname, automation_lob, app_platform, result, bug_type, method_type,
+         no_of_runs, no_of_passed_runs, issue_key, status, priority, bug_creation_date, no_of_infra_runs
+  FROM scenario_fact
+),
+{_BROWSER_ORDER}
+SELECT * RENAME (rn AS row_no) FROM ordered WHERE rn > (SELECT (count(*) - 1) // 50 * 50 FROM matches)"""
+
 _RELEASE = ("CASE WHEN build_version LIKE '%10000%' THEN '10000' WHEN build_version LIKE '%10001%' THEN '10001' "
             "WHEN build_version LIKE '%10002%' THEN '10002' WHEN build_version LIKE '%10003%' THEN '10003' "
             "WHEN build_version LIKE '%10004%' THEN '10004' ELSE 'Other' END")

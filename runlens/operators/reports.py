@@ -325,13 +325,17 @@ def browser_rows(scenario_fact: DataFrame, term: str | None = None, start=None,
     return scenario_fact.where(cond)
 
 
-def release_browser(rows: DataFrame, page_no: int = 1, per_page: int = 50) -> DataFrame:
-    """A page of browser rows, newest first, with the match total and page count."""
-    order = [F.col("exe_date").desc(), F.col("build_version").desc()] + [
+def browser_order() -> list[Column]:
+    """The order of browser rows: newest first, then by all columns."""
+    return [F.col("exe_date").desc(), F.col("build_version").desc()] + [
         F.col(c).asc_nulls_first() for c in BROWSER_COLUMNS if c not in ("exe_date", "build_version")
     ]
+
+
+def release_browser(rows: DataFrame, page_no: int = 1, per_page: int = 50) -> DataFrame:
+    """A page of browser rows, newest first, with the match total and page count."""
     total, pages = page_info(rows, per_page)
-    return page(rows.select(*BROWSER_COLUMNS), order, page_no, per_page).withColumn("total", total).withColumn(
+    return page(rows.select(*BROWSER_COLUMNS), browser_order(), page_no, per_page).withColumn("total", total).withColumn(
         "total_pages", pages
     )
 

@@ -23,7 +23,7 @@ from runlens.config import DEFAULT_CONFIG, ReportConfig
 from runlens.operators import approx, attribution, audits, facets, facts, history, issues, regression, reports, risk, runs, trends, triage
 from runlens.functions.lineage import checkpointed
 from runlens.operators.filters import DashboardFilter, apply_filter, date_bounds
-from runlens.plans import coverage, refresh, store
+from runlens.plans import coverage, pages, refresh, store
 from runlens.plans.dashboard import dashboard_datasets, stack_datasets
 from runlens.sources.load import Sources, load_run_retries, load_sources, table_path
 from runlens.streaming import broken_tests
@@ -328,6 +328,16 @@ def release_browser(spark: SparkSession, source_dir: str, config: ReportConfig =
     return reports.release_browser(_for_page(rows, config), page, 50)
 
 
+def release_browser_last_page(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG, per_page: int = 50) -> DataFrame:
+    """The last page of the unfiltered release browser, where the history begins, read from pages stored per snapshot."""
+    root = _published_root(spark, source_dir, config)
+    report = store.read_fact(spark, root, "scenario").select(*reports.BROWSER_COLUMNS)
+    folder = pages.published_pages(
+        spark, root, "release_browser", store.published_version(spark, root, "scenario"), report, reports.browser_order())
+    last = max(1, -(-pages.count_rows(spark, folder) // per_page))
+    return pages.read_page(spark, folder, report.schema, last, per_page)
+
+
 def cross_filtered_facets(spark: SparkSession, source_dir: str, config: ReportConfig = CONFIG) -> DataFrame:
     """Facet counts for ten dimensions under a LOB and platform selection, each ignoring its own filter."""
     flt = DashboardFilter.default_window(config, automation_lob=("Checkout", "Payments"),

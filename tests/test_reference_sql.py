@@ -38,6 +38,7 @@ CASES = {
     "bug_report_page": RS.BUG_REPORT_PAGE_SQL,
     "sla_breach_by_project": RS.SLA_BREACH_BY_PROJECT_SQL,
     "release_browser": RS.RELEASE_BROWSER_SQL,
+    "release_browser_last_page": RS.RELEASE_BROWSER_LAST_PAGE_SQL,
     "cross_filtered_facets": RS.CROSS_FILTERED_FACETS_SQL,
     "global_facets": RS.GLOBAL_FACETS_SQL,
     "top_builds": RS.TOP_BUILDS_SQL,
