@@ -61,6 +61,11 @@ def _changed(now: DataFrame, before: DataFrame) -> DataFrame:
     return now.unionByName(before).groupBy("name", "digest").agg(F.count(F.lit(1)).alias("n")).where("n = 1").select("name").distinct()
 
 
+def lookup_key(name: Column) -> Column:
+    """Join key of a run for a name; a run without one carries a hash, so that such runs, often most, don't meet in one task."""
+    return F.struct(name.isNull().alias("spread"), F.coalesce(name, F.xxhash64("run_id").cast("string")).alias("name"))
+
+
 def input_digests(
     sources: Sources, config: ReportConfig = DEFAULT_CONFIG, before: dict[str, DataFrame] | None = None
 ) -> tuple[dict[str, DataFrame], list[dt.date] | None]:
@@ -79,8 +84,9 @@ def input_digests(
     touched = F.lit(False)
     if before is not None:
         for kind, name in (("tickets", normalised_ticket("ticket_id")), ("methods", trim_ws("test_method"))):
-            names = _changed(now[kind], before[kind]).select(F.col("name").alias(f"_{kind}"))
-            runs = runs.join(names, name == F.col(f"_{kind}"), "left")
+            names = _changed(now[kind], before[kind]).where(F.col("name").isNotNull()).select(
+                F.struct(F.lit(False).alias("spread"), "name").alias(f"_{kind}"))
+            runs = runs.join(names, lookup_key(name) == F.col(f"_{kind}"), "left")
             touched = touched | F.col(f"_{kind}").isNotNull()
     holidays = sources.holidays.select(F.try_to_date("holiday_date").alias("exe_date"), F.lit("holiday").alias("holiday")).distinct()
     days = checkpointed(

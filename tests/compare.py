@@ -1,14 +1,19 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB result, and where the test tables lie."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 from pyspark.sql import DataFrame
 
 
+def data_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _norm(v, places: int = 6):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

@@ -13,14 +13,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from compare import data_dir
 from runlens.sources.schemas import SOURCE_SCHEMAS
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
-
 def _duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -8,12 +8,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from compare import spark_rows
-from conftest import data_dir
+from compare import data_dir, spark_rows
 from runlens.config import DEFAULT_CONFIG
 from runlens.operators.facts import build_fact
 from runlens.operators.runs import eligible_runs
-from runlens.plans import jobs, refresh, store
+from runlens.plans import changes, jobs, refresh, store
 from runlens.sources.load import load_sources
 from runlens.sources.schemas import TEST_RUNS
 
@@ -67,6 +66,11 @@ def test_catalog_and_exclusion_changes_reach_their_runs(spark, scratch):
     assert store.read_fact(spark, scratch, "scenario").count() == 0
 
 
+def test_runs_without_a_ticket_are_spread(spark):
+    runs = spark.range(50).select(F.col("id").cast("string").alias("run_id"), F.lit(None).cast("string").alias("ticket_id"))
+    assert runs.select(changes.lookup_key(F.col("ticket_id"))).distinct().count() == 50
+
+
 def test_failed_first_load_is_reported(spark, scratch, monkeypatch):
     config = dataclasses.replace(DEFAULT_CONFIG, store_root=scratch)
     good = load_sources(spark, data_dir("sf0.001"))
