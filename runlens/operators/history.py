@@ -67,20 +67,22 @@ def retry_recovery(test_runs: DataFrame, run_retries: DataFrame) -> DataFrame:
     link to itself or to a run that is not in ``test_runs`` is ignored.  Of a
     run's copies the last ingested one counts.  Only runs that have a link are
     grouped, and a chain is reduced to its first and last run without being
-    collected.
+    collected.  Links are followed by short numbers instead of run ids, since
+    every round of the search shuffles them.
     """
     links = run_retries.where(F.col("run_id") != F.col("retried_run_id")).select("run_id", "retried_run_id").distinct()
     linked = links.select("run_id").union(links.select("retried_run_id")).distinct()
     copies = checkpointed(
         test_runs.join(linked, "run_id", "left_semi").groupBy("run_id")
         .agg(F.max(F.struct("ingest_date", "created_at", "result", "test_method")).alias("_copy"))
-        .select("run_id", "_copy.created_at", "_copy.result", "_copy.test_method")
+        .select(F.monotonically_increasing_id().alias("number"),
+                "run_id", "_copy.created_at", "_copy.result", "_copy.test_method")
     )
-    known = links.join(copies.select("run_id"), "run_id", "left_semi").join(
-        copies.select(F.col("run_id").alias("retried_run_id")), "retried_run_id", "left_semi")
-    members = connected_components(known.select("run_id", "retried_run_id"))
+    known = links.join(copies.select("run_id", "number"), "run_id").join(
+        copies.select(F.col("run_id").alias("retried_run_id"), F.col("number").alias("retried_number")), "retried_run_id")
+    members = connected_components(known.select("number", "retried_number"))
     run = F.struct("created_at", "run_id", "result", "test_method")
-    chains = copies.join(members.withColumnRenamed("node", "run_id"), "run_id").groupBy("component").agg(
+    chains = copies.join(members.withColumnRenamed("node", "number"), "number").groupBy("component").agg(
         F.count(F.lit(1)).alias("_runs"), F.min(run).alias("_first"), F.max(run).alias("_last"))
 
     def passed(end: str) -> Column:

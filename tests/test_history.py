@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from runlens.functions.graph import connected_components
 from runlens.operators import audits, history, risk
 from runlens.plans import jobs
 from runlens.sources.load import load_sources
@@ -56,6 +57,14 @@ def test_a_long_retry_chain_is_one_chain(spark):
     assert [tuple(r) for r in found.collect()] == [("test_0", 1, n, n, 1, 1, 100.0)]
 
 
+def test_retry_chains_are_followed_by_numbers(spark, monkeypatch):
+    """Every round shuffles all links, so they hold no run ids."""
+    followed = []
+    monkeypatch.setattr(history, "connected_components", lambda edges: followed.append(edges) or connected_components(edges))
+    history.retry_recovery(spark.createDataFrame([], TEST_RUNS), spark.createDataFrame([], RUN_RETRIES))
+    assert {kind for _, kind in followed[0].dtypes} == {"bigint"}
+
+
 def test_every_run_row_has_one_outcome_and_reported_ones_are_in_the_fact(spark, sf_dir):
     outcomes = audits.run_outcomes(load_sources(spark, sf_dir))
     assert outcomes.count() == load_sources(spark, sf_dir).test_runs.count()
