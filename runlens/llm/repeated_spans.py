@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from runlens.functions.lineage import checkpointed
 
-GRAM = 16
-"""Bytes of the short strings by which repeats find each other."""
+GRAM = 24
+"""Bytes of the short strings by which repeats find each other.
+
+Long enough that different passages seldom share one by chance, also among
+very many texts, as each such meeting is compared byte by byte.
+"""
 LONGEST_RUN = 2**15 - 1
 """Strings in a run; longer runs, as in periodic text, are cut."""
 SLICE = 500_000
 """Bytes of text that are hashed at once; longer texts are cut into overlapping slices."""
 SENT = 32_000_000
 """Bytes of text whose runs leave a task together."""
-CROWD = 1_000
-"""Different runs with one lead that are compared in one task; beyond, they are split into their strings."""
+CROWD = 10_000
+"""Runs with one lead that are compared in one task; beyond, they are split into their strings."""
 
 SETTLED = 0
 """Stands for the content of runs that need no further look."""
@@ -89,32 +93,27 @@ def lead_runs(texts: list[bytes], length: int, gram: int = GRAM) -> tuple[np.nda
     return text[starts], starts - first[text[starts]], ends - starts, lead[starts].view(np.int64), content.view(np.int64)
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the suffix at each byte by its first ``length`` bytes, found by prefix doubling.
+def suffix_ranks(data: np.ndarray, length: int, at: np.ndarray | None = None) -> np.ndarray:
+    """Rank of the suffixes at the given bytes, or at every byte, by their first ``length`` bytes.
 
     Equal ranks mean equal bytes.  The last suffixes count as if zeros followed.
+    Only the given suffixes are sorted, by eight bytes at a time, the last ones first.
     """
-    ranks, known = data.astype(np.uint64), 1
+    at = np.arange(len(data)) if at is None else at
+    words, known = np.concatenate([data, np.zeros(length, np.uint8)]).astype(np.uint64), 1
     while known < min(8, length):
         step = min(known, length - known)
-        ranks = ranks << np.uint64(8 * step) | _shifted(ranks, known) >> np.uint64(8 * (known - step))
-        known += step
-    while True:
-        order = np.argsort(ranks)
-        new = np.ones(len(order), bool)
-        new[1:] = ranks[order[1:]] != ranks[order[:-1]]
-        ranks[order] = np.cumsum(new)
-        if known == length:
-            return ranks
-        step = min(known, length - known)
-        ranks = ranks << np.uint64(32) | _shifted(ranks, step)
+        words[:-known] = words[:-known] << np.uint64(8 * step) | words[known:] >> np.uint64(8 * (known - step))
         known += step
-
-
-def _shifted(values: np.ndarray, by: int) -> np.ndarray:
-    moved = np.zeros_like(values)
-    moved[:-by] = values[by:]
-    return moved
+    # The last eight bytes may overlap those before: they are only looked at where these are equal.
+    keys = [words[at + offset] for offset in (*range(0, length - known, known), length - known)]
+    order = np.lexsort(keys[::-1])
+    new = np.arange(len(order)) == 0
+    for key in keys:
+        new[1:] |= np.diff(key[order]) != 0
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(new)
+    return ranks
 
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
@@ -145,7 +144,7 @@ def earlier_matches(documents: np.ndarray, runs: list[bytes], length: int) -> li
     first = np.concatenate([[0], np.cumsum([len(run) for run in runs])[:-1]])
     owner = np.repeat(np.arange(len(runs)), counts)
     at = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
-    ranks = suffix_ranks(np.frombuffer(b"".join(runs), np.uint8), length)[at]
+    ranks = suffix_ranks(np.frombuffer(b"".join(runs), np.uint8), length, at)
     order = np.argsort(ranks)
     same = np.zeros(len(order) + 1, bool)
     same[1:-1] = ranks[order[1:]] == ranks[order[:-1]]
@@ -237,10 +236,10 @@ def remove_repeated_spans(docs: DataFrame, length: int = 50, key: str = "doc_id"
         .mapInArrow(find_runs, f"key {key_type}, place long, lead long, content long")
         .withColumn("first", F.min("key").over(same_lead)).withColumn("last", F.max("key").over(same_lead))
         .withColumn("differ", F.min("content").over(same_lead) != F.max("content").over(same_lead))
-        .withColumn("crowded", (F.count("*").over(same_lead) > CROWD).cast("long"))
         .where(settled | (F.col("first") != F.col("last")))
         .withColumn("copied", settled | (F.col("key") > F.min("key").over(same_run)))
         .where(F.col("copied") | F.col("differ"))
+        .withColumn("crowded", (F.count_if(~F.col("copied")).over(same_lead) > CROWD).cast("long"))
     )
     places = checkpointed(shared.groupBy("key").agg(
         F.collect_list(F.when(F.col("copied"), F.col("place"))).alias("copied"),

@@ -291,6 +291,14 @@ def test_repeated_spans_around_a_common_phrase(spark, docs, texts, monkeypatch):
     _check_spans(repeated_spans.remove_repeated_spans(frame), common)
 
 
+def test_a_short_common_phrase_brings_no_texts_together():
+    """Made-up texts of random letters that share 18 bytes, too few for a repeat of 50."""
+    rng = random.Random(10)
+    texts = ["{}, terms of service{}".format(*("".join(rng.choices("abcdefgh", k=60)) for _ in range(2))).encode() for _ in range(200)]
+    number, _, _, lead, _ = repeated_spans.lead_runs(texts, 50)
+    assert len({*zip(lead.tolist(), number.tolist())}) == len({*lead.tolist()})
+
+
 def test_repeated_spans_of_texts_cut_into_slices(spark):
     rng = random.Random(9)
     long = "".join(rng.choices("abcdefghij ", k=2 * repeated_spans.SLICE + 1000))
