@@ -112,9 +112,9 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     has no words and no labels.  Repeated rows are scanned each by itself.  A
     very long text is read whole by one task.
 
-    Each text is read once, for the places of words that occur in a clause.
-    Their rarity (inverse document frequency over all rows) picks the words by
-    which each clause is looked up.  A document's words meet the clauses
+    Each text is read once, for the words that occur in a clause.  Their
+    rarity (inverse document frequency over all rows, also those that can hold
+    no notice) picks the words by which each clause is looked up.  A document's words meet the clauses
     that hold them, and those that agree on where the clause would start
     vote for that place.  Only a word's places cross the network.
     """
@@ -126,11 +126,12 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         F.transform("_words", lambda w, i: F.when(w.isin(vocabulary), F.struct(w.alias("word"), i.alias("place")))),
         lambda hit: hit.isNotNull(),
     )
-    anchors = F.exists("_words", lambda w: w.isin(sorted(_anchor_words())))
+    anchors = F.exists("_present", lambda w: w.isin(sorted(_anchor_words())))
     read = checkpointed(
         docs.select(F.col(key).alias("_key"), words.alias("_words"))
+        .withColumn("_present", F.array_intersect("_words", F.array(*map(F.lit, vocabulary))))
         .select(F.monotonically_increasing_id().alias("_row"), "_key", F.size("_words").cast("long").alias("n_words"),
-                F.when(anchors, known).alias("_known"))
+                "_present", F.when(anchors, known).alias("_known"))
     )
     hits = read.where(F.col("_known").isNotNull()).select("_row", F.inline("_known"))
     found = _matches(hits, templates, read).groupBy("_row").agg(
@@ -141,7 +142,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         _joined(F.col("label")).alias("labels"),
         F.max("share").alias("score"),
     )
-    return read.drop("_known").join(found, "_row", "left").select(
+    return read.drop("_known", "_present").join(found, "_row", "left").select(
         F.col("_key").alias(key), "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
@@ -160,7 +161,7 @@ def _joined(label: Column) -> Column:
 
 def _matches(hits: DataFrame, templates: DataFrame, rows: DataFrame) -> DataFrame:
     """``(_row, label, start, base, share)``: the places where a clause stands."""
-    seen = hits.groupBy("word", "_row").agg(F.lit(1)).groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
+    seen = rows.select(F.explode("_present").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
     total = rows.agg(F.count(F.lit(1)).alias("total"))
     by_rarity = Window.partitionBy("clause").orderBy(F.desc("rarity"), "at")
     index = (

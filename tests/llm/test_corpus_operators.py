@@ -195,6 +195,18 @@ def test_every_clause_is_found_without_the_rest_of_its_licence(spark, docs):
         assert found[2000 + i]["labels"] == "", label
 
 
+def test_word_rarity_counts_texts_without_notices(spark):
+    """Made-up texts: "sublicense" is common, but only in texts that can hold no notice."""
+    clause = next(c for c in licenses.NOTICES["mit-text"] if "sublicense" in c)
+    texts = [(0, clause.replace("restriction", "limits")), *((i, "we sublicense and sell copies") for i in range(1, 400))]
+    shares = []
+    for rows in (texts, [(i, text.replace("sublicense", "rent")) for i, text in texts[1:]] + texts[:1]):
+        found = _by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+        assert found[0]["labels"] == "mit-text"
+        shares.append(found[0]["score"])
+    assert shares[0] < shares[1] < 1
+
+
 def test_license_phrases_equal_brute_force(spark):
     rng = random.Random(4)
     words = ["MIT", "License", "Apache", "general", "PUBLIC", "license", "é", "x2"]
