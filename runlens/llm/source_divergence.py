@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from runlens.functions.lineage import checkpointed
 
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-"""ASCII characters that aren't letters; everything else belongs to terms."""
+AS_LETTERS = bytes(byte if byte > 127 else ord(chr(byte).lower()) if chr(byte).isalpha() else 32 for byte in range(256))
+"""For each byte of a text: A-Z in lower case, and a space for ASCII characters that aren't letters."""
+PART_BYTES = 2**23
+"""Bytes of text whose terms are counted together in memory."""
 LARGEST_VOCABULARY = 2**31 - 1
 
 
@@ -31,41 +34,89 @@ def distance(p: str, q: str) -> Column:
     return F.call_function("div", (F.col(p) - F.col(q)) * (F.col(p) - F.col(q)), F.col(p) + F.col(q))
 
 
-def _marked_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms of each text, each followed by a zero character and its language in hexadecimal digits.
+def _terms_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.Array]]:
+    """Parts of the rows, each with the row and the word number of every term in them, and the words.
 
-    Text that begins or ends between terms gives an empty term there.
+    Parts keep a task's memory small, however many texts a batch holds.  Text
+    that begins or ends between terms gives an empty term there.
     """
     for batch in batches:
-        for lang in pc.unique(batch.column(0)):
-            rows = batch.filter(pc.equal(batch.column(0), lang))
-            mark = "\0" + lang.as_py().encode().hex()
-            text = pc.replace_substring_regex(pc.ascii_lower(rows.column(2)), BETWEEN_TERMS, mark + " ")
-            terms = pc.split_pattern(pc.binary_join_element_wise(text, mark, ""), " ")
-            yield pa.record_batch([rows.column(1), terms], names=["source", "terms"])
+        text = batch.column("text")
+        valid, offsets, letters = text.buffers()
+        letters = pa.py_buffer((letters.to_pybytes() if letters else b"").translate(AS_LETTERS))
+        text = pa.Array.from_buffers(text.type, len(text), [valid, offsets, letters], offset=text.offset)
+        size = max(1, PART_BYTES * len(text) // max(1, letters.size))
+        for start in range(0, len(text), size):
+            terms = pc.ascii_split_whitespace(text.slice(start, size))
+            coded = pc.list_flatten(terms).dictionary_encode()
+            yield batch.slice(start, size), pc.list_parent_indices(terms).to_numpy(), coded.indices.to_numpy(), coded.dictionary
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order and how often each comes; with counts, numpy sorts, which is far faster than its hashing."""
+    return np.unique(numbers, return_counts=True)
+
+
+def _marked(words: pa.Array, word: np.ndarray, langs: pa.Array, lang: np.ndarray) -> pa.Array:
+    """Words, each followed by a zero character and its language in hexadecimal digits."""
+    marks = pa.array(["\0" + name.encode().hex() for name in langs.to_pylist()], words.type)
+    return pc.binary_join_element_wise(words.take(pa.array(word)), marks.take(pa.array(lang)), pa.scalar("", words.type))
+
+
+def _documents_with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(term, documents)``: in how many documents of its language a part of the texts has each marked term."""
+    for rows, row, word, words in _terms_in_parts(batches):
+        lang = rows.column("lang").dictionary_encode()
+        once, _ = _distinct(row * np.int64(len(words)) + word)
+        row, word = np.divmod(once, len(words))
+        found, documents = _distinct(lang.indices.to_numpy()[row] * np.int64(len(words)) + word)
+        of_lang, word = np.divmod(found, len(words))
+        yield pa.record_batch([_marked(words, word, lang.dictionary, of_lang), pa.array(documents, pa.int64())], names=["term", "documents"])
+
+
+def _terms_by_count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(source, times, terms)``: the terms that a source has equally often in a part of the texts, each once."""
+    for rows, row, word, words in _terms_in_parts(batches):
+        lang, source = rows.column("lang").dictionary_encode(), rows.column("source").dictionary_encode()
+        group = source.indices.to_numpy() * np.int64(len(lang.dictionary)) + lang.indices.to_numpy()
+        found, times = _distinct(group[row] * len(words) + word)
+        group, word = np.divmod(found, len(words))
+        of_source, of_lang = np.divmod(group, len(lang.dictionary))
+        order = np.lexsort((times, of_source))
+        of_source, times = of_source[order], times[order]
+        starts = np.flatnonzero(np.diff(of_source, prepend=-1) | np.diff(times, prepend=-1))
+        terms = _marked(words, word[order], lang.dictionary, of_lang[order])
+        lists = pa.ListArray.from_arrays(pa.array([*starts, len(terms)], pa.int32()), terms)
+        yield pa.record_batch(
+            [source.dictionary.take(pa.array(of_source[starts])), pa.array(times[starts], pa.int64()), lists], names=["source", "times", "terms"])
 
 
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """``(lang, source, term, count)`` of the terms that ``min_docs`` documents of their language have.
 
-    The counts are sums of the documents' sparse count vectors.  One
-    vectoriser serves all languages, as each term carries its language.
+    The counts are sums of sparse count vectors.  One vectoriser serves all
+    languages, as each term carries its language.  It meets only terms with
+    enough documents when it learns its vocabulary, as most terms are rare, and
+    then each term once for all equal counts, not at each place in the texts.
     """
-    terms = docs.select("lang", "source", "text").mapInArrow(_marked_terms, "source string, terms array<string>")
-    vectoriser = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=LARGEST_VOCABULARY)
+    texts = docs.select("lang", "source", "text")
+    common = (
+        texts.mapInArrow(_documents_with_terms, "term string, documents long")
+        .groupBy("term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_docs))
+    vectoriser = CountVectorizer(inputCol="terms", outputCol="vector", vocabSize=LARGEST_VOCABULARY)
     try:
-        model = vectoriser.fit(terms)
+        model = vectoriser.fit(common.select(F.array("term").alias("terms")))
     except IllegalArgumentException as error:
         if "vocabulary size" not in str(error):
             raise
         return docs.sparkSession.createDataFrame([], "lang string, source string, term string, count long")
     vocabulary = docs.sparkSession.createDataFrame(
         pd.DataFrame({"index": range(len(model.vocabulary)), "term": model.vocabulary}), "index int, term string")
-    vector = F.unwrap_udt("vector")
+    counted = texts.mapInArrow(_terms_by_count, "source string, times long, terms array<string>")
     word, lang = F.substring_index("term", "\0", 1), F.decode(F.unhex(F.substring_index("term", "\0", -1)), "UTF-8")
     return (
-        model.transform(terms).select("source", F.inline(F.arrays_zip(vector["indices"], vector["values"])))
-        .groupBy(F.col("indices").alias("index"), "source").agg(F.sum("values").cast("long").alias("count"))
+        model.transform(counted).select("source", "times", F.explode(F.unwrap_udt("vector")["indices"]).alias("index"))
+        .groupBy("index", "source").agg(F.sum("times").alias("count"))
         .join(vocabulary, "index").select(lang.alias("lang"), "source", word.alias("term"), "count")
         .where(F.col("term") != "")
     )

@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
+from runlens.llm import source_divergence
 from runlens.llm.source_divergence import audit_sources
 
 
@@ -51,3 +54,20 @@ def test_divergence_equals_plain_sums(spark):
     assert sorted(map(tuple, found.collect())) == _expected(docs, 5, 4)
     assert sorted(map(tuple, audit_sources(rows.limit(4)).collect())) == _expected([tuple(r)[:3] for r in rows.limit(4).collect()], 10, 10)
     assert audit_sources(rows.limit(0)).count() == 0
+
+
+def test_tasks_count_terms_in_small_parts_and_pass_each_on_once_per_count():
+    texts = ["The word, the end. " * 500] * 2_000
+    batch = pa.record_batch([["en"] * 2_000, ["a", "b"] * 1_000, texts], names=["lang", "source", "text"])
+    parts = list(source_divergence._terms_by_count(iter([batch])))
+    assert len(parts) > 1
+    assert sum(len(terms) for part in parts for terms in part["terms"].to_pylist()) <= 2 * 4 * len(parts)
+    found = Counter()
+    for part in parts:
+        for row in part.to_pylist():
+            found.update({(row["source"], term.split("\0")[0]): row["times"] for term in row["terms"] if term[0] != "\0"})
+    assert found == {(source, term): 500_000 * (1 + (term == "the")) for source in "ab" for term in ("the", "word", "end")}
+    documents = Counter()
+    for part in source_divergence._documents_with_terms(iter([batch])):
+        documents.update({row["term"]: row["documents"] for row in part.to_pylist()})
+    assert documents["the\x00656e"] == 2_000
